@@ -46,7 +46,7 @@ def _write(df: DataFrame, path: str, partitions: tuple[str, ...], replace_all: b
     writer.parquet(path)
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], columns) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], columns) -> DataFrame:
     stored = _stored_schema(schema, partitions)
     try:
         df = spark.read.schema(stored).parquet(path)
@@ -63,7 +63,7 @@ def write_bronze(loaded: DataFrame, lake_root: str) -> None:
 
 
 def read_bronze(spark: SparkSession, lake_root: str) -> DataFrame:
-    return _read(spark, zone_path(lake_root, "bronze"), BRONZE_SCHEMA, BRONZE_PARTITIONS, BRONZE_COLUMNS)
+    return read_partitioned(spark, zone_path(lake_root, "bronze"), BRONZE_SCHEMA, BRONZE_PARTITIONS, BRONZE_COLUMNS)
 
 
 def write_silver(silver: DataFrame, lake_root: str, replace_all: bool = False) -> None:
@@ -73,7 +73,7 @@ def write_silver(silver: DataFrame, lake_root: str, replace_all: bool = False) -
 
 
 def read_silver(spark: SparkSession, lake_root: str) -> DataFrame:
-    return _read(spark, zone_path(lake_root, "silver"), SILVER_SCHEMA, (MONTH_PARTITION,), SILVER_COLUMNS)
+    return read_partitioned(spark, zone_path(lake_root, "silver"), SILVER_SCHEMA, (MONTH_PARTITION,), SILVER_COLUMNS)
 
 
 def write_gold(gold: DataFrame, lake_root: str, replace_all: bool = False) -> None:
@@ -82,7 +82,7 @@ def write_gold(gold: DataFrame, lake_root: str, replace_all: bool = False) -> No
 
 
 def read_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    return _read(spark, zone_path(lake_root, "gold"), GOLD_SCHEMA, (MONTH_PARTITION,), GOLD_COLUMNS)
+    return read_partitioned(spark, zone_path(lake_root, "gold"), GOLD_SCHEMA, (MONTH_PARTITION,), GOLD_COLUMNS)
 
 
 def zone_inventory(bronze: DataFrame) -> DataFrame:
@@ -98,9 +98,18 @@ def zone_inventory(bronze: DataFrame) -> DataFrame:
     )
 
 
-def stored_file_counts(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...]) -> DataFrame:
-    """Files and rows per partition of a stored zone, from the files' metadata column."""
-    stored = spark.read.schema(_stored_schema(schema, partitions)).parquet(path)
-    return stored.groupBy(*partitions).agg(
-        F.count_distinct(F.col("_metadata.file_path")).alias("files"), F.count(F.lit(1)).alias("rows")
+def stored_file_counts(
+    spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], period
+) -> DataFrame:
+    """Files and rows per period of a stored zone, from the files' metadata column."""
+    stored_schema = _stored_schema(schema, partitions)
+    try:
+        stored = spark.read.schema(stored_schema).parquet(path)
+    except Exception as err:  # an absent zone has no partitions
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], "period string, files bigint, rows bigint")
+    per = stored.select(period.alias("period"), F.col("_metadata.file_path").alias("_f"))
+    return per.groupBy("period").agg(
+        F.count_distinct("_f").cast("long").alias("files"), F.count(F.lit(1)).cast("long").alias("rows")
     )
