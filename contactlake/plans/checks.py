@@ -116,3 +116,33 @@ def serving_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contactlake.plans.serving import conform_violations
 
     return conform_violations(gold_summary(CallTables(spark, tables_dir).silver()))
+
+
+def contact_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.contacts import contact_sessions as sessions
+
+    return sessions(CallTables(spark, tables_dir).loaded())
+
+
+def callback_after_abandon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.contacts import callback_after_abandon as callbacks
+
+    return callbacks(CallTables(spark, tables_dir).enriched(keep=("id_contacto", "ts_llamada")))
+
+
+def repeat_contact_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.contacts import repeat_contact
+
+    return repeat_contact(CallTables(spark, tables_dir).enriched(keep=("id_contacto", "ts_llamada")))
+
+
+def concurrent_calls_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.contacts import concurrent_calls_peak as peak
+
+    return peak(CallTables(spark, tables_dir).loaded())
+
+
+def contact_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.contacts import contact_identity_clusters as clusters
+
+    return clusters(CallTables(spark, tables_dir).loaded())
