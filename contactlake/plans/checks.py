@@ -146,3 +146,28 @@ def contact_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     from contactlake.operators.contacts import contact_identity_clusters as clusters
 
     return clusters(CallTables(spark, tables_dir).loaded())
+
+
+def abandon_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.models import abandon_propensity as propensity
+
+    return propensity(CallTables(spark, tables_dir).enriched(keep=("delivery_id", "id_llamada")))
+
+
+def reason_from_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.models import reason_from_notes as reasons
+
+    return reasons(CallTables(spark, tables_dir).loaded())
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.models import volume_forecast as forecast
+
+    return forecast(CallTables(spark, tables_dir).silver())
+
+
+def staffing_erlang_c(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.models import staffing_erlang_c as staffing
+    from contactlake.operators.reports import half_hour_traffic_profile
+
+    return staffing(half_hour_traffic_profile(CallTables(spark, tables_dir).silver()))
