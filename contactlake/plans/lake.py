@@ -28,6 +28,7 @@ from contactlake.operators.quality import quarantine
 from contactlake.operators.summarize import gold_summary
 from contactlake.plans import zones
 from contactlake.plans.serving import publish
+from contactlake.plans.workspace import cut_lineage
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from contactlake.sources.landing import loaded_rows, staying_deliveries
@@ -54,6 +55,9 @@ def ingest_bronze(spark: SparkSession, deliveries: DataFrame, call_records: Data
     """Files the lines of deliveries Bronze does not hold yet; writes their quarantine beside it."""
     held = zones.read_bronze(spark, lake_root).select("delivery_id", "file_name").distinct()
     new_deliveries = staying_deliveries(deliveries).join(held, ["delivery_id", "file_name"], "left_anti")
+    # The write below replaces Bronze partitions this plan reads; materialise
+    # the (listing-sized) set of new deliveries first so the plan no longer does.
+    new_deliveries = cut_lineage(new_deliveries)
     fresh = loaded_rows(new_deliveries, call_records)
     zones.write_bronze(fresh, lake_root)
     write_quarantine(quarantine(fresh, keep=zones.BRONZE_PARTITIONS), lake_root)
