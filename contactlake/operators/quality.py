@@ -76,21 +76,31 @@ def delivery_gaps(deliveries: DataFrame) -> DataFrame:
     return missing.select("service", F.col("d").alias("missing_date"))
 
 
+def row_fingerprint(columns) -> Column:
+    """SHA-256 of the canonical JSON of ``columns`` (NULL fields kept apart from ``''``).
+
+    Equal fingerprints mean equal values short of a SHA-256 collision, so
+    counting distinct fingerprints counts distinct rows while shuffling
+    32 bytes instead of the rows' text (notes run to several KB).
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_call_ids(loaded: DataFrame) -> DataFrame:
     """Call ids on more than one loaded row: copies, distinct versions, deliveries.
 
-    Two aggregation levels: identical lines collapse first (per id, delivery
-    and all 44 values), then each id counts its remaining rows, so even an id
-    repeated across a third of the load is combined map-side.
+    Each line is reduced to (id, delivery, fingerprint of its 44 values);
+    identical lines collapse map-side, then each id counts its copies,
+    versions and deliveries, so only narrow keys are shuffled and an id
+    repeated across a large share of the load is combined before the shuffle.
     """
-    rows = loaded.where(F.col("id_llamada").isNotNull())
-    per_version = rows.groupBy("id_llamada", "delivery_id", *[c for c in EXPORT_COLUMNS if c != "id_llamada"]).agg(
-        F.count(F.lit(1)).alias("_n")
+    rows = loaded.where(F.col("id_llamada").isNotNull()).select(
+        "id_llamada", "delivery_id", row_fingerprint(EXPORT_COLUMNS).alias("fp")
     )
-    version = F.struct(*[F.col(c) for c in EXPORT_COLUMNS if c != "id_llamada"])
+    per_version = rows.groupBy("id_llamada", "delivery_id", "fp").agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_version.groupBy("id_llamada").agg(
         F.sum("_n").cast("long").alias("copies"),
-        F.count_distinct(version).cast("long").alias("versions"),
+        F.count_distinct("fp").cast("long").alias("versions"),
         F.count_distinct("delivery_id").cast("long").alias("deliveries"),
     )
     return per_id.where(F.col("copies") > 1)
@@ -130,21 +140,39 @@ def _column_values(df: DataFrame, columns) -> DataFrame:
     ).select("cell.column_name", "cell.value")
 
 
-def null_profile(loaded: DataFrame) -> DataFrame:
+def null_profile(loaded: DataFrame, long_text: int = 64) -> DataFrame:
     """Per export column: rows, NULL, empty, blank and filled values, distinct values.
 
-    Cells are turned into (column, value) pairs and counted per distinct
-    pair first; the per-column figures are sums over those counts, so the
-    exact distinct count needs no per-column set in memory.
+    Cells become (column, value key) pairs counted per distinct pair first;
+    the per-column figures are sums over those counts. Values longer than
+    ``long_text`` characters are keyed by their SHA-256, so the exact
+    distinct count shuffles 64 hex characters instead of a note's full text.
     """
-    counts = _column_values(loaded, EXPORT_COLUMNS).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    v = F.col("value")
+    cells = loaded.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.when(F.length(c) > long_text, F.concat(F.lit("#"), F.sha2(F.col(c), 256)))
+                        .otherwise(F.concat(F.lit("="), F.col(c)))
+                        .alias("key"),
+                        (F.col(c) == "").alias("empty"),
+                        F.col(c).rlike(r"^\s+$").alias("blank"),
+                    )
+                    for c in EXPORT_COLUMNS
+                ]
+            )
+        ).alias("cell")
+    ).select("cell.*")
+    counts = cells.groupBy("column_name", "key", "empty", "blank").agg(F.count(F.lit(1)).alias("n"))
+    k = F.col("key")
     per_col = counts.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
-        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
-        F.sum(F.when(v == "", F.col("n")).otherwise(0)).cast("long").alias("empties"),
-        F.sum(F.when(v.rlike(r"^\s+$"), F.col("n")).otherwise(0)).cast("long").alias("blanks"),
-        F.count(v).cast("long").alias("distinct_values"),
+        F.sum(F.when(k.isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
+        F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).cast("long").alias("empties"),
+        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).cast("long").alias("blanks"),
+        F.count(k).cast("long").alias("distinct_values"),
     )
     filled = F.col("rows") - F.col("nulls") - F.col("empties") - F.col("blanks")
     return per_col.select("column_name", "rows", "nulls", "empties", "blanks", filled.alias("filled"), "distinct_values")

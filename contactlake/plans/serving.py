@@ -54,10 +54,17 @@ def conform_violations(gold: DataFrame) -> DataFrame:
 def to_serving_rows(gold: DataFrame) -> DataFrame:
     """Gold shaped as the reporting table: month key dropped, columns in order, measures as int.
 
-    Texts pass unchanged. A sum outside the 32-bit range fails the cast
-    (ANSI) rather than being stored wrong; check with :func:`conform_violations`.
+    Texts pass unchanged. A sum outside the 32-bit range stops the job with
+    an error naming the column (whatever the session's ANSI setting), so a
+    write either commits correct rows or nothing.
     """
-    return gold.select(*[F.col(c).cast(SERVING_SCHEMA[c].dataType).alias(c) for c in SERVING_COLUMNS])
+
+    def measure(m: str):
+        c = F.col(m)
+        fits = c.isNull() | c.between(INT32_MIN, INT32_MAX)
+        return F.when(fits, c).otherwise(F.raise_error(F.lit(f"{m} sum outside the 32-bit range"))).cast("int")
+
+    return gold.select(*[measure(c).alias(c) if c in MEASURES else F.col(c) for c in SERVING_COLUMNS])
 
 
 class ParquetTable:
@@ -169,20 +176,15 @@ class JdbcTable:
         self.append(rows)
 
 
-def publish(gold: DataFrame, table, on_int_overflow: str = "raise") -> DataFrame:
+def publish(gold: DataFrame, table) -> DataFrame:
     """Replaces the reporting table's content with Gold; returns the conform violations.
 
-    Texts longer than a declared width are reported and passed unchanged,
-    never cut. A measure outside the 32-bit range cannot be stored: with
-    ``on_int_overflow='raise'`` nothing is written and the error lists it.
+    One pass over Gold writes the table. Texts longer than a declared width
+    pass unchanged, never cut; the returned (lazy) violations list them. A
+    measure outside the 32-bit range cannot be stored and fails the write.
     """
-    found = conform_violations(gold).collect()
-    violations = gold.sparkSession.createDataFrame(found, "column_name string, violation string, rows bigint")
-    overflow = [r for r in found if r.violation == "int32"]
-    if overflow and on_int_overflow == "raise":
-        raise ValueError(f"Gold sums outside the 32-bit range: {[(r.column_name, r.rows) for r in overflow]}")
     table.overwrite(to_serving_rows(gold))
-    return violations
+    return conform_violations(gold)
 
 
 def append_gold(gold: DataFrame, table) -> None:
