@@ -130,6 +130,58 @@ def zone_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     return out
 
 
+MANIFEST_SCHEMA = "delivery_id bigint, file_name string, idmes string"
+
+
+def read_manifest(spark: SparkSession, lake_root: str) -> DataFrame | None:
+    """Deliveries Silver and Gold were last built from, with the months each fed (None before the first build)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    path = zones.zone_path(lake_root, "manifest")
+    try:
+        return spark.read.schema(_parse_datatype_string(MANIFEST_SCHEMA)).parquet(path)
+    except Exception as err:  # no build has completed yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+
+
+def months_to_rebuild(spark: SparkSession, lake_root: str, deliveries: DataFrame, rules: CallRules = DEFAULT_RULES):
+    """Months whose Silver and Gold no longer match Bronze, and the manifest to record once rebuilt.
+
+    A month is touched when a delivery not yet built from has rows in it, or
+    when a delivery it was built from is no longer current (replaced by a
+    redelivery). Returns (months DataFrame or None for "all", new manifest).
+    Only the Bronze rows of pending deliveries are parsed; the manifest has
+    one row per delivery and month.
+    """
+    current = staying_deliveries(deliveries).select("delivery_id", "file_name")
+    built = read_manifest(spark, lake_root)
+    if built is None:
+        rows = bronze_rows(spark, lake_root, deliveries)
+        return None, enrich_months(rows.select("delivery_id", "file_name", "dia"), rules)
+    built_ids = built.select("delivery_id", "file_name").distinct()
+    pending = current.join(built_ids, ["delivery_id", "file_name"], "left_anti")
+    gone = built.join(current, ["delivery_id", "file_name"], "left_anti")
+    stored = zones.read_bronze(spark, lake_root).join(pending, ["delivery_id", "file_name"], "left_semi")
+    pending_months = enrich_months(stored.select("delivery_id", "file_name", "dia"), rules)
+    touched = pending_months.select("idmes").unionByName(gone.select("idmes")).distinct()
+    kept = built.join(current, ["delivery_id", "file_name"], "left_semi")
+    return touched, kept.unionByName(pending_months)
+
+
+def enrich_months(rows: DataFrame, rules: CallRules = DEFAULT_RULES) -> DataFrame:
+    """(delivery_id, file_name, idmes) for the call months of Bronze rows."""
+    from contactlake.functions.calls import month_key
+    from contactlake.functions.parsing import lenient_date
+
+    return rows.select("delivery_id", "file_name", month_key(lenient_date(F.col("dia"))).alias("idmes")).distinct()
+
+
+def _write_manifest(manifest: DataFrame, lake_root: str) -> None:
+    manifest.write.mode("overwrite").parquet(zones.zone_path(lake_root, "manifest"))
+
+
 def run_daily_load(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -138,13 +190,19 @@ def run_daily_load(
     table,
     rules: CallRules = DEFAULT_RULES,
     stop_after: str | None = None,
+    incremental: bool = True,
 ) -> LoadResult:
     """The whole daily job; safe to rerun after a stop at any step.
 
     ``deliveries`` and ``call_records`` describe the landing folder, which is
     only read. ``table`` is the reporting table (:class:`JdbcTable` or
-    :class:`ParquetTable`). Returns stored Gold, the per-zone file and row
-    counts, and the reporting-table violations found while publishing.
+    :class:`ParquetTable`). With ``incremental`` (the default) only the
+    Silver and Gold months touched by new or replaced deliveries are rebuilt,
+    from all Bronze rows dated in them; the first run, a month left without
+    rows, or ``incremental=False`` rebuild every month. The months built are
+    recorded after Gold, so a run stopped earlier redoes the same months.
+    Returns stored Gold, the per-zone file and row counts, and the
+    reporting-table width violations.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
@@ -155,9 +213,27 @@ def run_daily_load(
 
     ingest_bronze(spark, deliveries, call_records, lake_root)
     checkpoint("bronze")
-    build_silver(spark, lake_root, deliveries, rules)
+    touched, manifest = months_to_rebuild(spark, lake_root, deliveries, rules)
+    manifest = cut_lineage(manifest)
+    months: list = []
+    if not incremental:
+        touched = None
+    if touched is not None:
+        touched = cut_lineage(touched)
+        months = [r.idmes for r in touched.collect()]
+        with_rows = {r.idmes for r in manifest.select("idmes").distinct().collect()}
+        if any(m not in with_rows for m in months):
+            touched = None  # a month lost all its rows: only a full rewrite removes it
+    if touched is None:
+        build_silver(spark, lake_root, deliveries, rules, replace_all=True)
+    elif months:
+        build_silver(spark, lake_root, deliveries, rules, months=F.broadcast(touched))
     checkpoint("silver")
-    build_gold(spark, lake_root)
+    if touched is None:
+        build_gold(spark, lake_root, replace_all=True)
+    elif months:
+        build_gold(spark, lake_root, months=F.broadcast(touched))
+    _write_manifest(manifest, lake_root)
     checkpoint("gold")
     violations = publish(zones.read_gold(spark, lake_root), table)
     checkpoint("table")

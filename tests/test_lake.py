@@ -111,3 +111,27 @@ def test_touched_months_rebuild_leaves_other_months(spark, scratch):
     after = {r.idmes: r.Ent for r in zones.read_gold(spark, scratch).groupBy("idmes").agg(F.sum("Ent").alias("Ent")).collect()}
     assert after["202401"] == before["202401"] + 2
     assert after["202312"] == before["202312"] and after[None] == before[None]
+
+
+def test_incremental_load_matches_full_rebuild_and_drops_emptied_months(spark, scratch):
+    deliveries, lines = _first_run(spark)
+    table = ParquetTable(f"{scratch}/t")
+    lake.run_daily_load(spark, deliveries, lines, f"{scratch}/inc", table)
+    # The December file is delivered again with its call moved to January.
+    again_d, again_l = landing(spark, [(12, "calls_export_20231231.csv", "landing", "2024-01-02 09:00")],
+                               [(12, call("a1", dia="2024-01-02"))])
+    d2, l2 = deliveries.unionByName(again_d), lines.unionByName(again_l)
+    inc = lake.run_daily_load(spark, d2, l2, f"{scratch}/inc", table).gold
+    full = lake.full_rebuild(spark, d2, l2, f"{scratch}/full")
+    assert Counter(rows_of(inc)) == Counter(rows_of(full))
+    assert "202312" not in {r.idmes for r in inc.select("idmes").distinct().collect()}
+    # A new day touches only its month: December's stored files are left as they are.
+    new_d, new_l = landing(spark, [(13, "calls_export_20240125.csv", "landing", "2024-01-25 23:00")],
+                           [(13, call("g1", dia="2024-01-25"))])
+    d3, l3 = d2.unionByName(new_d), l2.unionByName(new_l)
+    before = {r[0] for r in spark.read.parquet(f"{scratch}/inc/gold").select(F.input_file_name()).distinct().collect()}
+    inc = lake.run_daily_load(spark, d3, l3, f"{scratch}/inc", table).gold
+    after = {r[0] for r in spark.read.parquet(f"{scratch}/inc/gold").select(F.input_file_name()).distinct().collect()}
+    untouched = {f for f in before if "idmes=202401" not in f}
+    assert untouched <= after
+    assert Counter(rows_of(inc)) == Counter(rows_of(lake.full_rebuild(spark, d3, l3, f"{scratch}/full3")))
