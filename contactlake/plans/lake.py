@@ -31,7 +31,7 @@ from contactlake.plans.serving import publish
 from contactlake.plans.workspace import cut_lineage
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from contactlake.sources.landing import loaded_rows, staying_deliveries
+from contactlake.sources.landing import loaded_rows, staying_deliveries, staying_delivery_ids
 
 STEPS = ("bronze", "silver", "gold", "table")
 
@@ -47,7 +47,7 @@ def bronze_rows(spark: SparkSession, lake_root: str, deliveries: DataFrame) -> D
     side) drops rows of any delivery a later one replaced.
     """
     stored = zones.read_bronze(spark, lake_root)
-    current = staying_deliveries(deliveries).select("delivery_id", "file_name")
+    current = staying_delivery_ids(deliveries)
     return stored.join(current, ["delivery_id", "file_name"], "left_semi").select(*BRONZE_COLUMNS)
 
 
@@ -81,7 +81,7 @@ def read_quarantine(spark: SparkSession, lake_root: str, deliveries: DataFrame)
         zones.BRONZE_PARTITIONS,
         ("delivery_id", "id_llamada", "check_name", "value", "file_name"),
     )
-    current = staying_deliveries(deliveries).select("delivery_id", "file_name")
+    current = staying_delivery_ids(deliveries)
     return stored.join(current, ["delivery_id", "file_name"], "left_semi").select(
         "delivery_id", "id_llamada", "check_name", "value"
     )
@@ -155,7 +155,7 @@ def months_to_rebuild(spark: SparkSession, lake_root: str, deliveries: DataFrame
     Only the Bronze rows of pending deliveries are parsed; the manifest has
     one row per delivery and month.
     """
-    current = staying_deliveries(deliveries).select("delivery_id", "file_name")
+    current = staying_delivery_ids(deliveries)
     built = read_manifest(spark, lake_root)
     if built is None:
         rows = bronze_rows(spark, lake_root, deliveries)

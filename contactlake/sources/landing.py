@@ -54,17 +54,25 @@ def counted_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(is_counted(F.col("folder"), F.col("file_name")))
 
 
+def staying_delivery_ids(deliveries: DataFrame) -> DataFrame:
+    """(file_name, delivery_id) of the latest counted arrival of each file name.
+
+    Ties in arrival time go to the larger delivery_id. An aggregate (max of
+    the narrow struct arrival time, id) that combines map-side.
+    """
+    latest = counted_deliveries(deliveries).groupBy("file_name").agg(
+        F.max(F.struct("arrived_at", "delivery_id")).alias("w")
+    )
+    return latest.select("file_name", F.col("w.delivery_id").alias("delivery_id"))
+
+
 def staying_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The latest counted arrival of each file name (ties: larger delivery_id).
+    """The full listing rows of the latest counted arrival of each file name.
 
-    A redelivered file replaces the earlier delivery of the same name. This is
-    an aggregate (max of a struct ordered by arrival then id), so it needs no
-    sort of the listing and combines map-side.
+    A redelivered file replaces the earlier delivery of the same name.
     """
-    counted = counted_deliveries(deliveries)
-    winner = F.max(F.struct("arrived_at", "delivery_id", *[c for c in counted.columns if c not in ("arrived_at", "delivery_id", "file_name")]))
-    latest = counted.groupBy("file_name").agg(winner.alias("w"))
-    return latest.select("file_name", "w.*").select(*deliveries.columns)
+    ids = staying_delivery_ids(deliveries)
+    return counted_deliveries(deliveries).join(ids, ["file_name", "delivery_id"], "left_semi")
 
 
 def loaded_rows(deliveries: DataFrame, call_records: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def loaded_rows(deliveries: DataFrame, call_records: DataFrame) -> DataFrame:
     adaptive execution) and otherwise falls back to a shuffled join on
     ``delivery_id``, whose groups are bounded by one file's lines.
     """
-    staying = with_file_period(staying_deliveries(deliveries)).select("delivery_id", "file_name", "anio", "mes")
+    staying = with_file_period(staying_delivery_ids(deliveries)).select("delivery_id", "file_name", "anio", "mes")
     lines = call_records.select("delivery_id", *EXPORT_COLUMNS)
     return lines.join(staying, "delivery_id", "inner").select(*BRONZE_COLUMNS)
 

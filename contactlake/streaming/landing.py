@@ -32,7 +32,7 @@ from contactlake.plans import zones
 from contactlake.plans.lake import bronze_rows
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import RAW_TEXT_SCHEMA
-from contactlake.sources.landing import counted_deliveries, loaded_rows, staying_deliveries
+from contactlake.sources.landing import counted_deliveries, loaded_rows, staying_delivery_ids
 
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -124,7 +124,7 @@ class LandingStream:
         ).partitionBy("batch").parquet(self.path("arrivals"))
         if not ids:
             return
-        file_names = staying_deliveries(arrivals).select("file_name")
+        file_names = staying_delivery_ids(arrivals).select("file_name")
         lines = self.spark.read.schema(LINES_SCHEMA).parquet(self.lines_dir).where(F.col("delivery_id").isin(ids))
         fresh = loaded_rows(arrivals, lines)
         touched = None

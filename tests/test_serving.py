@@ -60,3 +60,16 @@ def test_readback_and_reconcile(spark, sf_small, scratch):
     assert serving.reconcile(table.read(spark), gold).count() == 0
     doubled = serving.reconcile(table.read(spark).unionByName(table.read(spark).limit(2)), gold).collect()
     assert len(doubled) == 2 and all(r.in_table == 2 and r.in_gold == 1 for r in doubled)
+
+
+def test_publish_refuses_sums_beyond_32_bits(spark, sf_small, scratch):
+    import pytest
+
+    gold = CallTables(spark, sf_small).gold()
+    table = serving.ParquetTable(f"{scratch}/t")
+    serving.publish(gold, table)
+    before = Counter(rows_of(table.read(spark)))
+    too_big = gold.limit(1).withColumn("TMO", F.lit(3_000_000_000).cast("long"))
+    with pytest.raises(Exception, match="32-bit"):
+        serving.publish(gold.unionByName(too_big), table)
+    assert Counter(rows_of(table.read(spark))) == before
