@@ -44,7 +44,9 @@ def type_call_columns(rows: DataFrame) -> DataFrame:
 
 
 def read_export_texts(spark: SparkSession, landing: str, suffix: str = "*.csv", encoding: str = "UTF-8") -> DataFrame:
-    """Lines of the call exports directly in ``landing`` as 44 texts, with file name.
+    """Lines of the call exports directly in ``landing`` as 44 texts.
+
+    The file of each line is available as ``_metadata.file_path``.
 
     Only files matching ``suffix`` (case-sensitive) in the folder itself are
     read; subfolders are not searched. Columns bind by position. Notes may
@@ -63,12 +65,7 @@ def read_export_texts(spark: SparkSession, landing: str, suffix: str = "*.csv",
         .option("pathGlobFilter", suffix)
         .option("recursiveFileLookup", False)
     )
-    df = reader.csv(landing)
-    return df.select(
-        "*",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-    )
+    return reader.csv(landing)
 
 
 def read_call_exports(spark: SparkSession, landing: str, suffix: str = "*.csv", encoding: str = "UTF-8") -> DataFrame:
@@ -146,3 +143,37 @@ CSV_SCAN_SCHEMA_SQL = _csv_scan_schema_sql()
 CSV_SCAN_INFER_SQL = """SELECT nullif(host, '') AS host, TRY_CAST(trim(port) AS INTEGER) AS port,
   nullif(database_name, '') AS database_name, nullif("user", '') AS "user", nullif(password, '') AS password
 FROM db_settings"""
+
+
+def landing_from_folder(
+    spark: SparkSession, landing: str, folder_name: str = "landing", encoding: str = "UTF-8"
+) -> tuple[DataFrame, DataFrame]:
+    """The ``deliveries`` listing and the call lines of a landing folder of CSV exports.
+
+    The listing covers every file directly in the folder (header-only files
+    and non-CSV files included, so the load's own suffix rule decides), read
+    from file metadata without opening the files. A delivery is a file as it
+    stands: its id hashes path and modification time, so a file overwritten
+    by a redelivery is a new, later delivery. Lines are read as the 44 texts.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", False)
+        .load(landing)
+        .select("path", "modificationTime", "length")
+    )
+    delivery_id = F.xxhash64("path", "modificationTime")
+    deliveries = listing.select(
+        delivery_id.alias("delivery_id"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.lit(folder_name).alias("folder"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.lit(None).cast("string").alias("header_line"),
+        F.lit(None).cast("int").alias("declared_rows"),
+    )
+    texts = read_export_texts(spark, landing, "*.csv", encoding)
+    lines = texts.select(
+        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias("delivery_id"),
+        *EXPORT_COLUMNS,
+    )
+    return deliveries, lines

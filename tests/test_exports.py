@@ -63,3 +63,28 @@ def test_text_table_inference(spark):
                                 "password": "string"}
     assert [tuple(r) for r in out.collect()] == [
         ("h1", 3306, "db", "u", "a;b/c%d#e@f"), ("h2", 3307, "db", None, None), ("h3", None, "db", "w", "z")]
+
+
+def test_daily_load_from_a_folder_of_csv_files(spark, sf_small, scratch):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from contactlake.plans import lake
+    from contactlake.plans.serving import ParquetTable
+
+    lines = read_table(spark, sf_small, "call_records").limit(120).collect()
+    os.makedirs(f"{scratch}/landing")
+    # Made-up file names in the export's naming scheme, one header-only file and one note.
+    for name, part in (("s0001_calls_20240115.csv", lines[:60]), ("s0001_calls_20240116.csv", lines[60:]),
+                       ("s0001_calls_20240117.csv", []), ("s0001_notes_20240117.txt", lines[:3])):
+        with open(f"{scratch}/landing/{name}", "w", encoding="utf-8") as f:
+            f.write(";".join(EXPORT_HEADERS) + "\n")
+            for r in part:
+                f.write(";".join(_csv_field(r[c]) for c in EXPORT_COLUMNS) + "\n")
+    deliveries, calls = exports.landing_from_folder(spark, f"{scratch}/landing")
+    assert deliveries.count() == 4
+    result = lake.run_daily_load(spark, deliveries, calls, f"{scratch}/lake", ParquetTable(f"{scratch}/t"))
+    assert result.gold.agg(F.sum("Ent")).first()[0] == 120
+    files = Counter(r.file_name for r in lake.bronze_rows(spark, f"{scratch}/lake", deliveries).collect())
+    assert files == Counter({"s0001_calls_20240115.csv": 60, "s0001_calls_20240116.csv": 60})
