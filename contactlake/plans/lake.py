@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contactlake.operators.enrich import silver as silver_rows
 from contactlake.operators.quality import quarantine
@@ -35,6 +36,11 @@ from contactlake.sources.landing import loaded_rows, staying_deliveries, staying
 
 STEPS = ("bronze", "silver", "gold", "table")
 
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("delivery_id", T.LongType(), True)]
+    + [T.StructField(c, T.StringType(), True) for c in ("id_llamada", "check_name", "value", "anio", "mes", "file_name")]
+)
+
 
 class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a step (to exercise restarts)."""
@@ -71,13 +77,10 @@ def write_quarantine(bad: DataFrame, lake_root: str) -> None:
 
 
 def read_quarantine(spark: SparkSession, lake_root: str, deliveries: DataFrame) -> DataFrame:
-    schema = "delivery_id bigint, id_llamada string, check_name string, value string, anio string, mes string, file_name string"
-    from pyspark.sql.types import _parse_datatype_string
-
     stored = zones.read_partitioned(
         spark,
         zones.zone_path(lake_root, "quarantine"),
-        _parse_datatype_string(schema),
+        QUARANTINE_SCHEMA,
         zones.BRONZE_PARTITIONS,
         ("delivery_id", "id_llamada", "check_name", "value", "file_name"),
     )
@@ -130,16 +133,20 @@ def zone_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     return out
 
 
-MANIFEST_SCHEMA = "delivery_id bigint, file_name string, idmes string"
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("idmes", T.StringType(), True),
+    ]
+)
 
 
 def read_manifest(spark: SparkSession, lake_root: str) -> DataFrame | None:
     """Deliveries Silver and Gold were last built from, with the months each fed (None before the first build)."""
-    from pyspark.sql.types import _parse_datatype_string
-
     path = zones.zone_path(lake_root, "manifest")
     try:
-        return spark.read.schema(_parse_datatype_string(MANIFEST_SCHEMA)).parquet(path)
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
     except Exception as err:  # no build has completed yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
