@@ -140,38 +140,37 @@ def _column_values(df: DataFrame, columns) -> DataFrame:
     ).select("cell.column_name", "cell.value")
 
 
+def _value_key(c: str, long_text: int) -> Column:
+    """A key equal for equal values: ``=`` and the text, or for long texts a SHA-256 marked ``~`` if blank, else ``#``."""
+    v = F.col(c)
+    digest = F.concat(F.when(v.rlike(r"^\s+$"), F.lit("~")).otherwise(F.lit("#")), F.sha2(v, 256))
+    return F.when(F.length(v) > long_text, digest).otherwise(F.concat(F.lit("="), v))
+
+
 def null_profile(loaded: DataFrame, long_text: int = 64) -> DataFrame:
     """Per export column: rows, NULL, empty, blank and filled values, distinct values.
 
     Cells become (column, value key) pairs counted per distinct pair first;
-    the per-column figures are sums over those counts. Values longer than
-    ``long_text`` characters are keyed by their SHA-256, so the exact
-    distinct count shuffles 64 hex characters instead of a note's full text.
+    the per-column figures are sums over those counts, and whether a value
+    is empty or blank is read off its key. Values longer than ``long_text``
+    characters are keyed by their SHA-256, so the exact distinct count
+    shuffles 65 characters instead of a note's full text.
     """
     cells = loaded.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(F.length(c) > long_text, F.concat(F.lit("#"), F.sha2(F.col(c), 256)))
-                        .otherwise(F.concat(F.lit("="), F.col(c)))
-                        .alias("key"),
-                        (F.col(c) == "").alias("empty"),
-                        F.col(c).rlike(r"^\s+$").alias("blank"),
-                    )
-                    for c in EXPORT_COLUMNS
-                ]
-            )
+            F.array(*[F.struct(F.lit(c).alias("column_name"), _value_key(c, long_text).alias("key")) for c in EXPORT_COLUMNS])
         ).alias("cell")
     ).select("cell.*")
-    counts = cells.groupBy("column_name", "key", "empty", "blank").agg(F.count(F.lit(1)).alias("n"))
+    counts = cells.groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("n"))
     k = F.col("key")
+    short = F.substring(k, 2, 1 << 30)
+    empty = k == "="
+    blank = k.startswith("~") | (k.startswith("=") & short.rlike(r"^\s+$"))
     per_col = counts.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum(F.when(k.isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
-        F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).cast("long").alias("empties"),
-        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).cast("long").alias("blanks"),
+        F.sum(F.when(empty, F.col("n")).otherwise(0)).cast("long").alias("empties"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).cast("long").alias("blanks"),
         F.count(k).cast("long").alias("distinct_values"),
     )
     filled = F.col("rows") - F.col("nulls") - F.col("empties") - F.col("blanks")
