@@ -101,16 +101,16 @@ def callback_after_abandon(enriched: DataFrame, within_s: int = 86400) -> DataFr
     )
 
 
-def repeat_contact(enriched: DataFrame, within_s: int = 7 * 86400) -> DataFrame:
-    """Per call month: answered inbound calls, and those followed by another call of the same contact.
+def _with_next_call(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Answered inbound calls (grouped per contact and start second, with ``n`` copies) and the next call start.
 
     The next call after t is the next distinct start second of the contact:
-    later the same day (ordered within contact and day), else the first call
-    of the contact's next day with calls (ordered over the contact's days,
-    bounded by the calendar).
+    later the same day (ordered within contact and day, at most the seconds
+    of a day), else the first call of the contact's next day with calls
+    (ordered over the contact's days, bounded by the calendar).
     """
     ts = export_timestamp("ts_llamada")
-    base = enriched.select("idmes", "id_contacto", "Aten", "direccion", ts.alias("ts")).where(
+    base = enriched.select("idmes", "id_contacto", "Aten", "direccion", *extra, ts.alias("ts")).where(
         F.col("id_contacto").isNotNull() & F.col("ts").isNotNull()
     )
     base = base.withColumn("s", epoch_seconds(F.col("ts"))).withColumn("day", F.to_date("ts"))
@@ -124,12 +124,21 @@ def repeat_contact(enriched: DataFrame, within_s: int = 7 * 86400) -> DataFrame:
     )
     counted = (
         base.where((F.col("Aten") == 1) & (F.col("direccion") == "Entrante"))
-        .groupBy("idmes", "id_contacto", "day", "s")
+        .groupBy("idmes", "id_contacto", "day", "s", *extra)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     found = counted.join(starts, ["id_contacto", "day", "s"], "left").join(days, ["id_contacto", "day"], "left")
-    nxt = F.coalesce("next_in_day", "next_day_first")
-    repeats = nxt.isNotNull() & (nxt - F.col("s") <= within_s)
+    return found.withColumn("next_s", F.coalesce("next_in_day", "next_day_first"))
+
+
+def repeat_contact(enriched: DataFrame, within_s: int = 7 * 86400) -> DataFrame:
+    """Per call month: answered inbound calls, and those followed by another call of the same contact.
+
+    Expects enriched rows with ``id_contacto`` and ``ts_llamada``; a repeat is
+    any call of the contact starting in (t, t + within_s].
+    """
+    found = _with_next_call(enriched)
+    repeats = F.col("next_s").isNotNull() & (F.col("next_s") - F.col("s") <= within_s)
     per = found.groupBy("idmes").agg(
         F.sum("n").cast("long").alias("calls"),
         F.sum(F.when(repeats, F.col("n")).otherwise(0)).cast("long").alias("repeats"),
@@ -137,6 +146,25 @@ def repeat_contact(enriched: DataFrame, within_s: int = 7 * 86400) -> DataFrame:
     return per.withColumn("repeat_rate", F.try_divide(F.col("repeats").cast("double"), F.col("calls").cast("double")))
 
 
+def first_contact_resolution(enriched: DataFrame, resolved: str = "Resuelto", within_s: int = 7 * 86400) -> DataFrame:
+    """Per call month: answered inbound calls, and those resolved at first contact.
+
+    Resolved at first contact: the call's result is exactly ``resolved`` and
+    the contact does not call again within ``within_s`` after it. Expects
+    enriched rows with ``id_contacto``, ``ts_llamada`` and ``resultado``.
+    """
+    found = _with_next_call(enriched, extra=("resultado",))
+    repeats = F.col("next_s").isNotNull() & (F.col("next_s") - F.col("s") <= within_s)
+    first_time = (F.col("resultado") == resolved) & ~repeats
+    per = found.groupBy("idmes").agg(
+        F.sum("n").cast("long").alias("calls"),
+        F.sum(F.when(first_time, F.col("n")).otherwise(0)).cast("long").alias("resolved_first"),
+    )
+    return per.withColumn(
+        "fcr_rate", F.try_divide(F.col("resolved_first").cast("double"), F.col("calls").cast("double"))
+    )
+
+
 def concurrent_calls_peak(loaded: DataFrame) -> DataFrame:
     """Per date, the most calls in progress at once and the first instant it is reached.
 
@@ -270,6 +298,15 @@ def _reference_sql() -> dict[str, str]:
                      SELECT 1 FROM calls o WHERE o.id_contacto = a.id_contacto
                        AND o.ts > a.ts AND o.ts <= a.ts + INTERVAL 7 DAY)) / count(*) AS repeat_rate
             FROM calls a WHERE a.Aten = 1 AND a.direccion = 'Entrante' GROUP BY 1""",
+        "first_contact_resolution": "WITH " + SILVER_SQL_CTE + f", {calls}" + """
+            SELECT a.idmes, CAST(count(*) AS BIGINT) AS calls,
+                   CAST(count(*) FILTER (WHERE a.resultado = 'Resuelto' AND NOT EXISTS (
+                     SELECT 1 FROM calls o WHERE o.id_contacto = a.id_contacto
+                       AND o.ts > a.ts AND o.ts <= a.ts + INTERVAL 7 DAY)) AS BIGINT) AS resolved_first,
+                   count(*) FILTER (WHERE a.resultado = 'Resuelto' AND NOT EXISTS (
+                     SELECT 1 FROM calls o WHERE o.id_contacto = a.id_contacto
+                       AND o.ts > a.ts AND o.ts <= a.ts + INTERVAL 7 DAY)) / count(*) AS fcr_rate
+            FROM calls a WHERE a.Aten = 1 AND a.direccion = 'Entrante' GROUP BY 1""",
         "concurrent_calls_peak": "WITH " + LOADED_ROWS_SQL_CTE + f""", c AS (
               SELECT {ts} AS a, {te} AS b FROM loaded),
             v AS (SELECT * FROM c WHERE a IS NOT NULL AND b IS NOT NULL AND b > a),

@@ -171,3 +171,9 @@ def staffing_erlang_c(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contactlake.operators.reports import half_hour_traffic_profile
 
     return staffing(half_hour_traffic_profile(CallTables(spark, tables_dir).silver()))
+
+
+def first_contact_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from contactlake.operators.contacts import first_contact_resolution as fcr
+
+    return fcr(CallTables(spark, tables_dir).enriched(keep=("id_contacto", "ts_llamada", "resultado")))

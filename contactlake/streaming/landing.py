@@ -172,6 +172,16 @@ class LandingStream:
         query.awaitTermination()
         return query
 
+    def start(self, arrivals_dir: str, checkpoint_dir: str, every: str = "5 minutes", files_per_batch: int = 50):
+        """Keeps processing new arrivals every ``every``; returns the running query."""
+        return (
+            arrivals_stream(self.spark, arrivals_dir, files_per_batch)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(processingTime=every)
+            .start()
+        )
+
     # -- results ---------------------------------------------------------------
 
     def gold(self) -> DataFrame:
