@@ -147,16 +147,25 @@ class LandingStream:
             self.refresh_months([r.idmes for r in touched])
 
     def refresh_months(self, months: list) -> None:
-        """Recomputes Silver and Gold of ``months`` from all Bronze rows so far."""
+        """Recomputes Silver and Gold of ``months`` from all Bronze rows so far.
+
+        A month left without rows cannot be replaced partition by partition,
+        so then Silver and Gold are rewritten whole.
+        """
         if not months:
             return
         wanted = self.spark.createDataFrame([(m,) for m in months], "idmes string")
         silver = enrich(self.bronze(), rules=self.rules)
-        silver = silver.join(F.broadcast(wanted), silver["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
-        zones.write_silver(silver, self.lake_root)
-        stored = zones.read_silver(self.spark, self.lake_root)
-        stored = stored.join(F.broadcast(wanted), stored["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
-        zones.write_gold(gold_summary(stored), self.lake_root)
+        touched = silver.join(F.broadcast(wanted), silver["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
+        present = {r.idmes for r in touched.select("idmes").distinct().collect()}
+        if all(m in present for m in months):
+            zones.write_silver(touched, self.lake_root)
+            stored = zones.read_silver(self.spark, self.lake_root)
+            stored = stored.join(F.broadcast(wanted), stored["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
+            zones.write_gold(gold_summary(stored), self.lake_root)
+        else:
+            zones.write_silver(silver, self.lake_root, replace_all=True)
+            zones.write_gold(gold_summary(zones.read_silver(self.spark, self.lake_root)), self.lake_root, replace_all=True)
 
     # -- running ---------------------------------------------------------------
 
