@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from contactlake.operators.enrich import silver as silver_rows
 from contactlake.operators.quality import quarantine
+from contactlake.operators.reports import dashboard_measures
 from contactlake.operators.summarize import gold_summary
 from contactlake.plans import zones
 from contactlake.plans.serving import publish
@@ -116,6 +117,7 @@ class LoadResult:
     gold: DataFrame
     inventory: DataFrame
     violations: DataFrame | None
+    dashboard: DataFrame | None = None
 
 
 def zone_counts(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -208,8 +210,9 @@ def run_daily_load(
     from all Bronze rows dated in them; the first run, a month left without
     rows, or ``incremental=False`` rebuild every month. The months built are
     recorded after Gold, so a run stopped earlier redoes the same months.
-    Returns stored Gold, the per-zone file and row counts, and the
-    reporting-table width violations.
+    Returns stored Gold, the per-zone file and row counts, the
+    reporting-table width violations and the dashboard's measures over the
+    table as published (all lazy).
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
@@ -244,7 +247,9 @@ def run_daily_load(
     checkpoint("gold")
     violations = publish(zones.read_gold(spark, lake_root), table)
     checkpoint("table")
-    return LoadResult(zones.read_gold(spark, lake_root), zone_counts(spark, lake_root), violations)
+    return LoadResult(
+        zones.read_gold(spark, lake_root), zone_counts(spark, lake_root), violations, dashboard_measures(table.read(spark))
+    )
 
 
 def full_rebuild(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, lake_root: str,
