@@ -7,7 +7,7 @@ value gives NULL instead of failing the task under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # H:m or H:m:s, 1-2 digits each, seconds optionally followed by a fraction.
@@ -29,6 +29,20 @@ def clock_text(c: Column | str) -> Column:
     return F.substring_index(trimmed, " ", -1)
 
 
+def _seconds_from_parts(ok: Column, parts: Column) -> Column:
+    """Seconds from a pattern check and the text split at ``:`` and ``.``."""
+    hours = F.get(parts, 0).try_cast("int")
+    minutes = F.get(parts, 1).try_cast("int")
+    seconds = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
+    valid = ok & (hours <= 23) & (minutes <= 59) & (seconds <= 59)
+    return F.when(valid, hours * 3600 + minutes * 60 + seconds).cast("int")
+
+
+def _seconds_from(t: Column) -> Column:
+    """Seconds of an already trimmed clock text ``t`` (see :func:`clock_seconds`)."""
+    return _seconds_from_parts(t.rlike(CLOCK_PATTERN), F.split(t, "[:.]"))
+
+
 def clock_seconds(c: Column | str) -> Column:
     """Whole seconds of the day (0-86399) of a clock or duration text.
 
@@ -37,12 +51,26 @@ def clock_seconds(c: Column | str) -> Column:
     (``24:00:00``, ``00:61:00``), bare numbers, ``-`` and ``''`` give NULL,
     as does NULL. A text ``mm:ss`` reads as hours and minutes.
     """
-    t = clock_text(c)
-    hours = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("int")
-    minutes = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("int")
-    seconds = F.coalesce(F.regexp_extract(t, CLOCK_PATTERN, 3).try_cast("int"), F.lit(0))
-    valid = t.rlike(CLOCK_PATTERN) & (hours <= 23) & (minutes <= 59) & (seconds <= 59)
-    return F.when(valid, hours * 3600 + minutes * 60 + seconds).cast("int")
+    return _seconds_from(clock_text(c))
+
+
+def with_clock_seconds(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Adds ``{name: seconds of column}`` for several clock columns at once.
+
+    The trimmed text, its pattern check and its parts are computed in
+    projections of their own; because the parser reads them several times,
+    the optimiser keeps those projections instead of repeating the regular
+    expressions for each use.
+    """
+    trimmed = df.select("*", *[clock_text(c).alias(f"_clock_{n}") for n, c in columns.items()])
+    split = trimmed.select(
+        *df.columns,
+        *[F.col(f"_clock_{n}").rlike(CLOCK_PATTERN).alias(f"_ok_{n}") for n in columns],
+        *[F.split(f"_clock_{n}", "[:.]").alias(f"_parts_{n}") for n in columns],
+    )
+    return split.select(
+        *df.columns, *[_seconds_from_parts(F.col(f"_ok_{n}"), F.col(f"_parts_{n}")).alias(n) for n in columns]
+    )
 
 
 def lenient_date(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.functions import calls as R
-from contactlake.functions.parsing import clock_seconds, lenient_date
+from contactlake.functions.parsing import lenient_date, with_clock_seconds
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import CLOCK_COLUMNS, DIMENSION_COLUMNS, MEASURES, SILVER_COLUMNS
 
@@ -21,12 +21,8 @@ _DAY, _H, _Q, _T = "_day", "_h_s", "_q_s", "_t_s"
 
 def with_parsed_clocks(loaded: DataFrame) -> DataFrame:
     """Adds the call date and the seconds of start, wait and total time."""
-    return (
-        loaded.withColumn(_DAY, lenient_date(F.col("dia")))
-        .withColumn(_H, clock_seconds("hora"))
-        .withColumn(_Q, clock_seconds("tiempo_cola"))
-        .withColumn(_T, clock_seconds("tiempo_total"))
-    )
+    with_day = loaded.withColumn(_DAY, lenient_date(F.col("dia")))
+    return with_clock_seconds(with_day, {_H: "hora", _Q: "tiempo_cola", _T: "tiempo_total"})
 
 
 def dimension_exprs(rules: CallRules = DEFAULT_RULES) -> list:
@@ -95,10 +91,9 @@ def silver(loaded: DataFrame, rules: CallRules = DEFAULT_RULES) -> DataFrame:
 
 def duration_seconds(loaded: DataFrame) -> DataFrame:
     """Seconds of the day of every clock and duration text of each loaded call."""
-    return loaded.select(
-        "delivery_id",
-        "id_llamada",
-        *[clock_seconds(c).alias(f"{c}_s") for c in CLOCK_COLUMNS],
+    base = loaded.select("delivery_id", "id_llamada", *CLOCK_COLUMNS)
+    return with_clock_seconds(base, {f"{c}_s": c for c in CLOCK_COLUMNS}).select(
+        "delivery_id", "id_llamada", *[f"{c}_s" for c in CLOCK_COLUMNS]
     )
 
 
