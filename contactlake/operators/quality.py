@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactlake.functions.parsing import clock_seconds, lenient_date
+from contactlake.functions.parsing import lenient_date, with_clock_seconds
 from contactlake.schema import CLOCK_COLUMNS, EXPECTED_HEADER_LINE, EXPORT_COLUMNS, EXPORT_HEADERS
 from contactlake.sources.landing import counted_deliveries, with_file_period
 
@@ -202,7 +202,8 @@ def shifted_rows(loaded: DataFrame) -> DataFrame:
 
 def clock_parse_audit(loaded: DataFrame, columns=CLOCK_COLUMNS) -> DataFrame:
     """Per delivery and clock column: present values, and those that do not parse."""
-    cells = loaded.select(
+    parsed = with_clock_seconds(loaded.select("delivery_id", *columns), {f"_s_{c}": c for c in columns})
+    cells = parsed.select(
         "delivery_id",
         F.explode(
             F.array(
@@ -210,7 +211,7 @@ def clock_parse_audit(loaded: DataFrame, columns=CLOCK_COLUMNS) -> DataFrame:
                     F.struct(
                         F.lit(c).alias("column_name"),
                         F.col(c).isNotNull().alias("present"),
-                        (F.col(c).isNotNull() & clock_seconds(c).isNull()).alias("failed"),
+                        (F.col(c).isNotNull() & F.col(f"_s_{c}").isNull()).alias("failed"),
                     )
                     for c in columns
                 ]
@@ -236,14 +237,17 @@ def quarantine(loaded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     NULL never fails. The lines themselves stay in the load.
     """
+    clocks = {f"_s_{c}": c for k, c in QUARANTINE_CHECKS if c != "dia"}
+    parsed = with_clock_seconds(loaded.select("delivery_id", "id_llamada", *keep, *[c for _, c in QUARANTINE_CHECKS]),
+                                clocks)
 
     def failure(check: str, column: str) -> Column:
-        parsed = lenient_date(F.col(column)) if column == "dia" else clock_seconds(column)
-        bad = F.col(column).isNotNull() & parsed.isNull()
+        value = lenient_date(F.col(column)) if column == "dia" else F.col(f"_s_{column}")
+        bad = F.col(column).isNotNull() & value.isNull()
         return F.when(bad, F.struct(F.lit(check).alias("check_name"), F.col(column).alias("value")))
 
     failures = F.filter(F.array(*[failure(k, c) for k, c in QUARANTINE_CHECKS]), lambda x: x.isNotNull())
-    return loaded.select("delivery_id", "id_llamada", *keep, F.explode(failures).alias("f")).select(
+    return parsed.select("delivery_id", "id_llamada", *keep, F.explode(failures).alias("f")).select(
         "delivery_id", "id_llamada", "f.check_name", "f.value", *keep
     )
 
