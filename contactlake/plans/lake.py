@@ -92,13 +92,18 @@ def read_quarantine(spark: SparkSession, lake_root: str, deliveries: DataFrame)
 
 
 def build_silver(spark: SparkSession, lake_root: str, deliveries: DataFrame, rules: CallRules = DEFAULT_RULES,
-                 replace_all: bool = False, months: DataFrame | None = None) -> None:
+                 replace_all: bool = False, months: DataFrame | None = None, files: DataFrame | None = None) -> None:
     """Rebuilds Silver months from all Bronze rows dated in them.
 
     ``months`` (one column ``idmes``) limits the rebuild to those months;
-    other months are not rewritten.
+    other months are not rewritten. ``files`` (one column ``file_name``)
+    names the files that hold rows of those months: Bronze is partitioned by
+    file, so the semi join lets dynamic partition pruning read only them.
     """
-    rows = silver_rows(bronze_rows(spark, lake_root, deliveries), rules)
+    bronze = bronze_rows(spark, lake_root, deliveries)
+    if files is not None:
+        bronze = bronze.join(files, "file_name", "left_semi")
+    rows = silver_rows(bronze, rules)
     if months is not None:
         rows = rows.join(months, rows["idmes"].eqNullSafe(months["idmes"]), "left_semi")
     zones.write_silver(rows, lake_root, replace_all=replace_all)
@@ -237,7 +242,9 @@ def run_daily_load(
     if touched is None:
         build_silver(spark, lake_root, deliveries, rules, replace_all=True)
     elif months:
-        build_silver(spark, lake_root, deliveries, rules, months=F.broadcast(touched))
+        month_files = manifest.join(touched, manifest["idmes"].eqNullSafe(touched["idmes"]), "left_semi")
+        build_silver(spark, lake_root, deliveries, rules, months=F.broadcast(touched),
+                     files=month_files.select("file_name").distinct())
     checkpoint("silver")
     if touched is None:
         build_gold(spark, lake_root, replace_all=True)
