@@ -29,7 +29,7 @@ from contactlake.operators.quality import quarantine
 from contactlake.operators.reports import dashboard_measures
 from contactlake.operators.summarize import gold_summary
 from contactlake.plans import zones
-from contactlake.plans.serving import publish
+from contactlake.plans.serving import conform_violations, publish, upsert_by_month
 from contactlake.plans.workspace import cut_lineage
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
@@ -250,15 +250,63 @@ def run_daily_load(
         build_gold(spark, lake_root, replace_all=True)
     elif months:
         build_gold(spark, lake_root, months=F.broadcast(touched))
+    _record_unpublished(spark, lake_root, None if touched is None else months)
     _write_manifest(manifest, lake_root)
     checkpoint("gold")
-    violations = publish(zones.read_gold(spark, lake_root), table)
+    violations = _publish_pending(spark, lake_root, table)
     checkpoint("table")
     return LoadResult(
         zones.read_gold(spark, lake_root), zone_counts(spark, lake_root), violations, dashboard_measures(table.read(spark))
     )
 
 
+_ALL_MONTHS = "*"
+
+
+def _unpublished(spark: SparkSession, lake_root: str) -> list:
+    path = zones.zone_path(lake_root, "unpublished")
+    try:
+        return [r.idmes for r in spark.read.schema("idmes string").parquet(path).collect()]
+    except Exception as err:  # nothing recorded yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return [_ALL_MONTHS]
+
+
+def _record_unpublished(spark: SparkSession, lake_root: str, months: list | None) -> None:
+    """Adds Gold months rebuilt since the last publish (None: all of them) to the pending list.
+
+    The list holds at most one entry per month, so it is read and rewritten
+    through the driver.
+    """
+    pending = set(_unpublished(spark, lake_root)) | ({_ALL_MONTHS} if months is None else set(months))
+    rows = [(m,) for m in sorted(pending, key=lambda m: (m is None, str(m)))]
+    spark.createDataFrame(rows, "idmes string").write.mode("overwrite").parquet(zones.zone_path(lake_root, "unpublished"))
+
+
+def _publish_pending(spark: SparkSession, lake_root: str, table) -> DataFrame:
+    """Publishes the pending Gold months to the table, then clears the list.
+
+    All months (first run, full rebuilds) replace the table's content;
+    otherwise only the pending months are replaced, month by month. A stop
+    before the list is cleared republishes the same months, which replaces
+    them again.
+    """
+    pending = _unpublished(spark, lake_root)
+    gold = zones.read_gold(spark, lake_root)
+    if _ALL_MONTHS in pending:
+        violations = publish(gold, table)
+    elif pending:
+        wanted = spark.createDataFrame([(m,) for m in pending], "idmes string")
+        gold = gold.join(F.broadcast(wanted), gold["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
+        upsert_by_month(gold, table)
+        violations = conform_violations(gold)
+    else:
+        violations = conform_violations(gold.limit(0))
+    spark.createDataFrame([], "idmes string").write.mode("overwrite").parquet(zones.zone_path(lake_root, "unpublished"))
+    return violations
+
+
 def full_rebuild(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, lake_root: str,
                  rules: CallRules = DEFAULT_RULES) -> DataFrame:
     """Bronze-to-Gold over all history; Silver and Gold replaced whole, empty months removed."""

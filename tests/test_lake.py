@@ -135,3 +135,24 @@ def test_incremental_load_matches_full_rebuild_and_drops_emptied_months(spark, s
     untouched = {f for f in before if "idmes=202401" not in f}
     assert untouched <= after
     assert Counter(rows_of(inc)) == Counter(rows_of(lake.full_rebuild(spark, d3, l3, f"{scratch}/full3")))
+
+
+def test_incremental_publish_replaces_only_pending_months_and_survives_stops(spark, scratch):
+    deliveries, lines = _first_run(spark)
+    table = ParquetTable(f"{scratch}/t")
+    lake.run_daily_load(spark, deliveries, lines, f"{scratch}/lake", table)
+    new_d, new_l = landing(spark, [(14, "calls_export_20240126.csv", "landing", "2024-01-26 23:00")],
+                           [(14, call("h1", dia="2024-01-26"))])
+    d2, l2 = deliveries.unionByName(new_d), lines.unionByName(new_l)
+    before = {r[0] for r in spark.read.parquet(f"{scratch}/t").select(F.input_file_name()).distinct().collect()}
+    try:
+        lake.run_daily_load(spark, d2, l2, f"{scratch}/lake", table, stop_after="gold")
+    except lake.LoadStopped:
+        pass
+    lake.run_daily_load(spark, d2, l2, f"{scratch}/lake", table)
+    after = {r[0] for r in spark.read.parquet(f"{scratch}/t").select(F.input_file_name()).distinct().collect()}
+    assert {f for f in before if "_month=202401" not in f} <= after
+    full = lake.full_rebuild(spark, d2, l2, f"{scratch}/full")
+    from contactlake.plans.serving import to_serving_rows
+
+    assert Counter(rows_of(table.read(spark))) == Counter(rows_of(to_serving_rows(full)))
