@@ -9,11 +9,14 @@ the same zones and table as one clean run:
   Bronze is always read through the current listing (only the staying
   delivery of each file name counts), so rows of a replaced delivery are
   never read even if a redelivery had no lines.
-* Silver is rebuilt from all Bronze rows dated in each month (a February
-  file can feed January) and written per month.
-* Gold sums Silver per reporting key and is written per month.
-* The reporting table is replaced with Gold (truncate and reload), never
-  appended, so a rerun does not double it.
+* Silver months touched by new or replaced deliveries are rebuilt from all
+  Bronze rows dated in them (a February file can feed January), reading
+  only the Bronze files that hold rows of those months. A manifest of the
+  deliveries built from, and the months each fed, is written after Gold.
+* Gold sums Silver per reporting key for the same months.
+* The reporting table gets the Gold months rebuilt since its last publish
+  (all of Gold on the first run or after a full rebuild), replacing those
+  months; it is never appended to, so a rerun does not double it.
 """
 
 from __future__ import annotations
