@@ -50,6 +50,11 @@ LINES_SCHEMA = T.StructType(list(RAW_TEXT_SCHEMA.fields) + [T.StructField("deliv
 
 OUTPUTS = ("gold", "half_hour", "sliding", "first_seen")
 
+# Call months each landed file feeds, so a month refresh reads only those files.
+MONTHS_BY_FILE = T.StructType(
+    [T.StructField("idmes", T.StringType(), True), T.StructField("file_name", T.StringType(), True)]
+)
+
 
 def arrivals_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int = 50) -> DataFrame:
     """The landing listing as a stream, oldest arrival first."""
@@ -134,6 +139,9 @@ class LandingStream:
                 enrich(before.unionByName(fresh), rules=self.rules).select("idmes").distinct().collect()
             )
         zones.write_bronze(fresh, self.lake_root)
+        if "gold" in self.outputs:
+            fed = enrich(fresh, keep=("file_name",), rules=self.rules).select("idmes", "file_name").distinct()
+            self._write_by_file("months", fed, file_names)
         enriched = None
         if {"half_hour", "sliding", "first_seen"} & set(self.outputs):
             enriched = enrich(fresh, keep=("file_name", "delivery_id", "id_llamada", "dia", "hora"), rules=self.rules)
@@ -149,13 +157,16 @@ class LandingStream:
     def refresh_months(self, months: list) -> None:
         """Recomputes Silver and Gold of ``months`` from all Bronze rows so far.
 
-        A month left without rows cannot be replaced partition by partition,
-        so then Silver and Gold are rewritten whole.
+        Only the Bronze files that feed those months are read (partition
+        pruning on the file). A month left without rows cannot be replaced
+        partition by partition, so then Silver and Gold are rewritten whole.
         """
         if not months:
             return
         wanted = self.spark.createDataFrame([(m,) for m in months], "idmes string")
-        silver = enrich(self.bronze(), rules=self.rules)
+        fed = self.read_by_file("months", MONTHS_BY_FILE)
+        files = fed.join(F.broadcast(wanted), fed["idmes"].eqNullSafe(wanted["idmes"]), "left_semi").select("file_name")
+        silver = enrich(self.bronze().join(files.distinct(), "file_name", "left_semi"), rules=self.rules)
         touched = silver.join(F.broadcast(wanted), silver["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
         present = {r.idmes for r in touched.select("idmes").distinct().collect()}
         if all(m in present for m in months):
@@ -164,6 +175,7 @@ class LandingStream:
             stored = stored.join(F.broadcast(wanted), stored["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
             zones.write_gold(gold_summary(stored), self.lake_root)
         else:
+            silver = enrich(self.bronze(), rules=self.rules)
             zones.write_silver(silver, self.lake_root, replace_all=True)
             zones.write_gold(gold_summary(zones.read_silver(self.spark, self.lake_root)), self.lake_root, replace_all=True)
 
