@@ -307,6 +307,19 @@ def _reference_sql() -> dict[str, str]:
                      SELECT 1 FROM calls o WHERE o.id_contacto = a.id_contacto
                        AND o.ts > a.ts AND o.ts <= a.ts + INTERVAL 7 DAY)) / count(*) AS fcr_rate
             FROM calls a WHERE a.Aten = 1 AND a.direccion = 'Entrante' GROUP BY 1""",
+        "contact_identity_clusters": "WITH RECURSIVE " + LOADED_ROWS_SQL_CTE + """, owners AS (
+              SELECT DISTINCT k, v, id_contacto FROM (
+                SELECT 'd' AS k, nro_documento AS v, id_contacto FROM loaded UNION ALL
+                SELECT 'c', celular_afiliado, id_contacto FROM loaded UNION ALL
+                SELECT 'e', correo_electronico, id_contacto FROM loaded)
+              WHERE id_contacto IS NOT NULL AND v IS NOT NULL AND v <> ''),
+            links AS (SELECT DISTINCT a.id_contacto AS x, b.id_contacto AS y FROM owners a JOIN owners b
+                      ON a.k = b.k AND a.v = b.v AND a.id_contacto <> b.id_contacto),
+            walk(node, reach) AS (
+              SELECT DISTINCT id_contacto, id_contacto FROM loaded WHERE id_contacto IS NOT NULL
+              UNION
+              SELECT w.node, l.y FROM walk w JOIN links l ON l.x = w.reach)
+            SELECT node AS id_contacto, min(reach) AS cluster_id FROM walk GROUP BY node""",
         "concurrent_calls_peak": "WITH " + LOADED_ROWS_SQL_CTE + f""", c AS (
               SELECT {ts} AS a, {te} AS b FROM loaded),
             v AS (SELECT * FROM c WHERE a IS NOT NULL AND b IS NOT NULL AND b > a),
