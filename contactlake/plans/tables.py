@@ -55,3 +55,36 @@ class CallTables:
 
     def gold(self) -> DataFrame:
         return gold_summary(self.silver())
+
+
+class StoredLake:
+    """The stored zones of a lake root, for reports that should not re-derive Silver.
+
+    Every report operator takes a Silver (or Gold) DataFrame, so the same
+    reports run on stored zones: already parsed, partitioned by month (a
+    filter on ``idmes`` prunes partitions) and read column by column.
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str, deliveries: DataFrame | None = None):
+        self.spark = spark
+        self.lake_root = lake_root
+        self.deliveries = deliveries
+
+    def bronze(self) -> DataFrame:
+        """Stored Bronze; through the listing's staying deliveries when a listing is given."""
+        from contactlake.plans import zones
+        from contactlake.plans.lake import bronze_rows
+
+        if self.deliveries is None:
+            return zones.read_bronze(self.spark, self.lake_root)
+        return bronze_rows(self.spark, self.lake_root, self.deliveries)
+
+    def silver(self) -> DataFrame:
+        from contactlake.plans import zones
+
+        return zones.read_silver(self.spark, self.lake_root)
+
+    def gold(self) -> DataFrame:
+        from contactlake.plans import zones
+
+        return zones.read_gold(self.spark, self.lake_root)

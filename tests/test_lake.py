@@ -156,3 +156,15 @@ def test_incremental_publish_replaces_only_pending_months_and_survives_stops(spa
     from contactlake.plans.serving import to_serving_rows
 
     assert Counter(rows_of(table.read(spark))) == Counter(rows_of(to_serving_rows(full)))
+
+
+def test_reports_on_stored_zones_match_reports_on_tables(spark, sf_small, scratch):
+    from contactlake.operators import reports
+    from contactlake.plans.tables import CallTables, StoredLake
+
+    t = CallTables(spark, sf_small)
+    lake.run_daily_load(spark, t.deliveries, t.call_records, scratch, ParquetTable(f"{scratch}/t"))
+    stored = StoredLake(spark, scratch, t.deliveries)
+    assert Counter(rows_of(reports.kpi_daily_rates(stored.silver()))) == Counter(rows_of(reports.kpi_daily_rates(t.silver())))
+    assert Counter(rows_of(stored.gold())) == Counter(rows_of(t.gold()))
+    assert stored.bronze().count() == t.loaded().count()
