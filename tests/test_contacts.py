@@ -121,3 +121,20 @@ def test_identity_clusters_link_shared_documents_only(spark):
             else:
                 first[v] = c["id_contacto"]
     assert got == {k: find(k) for k in parent}
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    # Made-up contacts: two chains linked hop by hop through alternating documents and e-mails.
+    lines = []
+    for chain, size in (("A", 40), ("B", 7)):
+        for i in range(size):
+            for j in (i, i + 1):
+                if j >= size:
+                    continue
+                shared = {"nro_documento": f"{chain}D{i}"} if i % 2 == 0 else {"correo_electronico": f"{chain}{i}@x.invalid"}
+                lines.append((1, call(f"{chain}{i}-{j}", id_contacto=f"{chain}{j:03d}", **shared)))
+    lines.append((1, call("solo", id_contacto="Z001", nro_documento="")))
+    deliveries, records = landing(spark, [(1, "s01_calls_20240110.csv", "landing", "2024-01-10 23:00")], lines)
+    got = {r.id_contacto: r.cluster_id for r in contacts.contact_identity_clusters(loaded_rows(deliveries, records)).collect()}
+    want = {f"A{i:03d}": "A000" for i in range(40)} | {f"B{i:03d}": "B000" for i in range(7)} | {"Z001": "Z001"}
+    assert got == want
