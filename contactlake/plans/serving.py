@@ -94,6 +94,13 @@ class ParquetTable:
         writer.partitionBy(_MONTH).parquet(self.path)
 
 
+def month_range(month: str) -> tuple[str, str]:
+    """First day of a ``yyyyMM`` month and first day of the next, as ``yyyy-MM-dd``."""
+    y, m = int(month[:4]), int(month[4:])
+    ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
+    return f"{y:04d}-{m:02d}-01", f"{ny:04d}-{nm:02d}-01"
+
+
 @dataclass
 class JdbcTable:
     """The reporting table behind JDBC. Options pass to the driver unchanged.
@@ -164,10 +171,9 @@ class JdbcTable:
                     stmt = conn.prepareStatement(f"DELETE FROM {self.table} WHERE fecha IS NULL")
                 else:
                     stmt = conn.prepareStatement(f"DELETE FROM {self.table} WHERE fecha >= ? AND fecha < ?")
-                    y, mo = int(m[:4]), int(m[4:])
-                    nxt = (y + 1, 1) if mo == 12 else (y, mo + 1)
-                    stmt.setDate(1, jvm.java.sql.Date.valueOf(f"{y:04d}-{mo:02d}-01"))
-                    stmt.setDate(2, jvm.java.sql.Date.valueOf(f"{nxt[0]:04d}-{nxt[1]:02d}-01"))
+                    first, after = month_range(m)
+                    stmt.setDate(1, jvm.java.sql.Date.valueOf(first))
+                    stmt.setDate(2, jvm.java.sql.Date.valueOf(after))
                 stmt.executeUpdate()
                 stmt.close()
             conn.commit()

@@ -73,3 +73,8 @@ def test_publish_refuses_sums_beyond_32_bits(spark, sf_small, scratch):
     with pytest.raises(Exception, match="32-bit"):
         serving.publish(gold.unionByName(too_big), table)
     assert Counter(rows_of(table.read(spark))) == before
+
+
+def test_month_range_for_deletes_by_month():
+    assert serving.month_range("202312") == ("2023-12-01", "2024-01-01")
+    assert serving.month_range("202402") == ("2024-02-01", "2024-03-01")
