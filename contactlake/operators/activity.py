@@ -103,3 +103,7 @@ def _reference_sql() -> dict[str, str]:
 
 # Reference SQL (DuckDB) of the exact activity reports.
 ACTIVITY_SQL = _reference_sql()
+
+# Each query's reference SQL under its own name.
+AGENT_DAILY_ACTIVITY_SQL = ACTIVITY_SQL["agent_daily_activity"]
+TICKET_CALL_COUNTS_SQL = ACTIVITY_SQL["ticket_call_counts"]

@@ -337,3 +337,11 @@ def _reference_sql() -> dict[str, str]:
 
 # Reference SQL (DuckDB, brute force) of the contact analytics that SQL can state.
 CONTACTS_SQL = _reference_sql()
+
+# Each query's reference SQL under its own name.
+CONTACT_SESSIONS_SQL = CONTACTS_SQL["contact_sessions"]
+CALLBACK_AFTER_ABANDON_SQL = CONTACTS_SQL["callback_after_abandon"]
+REPEAT_CONTACT_7D_SQL = CONTACTS_SQL["repeat_contact_7d"]
+FIRST_CONTACT_RESOLUTION_SQL = CONTACTS_SQL["first_contact_resolution"]
+CONTACT_IDENTITY_CLUSTERS_SQL = CONTACTS_SQL["contact_identity_clusters"]
+CONCURRENT_CALLS_PEAK_SQL = CONTACTS_SQL["concurrent_calls_peak"]

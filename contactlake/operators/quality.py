@@ -362,3 +362,20 @@ def _reference_sql() -> dict[str, str]:
 
 # Reference SQL (DuckDB) of the quality checks, by check name.
 QUALITY_SQL = _reference_sql()
+
+# Each query's reference SQL under its own name.
+FILE_SUFFIX_FILTER_SQL = QUALITY_SQL["file_suffix_filter"]
+FILE_NAME_PERIOD_SQL = QUALITY_SQL["file_name_period"]
+ZONE_INVENTORY_SQL = QUALITY_SQL["zone_inventory"]
+HEADER_DRIFT_CHECK_SQL = QUALITY_SQL["header_drift_check"]
+MANIFEST_RECONCILE_SQL = QUALITY_SQL["manifest_reconcile"]
+DELIVERY_GAPS_SQL = QUALITY_SQL["delivery_gaps"]
+DUPLICATE_CALL_IDS_SQL = QUALITY_SQL["duplicate_call_ids"]
+LATE_ARRIVALS_SQL = QUALITY_SQL["late_arrivals"]
+NULL_PROFILE_SQL = QUALITY_SQL["null_profile"]
+LABEL_VARIANTS_SQL = QUALITY_SQL["label_variants"]
+SHIFTED_ROW_DETECTION_SQL = QUALITY_SQL["shifted_row_detection"]
+CLOCK_PARSE_AUDIT_SQL = QUALITY_SQL["clock_parse_audit"]
+RAW_VALIDATION_QUARANTINE_SQL = QUALITY_SQL["raw_validation_quarantine"]
+HANGUP_CAUSE_MIX_SQL = QUALITY_SQL["hangup_cause_mix"]
+HANDLE_TIME_OUTLIERS_SQL = QUALITY_SQL["handle_time_outliers"]

@@ -278,3 +278,11 @@ def _reference_sql() -> dict[str, str]:
 
 # Reference SQL (DuckDB) of the reporting-table jobs, by job name.
 SERVING_SQL = _reference_sql()
+
+# Each query's reference SQL under its own name.
+SERVING_PUBLISH_SQL = SERVING_SQL["serving_publish"]
+SERVING_APPEND_SQL = SERVING_SQL["serving_append"]
+SERVING_UPSERT_BY_MONTH_SQL = SERVING_SQL["serving_upsert_by_month"]
+SERVING_READBACK_CHECK_SQL = SERVING_SQL["serving_readback_check"]
+SERVING_RECONCILE_SQL = SERVING_SQL["serving_reconcile"]
+SERVING_CONFORM_SQL = SERVING_SQL["serving_conform"]
