@@ -30,3 +30,22 @@ def test_counted_deliveries(spark):
     df = spark.createDataFrame(rows, "folder string, file_name string")
     assert [r[0] for r in df.select(is_counted(F.col("folder"), F.col("file_name"))).collect()] == [
         True, False, False, False, False]
+
+
+def test_header_drift_kinds(spark):
+    import datetime as dt
+
+    from contactlake.operators.quality import header_drift
+    from contactlake.schema import EXPORT_HEADERS
+
+    good = ";".join(EXPORT_HEADERS)
+    swapped = ";".join([EXPORT_HEADERS[1], EXPORT_HEADERS[0], *EXPORT_HEADERS[2:]])
+    unaccented = good.replace("Día", "Dia")
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "a_b_20240101.csv", "landing", t, good, 1), (2, "a_b_20240102.csv", "landing", t, swapped, 1),
+            (3, "a_b_20240103.csv", "landing", t, None, 1), (4, "a_b_20240104.csv", "landing", t, unaccented, 1),
+            (5, "a_b_20240105.csv", "landing", t, good.upper(), 1), (6, "a_b_20240106.txt", "landing", t, swapped, 1)]
+    df = spark.createDataFrame(rows, "delivery_id long, file_name string, folder string, arrived_at timestamp_ntz, "
+                                     "header_line string, declared_rows int")
+    got = {r.delivery_id: r.issue for r in header_drift(df).collect()}
+    assert got == {2: "order", 3: "missing", 4: "names", 5: "names"}
