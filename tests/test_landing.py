@@ -49,3 +49,18 @@ def test_header_drift_kinds(spark):
                                      "header_line string, declared_rows int")
     got = {r.delivery_id: r.issue for r in header_drift(df).collect()}
     assert got == {2: "order", 3: "missing", 4: "names", 5: "names"}
+
+
+def test_delivery_gaps(spark):
+    import datetime as dt
+
+    from contactlake.operators.quality import delivery_gaps
+
+    t = dt.datetime(2024, 1, 1)
+    names = ["s1_calls_20240101.csv", "s1_calls_20240103.csv", "s1_calls_20240105_v2.csv", "s1_calls_20240230.csv",
+             "s1_latest.csv", "s2_calls_20240101.csv", "s2_calls_20240102.csv", "s2_calls_20240104.CSV"]
+    rows = [(i, n, "landing", t, None, None) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "delivery_id long, file_name string, folder string, arrived_at timestamp_ntz, "
+                                     "header_line string, declared_rows int")
+    got = sorted((r.service, r.missing_date) for r in delivery_gaps(df).collect())
+    assert got == [("s1", dt.date(2024, 1, 2)), ("s1", dt.date(2024, 1, 4))]
