@@ -64,3 +64,16 @@ def test_delivery_gaps(spark):
                                      "header_line string, declared_rows int")
     got = sorted((r.service, r.missing_date) for r in delivery_gaps(df).collect())
     assert got == [("s1", dt.date(2024, 1, 2)), ("s1", dt.date(2024, 1, 4))]
+
+
+def test_label_variants_normalise_case_and_spaces(spark):
+    from contactlake.operators.quality import label_variants
+
+    values = ["Entrante ATC", " entrante  atc ", "ENTRANTE ATC", "Entrante ATC", "Información", "INFORMACIÓN", None]
+    df = spark.createDataFrame([(v,) for v in values], "modo_llamada string")
+    got = {(r.value, r.normal, r.rows, r.variants) for r in label_variants(df, columns=("modo_llamada",)).collect()}
+    assert got == {
+        ("Entrante ATC", "entrante atc", 2, 3), (" entrante  atc ", "entrante atc", 1, 3),
+        ("ENTRANTE ATC", "entrante atc", 1, 3), ("Información", "información", 1, 2),
+        ("INFORMACIÓN", "información", 1, 2),
+    }
