@@ -77,3 +77,23 @@ def test_label_variants_normalise_case_and_spaces(spark):
         ("ENTRANTE ATC", "entrante atc", 1, 3), ("Información", "información", 1, 2),
         ("INFORMACIÓN", "información", 1, 2),
     }
+
+
+def test_manifest_reconcile(spark):
+    import datetime as dt
+
+    from builders import LINE_SCHEMA
+    from contactlake.operators.quality import manifest_reconcile
+    from contactlake.schema import EXPORT_COLUMNS
+
+    t = dt.datetime(2024, 1, 1)
+    listing = spark.createDataFrame(
+        [(1, "a_b_20240101.csv", "landing", t, None, 2), (2, "a_b_20240102.csv", "landing", t, None, 0),
+         (3, "a_b_20240103.csv", "landing", t, None, None), (4, "a_b_20240104.txt", "landing", t, None, 5)],
+        "delivery_id long, file_name string, folder string, arrived_at timestamp_ntz, header_line string, declared_rows int",
+    )
+    blank = [None] * len(EXPORT_COLUMNS)
+    lines = spark.createDataFrame([(1, *blank), (1, *blank), (1, *blank), (3, *blank), (4, *blank)], LINE_SCHEMA)
+    got = {r.delivery_id: (r.declared_rows, r.actual_rows, r.difference, r.matches)
+           for r in manifest_reconcile(listing, lines).collect()}
+    assert got == {1: (2, 3, 1, False), 2: (0, 0, 0, True), 4: (5, 1, -4, False)}
