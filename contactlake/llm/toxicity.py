@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,14 @@ _WORDS = re.compile(r"\w+").findall
 
 
 class TermHasher:
-    """The distinct hashed terms of a text: its lower-case words, each a bucket number."""
+    """The distinct hashed terms of a text, each a bucket number.
+
+    Terms are the lower-case words, and their stems (first letters) that two
+    or three different words of the text share, which finds word families
+    whose single members are too rare to learn.
+    """
+
+    STEMS = (5, 7)
 
     def __init__(self, remembered: int = 500_000):
         self._known: dict[str, int] = {}
@@ -36,7 +44,11 @@ class TermHasher:
             self._known.clear()
         for w in words.difference(self._known):
             self._known[w] = zlib.crc32(w.encode()) % BUCKETS
-        return set(map(self._known.__getitem__, words))
+        terms = set(map(self._known.__getitem__, words))
+        for length in self.STEMS:
+            shared = Counter([w[:length] for w in words if len(w) > length])
+            terms.update(zlib.crc32(f"{stem}*{min(n, 3)}".encode()) % BUCKETS for stem, n in shared.items() if n > 1)
+        return terms
 
 
 @dataclass
@@ -79,8 +91,11 @@ def telling_terms(sets: list[set[int]], labels: np.ndarray, most: int, least_doc
 
 
 def fit(sets: list[set[int]], labels: np.ndarray, terms: int = 256, rank: int = 4, steps: int = 400,
-        penalty: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Logistic loss with a squared penalty, minimised by Adam over all rows at once."""
+        penalty: float = 1e-5, pair_penalty: float = 1e-3, seed: int = 7) -> FactorizationMachine:
+    """Logistic loss with a squared penalty, minimised by Adam over all rows at once.
+
+    The penalty on factors is the larger one: pairs explain only what single terms don't.
+    """
     chosen = telling_terms(sets, labels, terms)
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(chosen, 0.0, np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), rank)))
@@ -95,7 +110,7 @@ def fit(sets: list[set[int]], labels: np.ndarray, terms: int = 256, rank: int =
         error = (model.score(x) - y) * weight
         pulled = x.T @ error
         crossed = x.T @ (error[:, None] * (x @ model.factors)) - pulled[:, None] * model.factors
-        gradients = [np.array([error.sum()]), pulled + penalty * model.weights, crossed + penalty * model.factors]
+        gradients = [np.array([error.sum()]), pulled + penalty * model.weights, crossed + pair_penalty * model.factors]
         moves = []
         for i, g in enumerate(gradients):
             first[i] = 0.9 * first[i] + 0.1 * g
