@@ -55,6 +55,22 @@ def runs(batches: Iterable[pa.RecordBatch], key: str = "group") -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def whole_keys(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of at least ``rows`` rows, but for the last, from batches sorted by ``key``; none splits a key."""
+    held = None
+    for batch in batches:
+        part = pa.Table.from_batches([batch])
+        held = part if held is None else pa.concat_tables([held, part])
+        if len(held) >= rows:
+            keys = held.column(key).to_numpy()
+            changes = np.flatnonzero(keys[1:] != keys[:-1])
+            if len(changes):
+                yield held.slice(0, int(changes[-1]) + 1)
+                held = held.slice(int(changes[-1]) + 1)
+    if held is not None and len(held):
+        yield held
+
+
 def in_blocks(members: DataFrame, key: str, node: str, size: str, most: int) -> DataFrame:
     """Deals large groups into blocks, and each pair of blocks into a ``group`` of its own.
 
