@@ -88,8 +88,8 @@ def named_licences(units: DataFrame, notices=NOTICES, threshold: float = 0.75) -
 def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) -> DataFrame:
     """Licence, similarity and origin of each file.
 
-    ``files`` has ``path`` and ``text``; its other columns are returned too,
-    but for ``text``. ``origin`` is ``named`` if the file names a licence in a
+    ``files`` has ``doc_id``, ``path`` and ``text``; other columns are ignored.
+    ``origin`` is ``named`` if the file names a licence in a
     line, or in its whole text if it is a licence file; ``inherited`` if the
     nearest directory above it with such a licence file decides; else ``none``
     with NULL licence. ``origin_path`` is the file or directory that decided.
@@ -120,14 +120,13 @@ def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) ->
         F.max(F.struct("depth", "above", "given")).alias("nearest")
     ).select("folder", F.col("nearest.above").alias("above"), F.col("nearest.given").alias("given"))
 
-    kept = [F.col(f"f.{c}") for c in files.columns if c != "text"]
     own, given = F.col("n.licence"), F.col("i.given")
     return (
-        files.drop("text").withColumn("folder", folder).alias("f")
+        files.select("doc_id", "path", folder.alias("folder")).alias("f")
         .join(named.alias("n"), F.col("f.path") == F.col("n.path"), "left")
         .join(inherited.alias("i"), F.col("f.folder") == F.col("i.folder"), "left")
         .select(
-            *kept, F.coalesce(own, given.licence).alias("licence"),
+            "f.doc_id", "f.path", F.coalesce(own, given.licence).alias("licence"),
             F.coalesce(F.col("n.similarity"), given.similarity).alias("similarity"),
             F.when(own.isNotNull(), "named").when(given.isNotNull(), "inherited").otherwise("none").alias("origin"),
             F.when(own.isNotNull(), F.col("f.path")).otherwise(F.col("i.above")).alias("origin_path"),
