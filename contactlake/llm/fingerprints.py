@@ -119,10 +119,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"), "text")
     half = F.floor(F.char_length("text") / 2).cast("int")
-    rows = with_winnowed(with_next_document(texts), "text", "kept").withColumn("hashes", hashes_of("kept"))
-    rows = rows.withColumn("next_text", F.lead("text").over(order)).withColumn(
-        "next_hashes", F.lead("hashes").over(order)
-    )
+    rows = with_winnowed(with_next_document(texts), "text", "kept")
+    rows = rows.withColumn("next_text", F.lead("text").over(order)).withColumn("next_kept", F.lead("kept").over(order))
+    rows = rows.withColumn("hashes", hashes_of("kept")).withColumn("next_hashes", hashes_of("next_kept"))
     rows = rows.where(F.col("guest") == 0).withColumn(
         "edited",
         F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half)),
