@@ -56,17 +56,17 @@ def runs(batches: Iterable[pa.RecordBatch], key: str = "group") -> Iterator[pa.T
 
 
 def whole_keys(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Tables of at least ``rows`` rows, but for the last, from batches sorted by ``key``; none splits a key."""
+    """Tables of ``rows`` rows or a few more, but for the last, from batches sorted by ``key``; none splits a key."""
     held = None
     for batch in batches:
         part = pa.Table.from_batches([batch])
         held = part if held is None else pa.concat_tables([held, part])
-        if len(held) >= rows:
-            keys = held.column(key).to_numpy()
-            changes = np.flatnonzero(keys[1:] != keys[:-1])
-            if len(changes):
-                yield held.slice(0, int(changes[-1]) + 1)
-                held = held.slice(int(changes[-1]) + 1)
+        keys = held.column(key).to_numpy()
+        changes, start = np.flatnonzero(keys[1:] != keys[:-1]) + 1, 0
+        while len(held) - start >= rows and (at := np.searchsorted(changes, start + rows)) < len(changes):
+            yield held.slice(start, int(changes[at]) - start)
+            start = int(changes[at])
+        held = held.slice(start)
     if held is not None and len(held):
         yield held
 

@@ -21,10 +21,10 @@ from contactlake.llm.groups import whole_keys
 from contactlake.llm.run_index import RunIndex
 from contactlake.llm.tables import read_table, slices_by_bytes, stored, texts_of
 
-GRAM = 24  # bytes of an anchor
+GRAM = 16  # bytes of an anchor, a power of two
 SLICE_BYTES = 1 << 20  # text that travels in one row
 BUCKET_BYTES = 64 << 20  # text whose anchors meet in one task
-INDEX_ROWS = 60_000  # segments of one index
+INDEX_ROWS = 4_000  # segments of one index
 _SEVERAL = 0  # stands for the text of an anchor that several texts of a slice hold
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -34,16 +34,11 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the GRAM bytes from each position on."""
     values = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     hashes, width = values ^ (values >> np.uint64(29)), 1
-    out, done = None, 0
-    while done < GRAM:  # widths double; GRAM is a sum of them
-        if GRAM & width:
-            out = hashes if out is None else out[: len(hashes) - done] * np.uint64(_BASE) + hashes[done:]
-            done += width
-        if done < GRAM:
-            hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
-            hashes ^= hashes >> np.uint64(31)
-            width *= 2
-    return out * np.uint64(0xD6E8FEB86659FD93)
+    while width < GRAM:
+        hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
+        hashes ^= hashes >> np.uint64(31)
+        width *= 2
+    return hashes * np.uint64(0xD6E8FEB86659FD93)
 
 
 class Anchors:
@@ -154,48 +149,61 @@ def _shared_anchors(slices: DataFrame, length: int, buckets: int) -> DataFrame:
 
 
 def _segments(slices: DataFrame, shared: DataFrame, length: int, buckets: int) -> DataFrame:
-    """The windows around every shared anchor, as one stretch of bytes with its document and place."""
+    """The windows around every shared anchor, as one stretch of bytes.
+
+    Equal stretches of a slice are one row with their smallest document and
+    all ``spots``: the text's place in the slice, times 2**40, plus the start.
+    """
 
     def run(batches):
         for batch in batches:
             for number, ids, texts, codes in zip(*(batch.column(c) for c in ("slice", "ids", "texts", "codes"))):
+                if not codes.is_valid:
+                    continue
                 found = Anchors(texts.as_py(), length, buckets)
                 wanted = np.isin(found.code, np.frombuffer(b"".join(codes.as_py()), np.uint64))
                 text, first = found.text[wanted], found.first[wanted]
+                parts = _blobs(found.data, first, found.last[wanted] + length)
+                same = pa.compute.dictionary_encode(parts)
+                docs = np.array(ids.as_py(), np.int64)[text]
+                order = np.lexsort((docs, same.indices.to_numpy()))
+                starts, ends = _stretches(same.indices.to_numpy()[order])
+                spots = (text << 40) + first - found.starts[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.code[wanted].view(np.int64)),
-                     _blobs(found.data, first, found.last[wanted] + length),
-                     pa.array(np.array(ids.as_py(), np.int64)[text]), pa.array(np.full(len(text), number.as_py())),
-                     pa.array(text.astype(np.int32)), pa.array((first - found.starts[text]).astype(np.int64))],
-                    ["code", "segment", "doc_id", "slice", "place", "start"])
+                    [pa.array(found.code[wanted][order][starts].view(np.int64)), same.dictionary,
+                     pa.array(docs[order][starts]), pa.array(np.full(len(starts), number.as_py())),
+                     _blobs(spots[order], starts, ends)], ["code", "segment", "doc_id", "slice", "spots"])
 
-    return slices.select("slice", "ids", "texts").join(shared, "slice").mapInArrow(
-        run, "code long, segment binary, doc_id long, slice long, place int, start long")
+    return slices.select("slice", "ids", "texts").join(shared, "slice", "left").mapInArrow(
+        run, "code long, segment binary, doc_id long, slice long, spots binary")
 
 
 def _first_holders(segments: DataFrame, length: int) -> DataFrame:
-    """For each distinct segment the first document that holds each of its windows."""
+    """Per spot list the first document that holds each window, where an earlier one than the spot's may."""
 
     def holders(table: pa.Table) -> pa.RecordBatch:
-        parts = table.column("segment").to_pylist()
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        index = RunIndex(np.frombuffer(b"".join(parts), np.uint8), sizes, table.column("doc_id").to_numpy(), length)
+        same = pa.compute.dictionary_encode(table.column("segment").combine_chunks())
+        kind, docs = same.indices.to_numpy(), table.column("doc_id").to_numpy()
+        first = np.full(len(same.dictionary), np.iinfo(np.int64).max)
+        np.minimum.at(first, kind, docs)
+        sizes = pa.compute.binary_length(same.dictionary).to_numpy().astype(np.int64)
+        data = np.frombuffer(b"".join(same.dictionary.to_pylist()), np.uint8)
+        found = RunIndex(data, sizes, first, length).smallest_owners()
         offsets = np.append(0, np.cumsum(sizes - length + 1)).astype(np.int32)
+        least = np.minimum.reduceat(found, offsets[:-1])
+        spots = table.column("spots").combine_chunks()
+        told = np.flatnonzero((least[kind] < docs) | (pa.compute.binary_length(spots).to_numpy() > 8))
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found))
         return pa.RecordBatch.from_arrays(
-            [table.column("code").combine_chunks(), table.column("segment_id").combine_chunks(),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(index.smallest_owners()))],
-            ["code", "segment_id", "holders"])
+            [table.column("slice").combine_chunks().take(told), spots.take(told), lists.take(kind[told])],
+            ["slice", "spots", "holders"])
 
     def run(batches):
         for table in whole_keys(batches, "code", INDEX_ROWS):
             yield holders(table)
 
-    distinct = segments.groupBy("code", "segment").agg(F.min("doc_id").alias("doc_id"))
-    return (
-        distinct.select("code", F.xxhash64("segment").alias("segment_id"), "segment", "doc_id")
-        .repartition("code").sortWithinPartitions("code")
-        .mapInArrow(run, "code long, segment_id long, holders array<long>")
-    )
+    return segments.repartition("code").sortWithinPartitions("code").mapInArrow(
+        run, "slice long, spots binary, holders array<long>")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -204,34 +212,30 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, taken as UTF-8; other columns are
     ignored. Matches lie within one document, may overlap, and are judged on
     the texts as given. NULL texts count as empty. Rows with the same id and
-    text are cut alike: neither is earlier. ``length`` is at least 32. Returns
+    text are cut alike: neither is earlier. ``length`` is more than GRAM. Returns
     doc_id; n_bytes; ``removed``, the cut stretches as (start, end); and
     ``kept``, the remaining bytes, which may end within a character.
     """
     slices = stored(_slices(docs), "slices")
     size = slices.select(F.sum(F.expr("aggregate(texts, 0L, (n, t) -> n + length(t))"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    segments = stored(_segments(slices, _shared_anchors(slices, length, buckets), length, buckets), "segments")
-    earlier = F.expr("aggregate(holders, 1L, (bits, holder) -> bits * 2 + int(holder < doc_id))")
-    marks = (
-        segments.select("code", F.xxhash64("segment").alias("segment_id"), "doc_id", "slice", "place", "start")
-        .join(_first_holders(segments, length), ["code", "segment_id"])
-        .where(F.array_min("holders") < F.col("doc_id"))
-        .groupBy("slice").agg(F.collect_list(F.struct("place", "start", earlier.alias("windows"))).alias("marks"))
-    )
+    segments = _segments(slices, _shared_anchors(slices, length, buckets), length, buckets)
+    marks = _first_holders(segments, length).groupBy("slice").agg(
+        F.collect_list(F.struct("spots", "holders")).alias("marks"))
     held = slices.select("slice", F.explode(F.arrays_zip("ids", "digests")).alias("t")).select("slice", "t.*")
     firsts = held.groupBy("digests").agg(F.min("ids").alias("first"), F.max("ids").alias("last")).where("first < last")
     copies = held.join(firsts, "digests").where("ids > first").groupBy("slice").agg(F.collect_set("ids").alias("copies"))
 
     def cut(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 covered = [np.zeros(len(t) + 1, np.int64) for t in row["texts"]]
                 for mark in row["marks"] or ():
-                    for i, bit in enumerate(bin(mark["windows"])[3:]):
-                        if bit == "1":
-                            covered[mark["place"]][mark["start"] + i] += 1
-                            covered[mark["place"]][mark["start"] + i + length] -= 1
+                    for spot in np.frombuffer(mark["spots"], np.int64).tolist():
+                        place, start = spot >> 40, spot & (1 << 40) - 1
+                        windows = start + np.flatnonzero(np.array(mark["holders"]) < row["ids"][place])
+                        covered[place][windows] += 1
+                        covered[place][windows + length] -= 1
                 copies_here, columns = set(row["copies"] or ()), [[], []]
                 for doc, text, steps in zip(row["ids"], row["texts"], covered):
                     gone = np.cumsum(steps[:-1]) > 0

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 
-_PACK = 7  # 9-bit symbols in one 64-bit key
-
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
     order = np.argsort(keys)
@@ -32,27 +30,41 @@ class RunIndex:
     def __init__(self, data: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int):
         self.length, self.sizes, count = length, sizes, len(sizes)
         ends = np.cumsum(sizes + 1) - 1  # each string is followed by an end mark, the smallest symbol
+        used = np.flatnonzero(np.bincount(data, minlength=256))
+        bits = int(len(used)).bit_length()
+        code = np.zeros(256, np.int64)
+        code[used] = np.arange(1, len(used) + 1)
         symbols = np.zeros(len(data) + count, np.int64)
-        symbols[np.delete(np.arange(len(symbols)), ends)] = data.astype(np.int64) + 1
+        inside = np.ones(len(symbols), bool)
+        inside[ends] = False
+        symbols[inside] = code[data]
         left = np.repeat(ends, sizes + 1) - np.arange(len(symbols))  # bytes up to the end mark
 
         def ahead(values: np.ndarray, step: int) -> np.ndarray:
+            if not step:
+                return np.zeros_like(values)
             moved = np.zeros_like(values)
             moved[:-step] = values[step:]
-            return np.where(left >= step, moved, 0)
+            moved[left < step] = 0
+            return moved
 
-        keys = symbols
-        for step in range(1, _PACK):
-            keys = keys * 512 + ahead(symbols, step)
-        ranks, reach, half = _ranks(keys) + 1, _PACK, None
-        while reach <= int(sizes.max(initial=0)):
-            if reach * 2 >= length and half is None:
-                half = ranks * (len(symbols) + 2) + ahead(ranks, length - reach)
-            ranks, reach = _ranks(ranks * (len(symbols) + 2) + ahead(ranks, reach)) + 1, reach * 2
-        rows = np.argsort(ranks * len(symbols) + np.arange(len(symbols)))  # equal suffixes by string
+        # Ranks of the next bytes, over twice as many each time; as many symbols as fit start in one number.
+        keys, reach, longest, same = symbols, 1, int(sizes.max(initial=0)), None
+        for reach in range(2, min(63 // bits, length) + 1):
+            keys = (keys << bits) | ahead(symbols, reach - 1)
+        while True:
+            if reach >= longest:
+                rows = np.argsort(keys, kind="stable")  # equal suffixes by string
+                break
+            ranks = _ranks(keys) + 1
+            if same is None and reach * 2 >= length:
+                same = ranks * (len(symbols) + 2) + ahead(ranks, length - reach)
+            keys, reach = ranks * (len(symbols) + 2) + ahead(ranks, reach), reach * 2
+        if same is None:
+            same = keys
 
         before = np.where(rows > 0, symbols[rows - 1], 0)
-        matches = half[rows]
+        matches = same[rows]
         new_match = np.concatenate([[True], matches[1:] != matches[:-1]])
         starts = np.flatnonzero(new_match)
         owner_of_row = np.repeat(owners, sizes + 1)[rows]

@@ -22,7 +22,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executor costs a re-read and not the work behind them.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
