@@ -88,8 +88,18 @@ def _stretches(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(sorted_values))[: len(starts)]
 
 
+def _packed(texts: list[bytes]) -> bytes:
+    return pa.compress(b"".join(texts), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, sizes: list[int]) -> list[bytes]:
+    data = pa.decompress(packed, sum(sizes), "zstd", asbytes=True)
+    ends = np.cumsum(sizes).tolist()
+    return [data[end - size : end] for end, size in zip(ends, sizes)]
+
+
 def _slices(docs: DataFrame) -> DataFrame:
-    """Rows of about SLICE_BYTES of text: ids, texts and digests of the texts."""
+    """Rows of about SLICE_BYTES of text: ids, compressed texts with their sizes, and digests of the texts."""
 
     def run(batches):
         number = TaskContext.get().partitionId() << 36
@@ -97,13 +107,13 @@ def _slices(docs: DataFrame) -> DataFrame:
             texts = [t.encode() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                 pa.array([texts], pa.list_(pa.binary())),
+                 pa.array([_packed(texts)], pa.binary()), pa.array([[*map(len, texts)]], pa.list_(pa.int64())),
                  pa.array([[xxhash.xxh3_128_digest(t) for t in texts]], pa.list_(pa.binary()))],
-                ["slice", "ids", "texts", "digests"])
+                ["slice", "ids", "texts", "sizes", "digests"])
             number += 1
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "slice long, ids array<long>, texts array<binary>, digests array<binary>")
+        run, "slice long, ids array<long>, texts binary, sizes array<long>, digests array<binary>")
 
 
 def _shared_anchors(slices: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -111,8 +121,8 @@ def _shared_anchors(slices: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def entries(batches):
         for batch in batches:
-            for number, texts, digests in zip(*(batch.column(c) for c in ("slice", "texts", "digests"))):
-                found = Anchors(texts.as_py(), length, buckets)
+            for number, texts, sizes, digests in zip(*(batch.column(c) for c in ("slice", "texts", "sizes", "digests"))):
+                found = Anchors(_unpacked(texts.as_py(), sizes.as_py()), length, buckets)
                 content = np.array([int.from_bytes(d[:4], "little") | 1 for d in digests.as_py()], np.uint32)[found.text]
                 order = np.lexsort((content, found.code))
                 codes, content = found.code[order], content[order]
@@ -142,7 +152,7 @@ def _shared_anchors(slices: DataFrame, length: int, buckets: int) -> DataFrame:
         return pa.table({"slice": table.column("slice").to_numpy()[holder[kept][starts]],
                          "codes": _blobs(full, starts, ends)})
 
-    rows = slices.select("slice", "texts", "digests").mapInArrow(
+    rows = slices.select("slice", "texts", "sizes", "digests").mapInArrow(
         entries, "bucket long, slice long, codes binary, contents binary")
     return rows.groupBy("bucket").applyInArrow(shared, "slice long, codes binary").groupBy("slice").agg(
         F.collect_list("codes").alias("codes"))
@@ -157,10 +167,11 @@ def _segments(slices: DataFrame, shared: DataFrame, length: int, buckets: int) -
 
     def run(batches):
         for batch in batches:
-            for number, ids, texts, codes in zip(*(batch.column(c) for c in ("slice", "ids", "texts", "codes"))):
+            columns = (batch.column(c) for c in ("slice", "ids", "texts", "sizes", "codes"))
+            for number, ids, texts, sizes, codes in zip(*columns):
                 if not codes.is_valid:
                     continue
-                found = Anchors(texts.as_py(), length, buckets)
+                found = Anchors(_unpacked(texts.as_py(), sizes.as_py()), length, buckets)
                 wanted = np.isin(found.code, np.frombuffer(b"".join(codes.as_py()), np.uint64))
                 text, first = found.text[wanted], found.first[wanted]
                 parts = _blobs(found.data, first, found.last[wanted] + length)
@@ -174,7 +185,7 @@ def _segments(slices: DataFrame, shared: DataFrame, length: int, buckets: int) -
                      pa.array(docs[order][starts]), pa.array(np.full(len(starts), number.as_py())),
                      _blobs(spots[order], starts, ends)], ["code", "segment", "doc_id", "slice", "spots"])
 
-    return slices.select("slice", "ids", "texts").join(shared, "slice", "left").mapInArrow(
+    return slices.select("slice", "ids", "texts", "sizes").join(shared, "slice", "left").mapInArrow(
         run, "code long, segment binary, doc_id long, slice long, spots binary")
 
 
@@ -217,7 +228,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``kept``, the remaining bytes, which may end within a character.
     """
     slices = stored(_slices(docs), "slices")
-    size = slices.select(F.sum(F.expr("aggregate(texts, 0L, (n, t) -> n + length(t))"))).first()[0] or 0
+    size = slices.select(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     segments = _segments(slices, _shared_anchors(slices, length, buckets), length, buckets)
     marks = _first_holders(segments, length).groupBy("slice").agg(
@@ -229,7 +240,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                covered = [np.zeros(len(t) + 1, np.int64) for t in row["texts"]]
+                texts = _unpacked(row["texts"], row["sizes"])
+                covered = [np.zeros(size + 1, np.int64) for size in row["sizes"]]
                 for mark in row["marks"] or ():
                     for spot in np.frombuffer(mark["spots"], np.int64).tolist():
                         place, start = spot >> 40, spot & (1 << 40) - 1
@@ -237,7 +249,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                         covered[place][windows] += 1
                         covered[place][windows + length] -= 1
                 copies_here, columns = set(row["copies"] or ()), [[], []]
-                for doc, text, steps in zip(row["ids"], row["texts"], covered):
+                for doc, text, steps in zip(row["ids"], texts, covered):
                     gone = np.cumsum(steps[:-1]) > 0
                     if doc in copies_here and len(text) >= length:
                         gone[:] = True
@@ -246,11 +258,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                     columns[1].append(np.frombuffer(text, np.uint8)[~gone].tobytes())
                 span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], pa.int64()), pa.array(map(len, row["texts"]), pa.int64()),
+                    [pa.array(row["ids"], pa.int64()), pa.array(row["sizes"], pa.int64()),
                      pa.array(columns[0], pa.list_(span)), pa.array(columns[1], pa.binary())],
                     ["doc_id", "n_bytes", "removed", "kept"])
 
-    return slices.select("slice", "ids", "texts").join(marks, "slice", "left").join(copies, "slice", "left").mapInArrow(
+    return slices.select("slice", "ids", "texts", "sizes").join(marks, "slice", "left").join(copies, "slice", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 

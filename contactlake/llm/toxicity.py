@@ -132,7 +132,8 @@ def _labelled_terms(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list
             terms = [np.array(sorted(hasher(t)), "<u4").tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(terms, pa.binary())], ["label", "terms"])
 
-    rows = docs.join(F.broadcast(sample), "doc_id").select("label", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    rows = texts.join(F.broadcast(sample), "doc_id").select("label", "text")
     found = rows.mapInArrow(run, "label int, terms binary").collect()
     return [set(np.frombuffer(r["terms"], "<u4").tolist()) for r in found], np.array([r["label"] for r in found], int)
 
