@@ -1,5 +1,6 @@
 """Token counts, byte-pair codes and packing against the tokeniser libraries."""
 
+import functools
 import hashlib
 import struct
 import zlib
@@ -18,7 +19,7 @@ def library(tokenizers_dir):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(f"{tokenizers_dir}/byte_bpe_50k.json")
-    return lambda text: model.encode(text or "", add_special_tokens=False).ids
+    return functools.cache(lambda text: model.encode(text or "", add_special_tokens=False).ids)
 
 
 def test_counts_match_the_library(spark, tokenizers_dir, library):
