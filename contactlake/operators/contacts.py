@@ -63,7 +63,10 @@ def _next_after_within_day(keys: DataFrame, targets: DataFrame) -> DataFrame:
     rows = keys.select("id_contacto", "day", "s", F.lit(1).alias("kind")).unionByName(
         targets.select("id_contacto", "day", "s", F.lit(0).alias("kind"))
     )
-    after = Window.partitionBy("id_contacto", "day").orderBy("s", "kind").rowsBetween(1, Window.unboundedFollowing)
+    # From the last second back, the minimum over the rows so far grows by one row at a time.
+    after = Window.partitionBy("id_contacto", "day").orderBy(F.desc("s"), F.desc("kind")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     nxt = F.min(F.when(F.col("kind") == 0, F.col("s"))).over(after)
     return rows.withColumn("next_s", nxt).where(F.col("kind") == 1).select("id_contacto", "day", "s", "next_s")
 

@@ -80,10 +80,13 @@ class ParquetTable:
         return read_partitioned(spark, self.path, stored, (_MONTH,), SERVING_COLUMNS)
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*SERVING_COLUMNS).withColumn(_MONTH, serving_month(F.col("fecha")))
+        return rows.select(*SERVING_COLUMNS).withColumn(_MONTH, serving_month(F.col("fecha"))).hint(
+            "rebalance", _MONTH
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._prepared(rows).write.mode("overwrite").partitionBy(_MONTH).parquet(self.path)
+        writer = self._prepared(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_MONTH).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self._prepared(rows).write.mode("append").partitionBy(_MONTH).parquet(self.path)

@@ -41,9 +41,7 @@ def _write(df: DataFrame, path: str, partitions: tuple[str, ...], replace_all: b
     # execution still splits a partition that holds a large share of rows.
     balanced = df.hint("rebalance", *partitions)
     writer = balanced.write.mode("overwrite").partitionBy(*partitions)
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], columns) -> DataFrame:

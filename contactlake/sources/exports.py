@@ -160,9 +160,9 @@ def landing_from_folder(
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", False)
         .load(landing)
-        .select("path", "modificationTime", "length")
     )
-    delivery_id = F.xxhash64("path", "modificationTime")
+    # One spelling of the path for listing and lines: names may hold blanks, accents or percent signs.
+    delivery_id = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
     deliveries = listing.select(
         delivery_id.alias("delivery_id"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
@@ -173,7 +173,7 @@ def landing_from_folder(
     )
     texts = read_export_texts(spark, landing, "*.csv", encoding)
     lines = texts.select(
-        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias("delivery_id"),
+        delivery_id.alias("delivery_id"),
         *EXPORT_COLUMNS,
     )
     return deliveries, lines

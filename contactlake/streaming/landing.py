@@ -62,6 +62,7 @@ def arrivals_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int
         spark.readStream.schema(ARRIVAL_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")  # a late file keeps its old modification time
         .parquet(arrivals_dir)
     )
 
