@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # H:m or H:m:s, 1-2 digits each, seconds optionally followed by a fraction.
-CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.\d+)?)?$"
+CLOCK_PATTERN = r"^(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.\d+)?)?\z"
 # yyyy-M-d with a 1-2 digit month and day.
-DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 # yyyy-MM-dd HH:mm:ss exactly.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:
