@@ -217,6 +217,26 @@ def _first_holders(segments: DataFrame, length: int) -> DataFrame:
         run, "slice long, spots binary, holders array<long>")
 
 
+def _covered(marks: pa.ListScalar, ids: np.ndarray, sizes: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each text of a slice, how many repeated windows cover each byte."""
+    ends = np.cumsum(sizes + 1)
+    steps = np.zeros(int(ends[-1]) if len(ends) else 0, np.int64)
+    if marks.is_valid:
+        lists, holders = marks.values.flatten()
+        spots = np.frombuffer(b"".join(lists.to_pylist()), np.int64)
+        mark = np.repeat(np.arange(len(lists)), pa.compute.binary_length(lists).to_numpy() // 8)
+        counts = holders.value_lengths().to_numpy().astype(np.int64)
+        firsts, counts = (np.cumsum(counts) - counts)[mark], counts[mark]
+        spot = np.repeat(np.arange(len(spots)), counts)
+        window = np.arange(len(spot)) - np.repeat(np.cumsum(counts) - counts, counts)
+        place = (spots >> 40)[spot]
+        earlier = holders.flatten().to_numpy()[firsts[spot] + window] < ids[place]
+        at = ((ends - sizes - 1)[place] + (spots & (1 << 40) - 1)[spot] + window)[earlier]
+        steps += np.bincount(at, minlength=len(steps)) - np.bincount(at + length, minlength=len(steps))
+    depth = np.cumsum(steps)
+    return [depth[end - size - 1 : end - 1] for end, size in zip(ends.tolist(), sizes.tolist())]
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Cuts every byte of a text that lies in ``length`` bytes which a smaller doc_id also holds.
 
@@ -239,18 +259,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+            for marks, row in zip(batch.column("marks"), batch.drop_columns(["marks"]).to_pylist()):
                 texts = _unpacked(row["texts"], row["sizes"])
-                covered = [np.zeros(size + 1, np.int64) for size in row["sizes"]]
-                for mark in row["marks"] or ():
-                    for spot in np.frombuffer(mark["spots"], np.int64).tolist():
-                        place, start = spot >> 40, spot & (1 << 40) - 1
-                        windows = start + np.flatnonzero(np.array(mark["holders"]) < row["ids"][place])
-                        covered[place][windows] += 1
-                        covered[place][windows + length] -= 1
+                covered = _covered(marks, np.array(row["ids"], np.int64), np.array(row["sizes"], np.int64), length)
                 copies_here, columns = set(row["copies"] or ()), [[], []]
                 for doc, text, steps in zip(row["ids"], texts, covered):
-                    gone = np.cumsum(steps[:-1]) > 0
+                    gone = steps > 0
                     if doc in copies_here and len(text) >= length:
                         gone[:] = True
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
