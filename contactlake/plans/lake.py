@@ -1,32 +1,39 @@
 """The daily load: landing → Bronze → Silver → Gold → reporting table.
 
-Each step reads what the previous one stored, so a run can stop after any
-write and the next run starts over from the landing listing and produces
-the same zones and table as one clean run:
+Each step reads what the previous one stored, so a run can stop during any
+write and the next run produces the same zones and table as one clean run:
 
 * Bronze gets the lines of deliveries it does not hold yet, partitioned by
   delivery period and file; a redelivery overwrites its file's partition.
-  Bronze is always read through the current listing (only the staying
-  delivery of each file name counts), so rows of a replaced delivery are
-  never read even if a redelivery had no lines.
-* Silver months touched by new or replaced deliveries are rebuilt from all
-  Bronze rows dated in them (a February file can feed January), reading
-  only the Bronze files that hold rows of those months. A manifest of the
-  deliveries built from, and the months each fed, is written after Gold.
-* Gold sums Silver per reporting key for the same months.
-* The reporting table gets the Gold months rebuilt since its last publish
-  (all of Gold on the first run or after a full rebuild), replacing those
-  months; it is never appended to, so a rerun does not double it.
+* The ``delivered`` log records each delivery once its lines and their
+  quarantine are stored, with the call months it feeds. The landing folder
+  may be emptied after a load: which delivery of a file name counts is
+  decided by this log, never by what landing lists today.
+* Silver months fed by deliveries the reporting table does not show yet (or
+  by the deliveries they replace) are rebuilt from all Bronze rows dated in
+  them, reading only the files that feed those months. Gold sums Silver for
+  the same months, and the reporting table gets them replaced.
+* The ``published`` log then records these deliveries. A run stopped earlier
+  leaves them unrecorded, so the next run redoes the same months.
+* A rewrite of all months is announced in the ``rebuilds`` log before it
+  starts and stays open until the table is published.
+
+The three logs are only appended to, so a stop never loses what they hold.
+One load runs at a time per lake.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contactlake.functions.calls import month_key
+from contactlake.functions.parsing import lenient_date
 from contactlake.operators.enrich import silver as silver_rows
 from contactlake.operators.quality import quarantine
 from contactlake.operators.reports import dashboard_measures
@@ -36,7 +43,9 @@ from contactlake.plans.serving import conform_violations, publish, upsert_by_mon
 from contactlake.plans.workspace import cut_lineage
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from contactlake.sources.landing import loaded_rows, staying_deliveries, staying_delivery_ids
+from contactlake.sources.landing import counted_deliveries, loaded_rows, staying_delivery_ids
+
+log = logging.getLogger(__name__)
 
 STEPS = ("bronze", "silver", "gold", "table")
 
@@ -45,32 +54,87 @@ QUARANTINE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in ("id_llamada", "check_name", "value", "anio", "mes", "file_name")]
 )
 
+# One row per delivery and call month it feeds; a delivery without rows has one row with rows = 0.
+DELIVERED_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("folder", T.StringType(), True),
+        T.StructField("arrived_at", T.TimestampNTZType(), True),
+        T.StructField("idmes", T.StringType(), True),
+        T.StructField("rows", T.LongType(), True),
+    ]
+)
+PUBLISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("rebuild", T.StringType(), True),
+    ]
+)
+REBUILDS_SCHEMA = T.StructType([T.StructField("rebuild", T.StringType(), True)])
+
+_DELIVERY = ["delivery_id", "file_name"]
+
 
 class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a step (to exercise restarts)."""
 
 
-def bronze_rows(spark: SparkSession, lake_root: str, deliveries: DataFrame) -> DataFrame:
-    """Stored Bronze rows of the staying deliveries of ``deliveries``.
+def _read_log(spark: SparkSession, lake_root: str, name: str, schema: T.StructType) -> DataFrame:
+    return zones.read_partitioned(spark, zones.zone_path(lake_root, name), schema, (), schema.fieldNames())
+
+
+def _append_log(rows: DataFrame, lake_root: str, name: str, schema: T.StructType) -> None:
+    rows.select(*schema.fieldNames()).write.mode("append").parquet(zones.zone_path(lake_root, name))
+
+
+def delivered(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every delivery Bronze has taken in, with the call months it feeds (:data:`DELIVERED_SCHEMA`)."""
+    return _read_log(spark, lake_root, "delivered", DELIVERED_SCHEMA)
 
-    A semi join with the listing's staying deliveries (a small, bounded
-    side) drops rows of any delivery a later one replaced.
+
+def _not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Deliveries of ``rows`` that ``known`` lacks; missing ids equal each other."""
+    k = known.select(F.col("delivery_id").alias("_id"), F.col("file_name").alias("_name"))
+    same = (F.col("file_name") == F.col("_name")) & F.col("delivery_id").eqNullSafe(F.col("_id"))
+    return rows.join(k, same, "left_anti")
+
+
+def bronze_rows(spark: SparkSession, lake_root: str, deliveries: DataFrame | None = None) -> DataFrame:
+    """Stored Bronze rows of the staying deliveries (of ``deliveries``, or of all delivered so far).
+
+    A semi join with the staying deliveries (one row per file name) drops
+    rows of any delivery a later one replaced, even by a file without lines.
     """
     stored = zones.read_bronze(spark, lake_root)
-    current = staying_delivery_ids(deliveries)
-    return stored.join(current, ["delivery_id", "file_name"], "left_semi").select(*BRONZE_COLUMNS)
+    current = staying_delivery_ids(delivered(spark, lake_root) if deliveries is None else deliveries)
+    return stored.join(current, _DELIVERY, "left_semi").select(*BRONZE_COLUMNS)
 
 
 def ingest_bronze(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, lake_root: str) -> None:
-    """Files the lines of deliveries Bronze does not hold yet; writes their quarantine beside it."""
-    held = zones.read_bronze(spark, lake_root).select("delivery_id", "file_name").distinct()
-    new_deliveries = staying_deliveries(deliveries).join(held, ["delivery_id", "file_name"], "left_anti")
-    # The write below replaces Bronze partitions this plan reads; materialise
-    # the (listing-sized) set of new deliveries first so the plan no longer does.
-    new_deliveries = cut_lineage(new_deliveries)
-    fresh = loaded_rows(new_deliveries, call_records)
-    zones.write_bronze(fresh, lake_root)
-    write_quarantine(quarantine(fresh, keep=zones.BRONZE_PARTITIONS), lake_root)
+    """Files the lines of deliveries not taken in yet, writes their quarantine beside them, then records them.
+
+    The landing lines are read once; the quarantine and the months each
+    delivery feeds come from the Bronze files just written.
+    """
+    known = delivered(spark, lake_root).select(*DELIVERED_SCHEMA.fieldNames()[:4])
+    listed = counted_deliveries(deliveries).select(
+        *_DELIVERY, "folder", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
+    )
+    new = cut_lineage(_not_in(listed, known).distinct())
+    if new.isEmpty():
+        return
+    staying = new.join(staying_delivery_ids(known.unionByName(new)), _DELIVERY, "left_semi")
+    zones.write_bronze(loaded_rows(staying, call_records), lake_root)
+    stored = zones.read_bronze(spark, lake_root).join(staying, _DELIVERY, "left_semi")
+    write_quarantine(quarantine(stored, keep=zones.BRONZE_PARTITIONS), lake_root)
+    months = stored.groupBy(*_DELIVERY, month_key(lenient_date(F.col("dia"))).alias("idmes")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    entries = new.join(months, _DELIVERY, "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+    # All months of a delivery go into one file, so a stopped append never records half of them.
+    _append_log(entries.repartition("delivery_id"), lake_root, "delivered", DELIVERED_SCHEMA)
 
 
 def write_quarantine(bad: DataFrame, lake_root: str) -> None:
@@ -80,7 +144,8 @@ def write_quarantine(bad: DataFrame, lake_root: str) -> None:
     ).partitionBy(*zones.BRONZE_PARTITIONS).parquet(zones.zone_path(lake_root, "quarantine"))
 
 
-def read_quarantine(spark: SparkSession, lake_root: str, deliveries: DataFrame) -> DataFrame:
+def read_quarantine(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Failed checks of the staying deliveries' lines."""
     stored = zones.read_partitioned(
         spark,
         zones.zone_path(lake_root, "quarantine"),
@@ -88,44 +153,55 @@ def read_quarantine(spark: SparkSession, lake_root: str, deliveries: DataFrame)
         zones.BRONZE_PARTITIONS,
         ("delivery_id", "id_llamada", "check_name", "value", "file_name"),
     )
-    current = staying_delivery_ids(deliveries)
-    return stored.join(current, ["delivery_id", "file_name"], "left_semi").select(
-        "delivery_id", "id_llamada", "check_name", "value"
-    )
+    current = staying_delivery_ids(delivered(spark, lake_root))
+    return stored.join(current, _DELIVERY, "left_semi").select("delivery_id", "id_llamada", "check_name", "value")
 
 
-def build_silver(spark: SparkSession, lake_root: str, deliveries: DataFrame, rules: CallRules = DEFAULT_RULES,
-                 replace_all: bool = False, months: DataFrame | None = None, files: DataFrame | None = None) -> None:
+def _of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows whose ``idmes`` is in ``months`` (NULL equal to NULL)."""
+    return rows.join(months, rows["idmes"].eqNullSafe(months["idmes"]), "left_semi")
+
+
+def current_feeds(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Staying deliveries with rows, one row per call month each feeds."""
+    known = delivered(spark, lake_root)
+    return known.where(F.col("rows") > 0).join(staying_delivery_ids(known), _DELIVERY, "left_semi")
+
+
+def build_silver(spark: SparkSession, lake_root: str, rules: CallRules = DEFAULT_RULES, replace_all: bool = False,
+                 months: DataFrame | None = None, parts: int | None = None) -> None:
     """Rebuilds Silver months from all Bronze rows dated in them.
 
-    ``months`` (one column ``idmes``) limits the rebuild to those months;
-    other months are not rewritten. ``files`` (one column ``file_name``)
-    names the files that hold rows of those months: Bronze is partitioned by
-    file, so the semi join lets dynamic partition pruning read only them.
+    ``months`` (one column ``idmes``, bounded by the calendar) limits the
+    rebuild to those months; other months are not rewritten. Bronze is
+    partitioned by file, so the semi join with the files that feed the months
+    lets dynamic partition pruning read only those. ``parts`` fixes the
+    number of partitions written.
     """
-    bronze = bronze_rows(spark, lake_root, deliveries)
-    if files is not None:
-        bronze = bronze.join(files, "file_name", "left_semi")
-    rows = silver_rows(bronze, rules)
-    if months is not None:
-        rows = rows.join(months, rows["idmes"].eqNullSafe(months["idmes"]), "left_semi")
-    zones.write_silver(rows, lake_root, replace_all=replace_all)
+    bronze = bronze_rows(spark, lake_root)
+    if months is None:
+        rows = silver_rows(bronze, rules)
+    else:
+        files = _of_months(current_feeds(spark, lake_root), months).select("file_name").distinct()
+        rows = _of_months(silver_rows(bronze.join(files, "file_name", "left_semi"), rules), months)
+    zones.write_silver(rows, lake_root, replace_all=replace_all, parts=parts)
 
 
-def build_gold(spark: SparkSession, lake_root: str, replace_all: bool = False, months: DataFrame | None = None) -> None:
+def build_gold(spark: SparkSession, lake_root: str, replace_all: bool = False, months: DataFrame | None = None,
+               parts: int | None = None) -> None:
     """Sums stored Silver into Gold per month (only ``months`` when given)."""
     silver = zones.read_silver(spark, lake_root)
     if months is not None:
-        silver = silver.join(months, silver["idmes"].eqNullSafe(months["idmes"]), "left_semi")
-    zones.write_gold(gold_summary(silver), lake_root, replace_all=replace_all)
+        silver = _of_months(silver, months)
+    zones.write_gold(gold_summary(silver), lake_root, replace_all=replace_all, parts=parts)
 
 
 @dataclass
 class LoadResult:
     gold: DataFrame
     inventory: DataFrame
-    violations: DataFrame | None
-    dashboard: DataFrame | None = None
+    violations: DataFrame
+    dashboard: DataFrame
 
 
 def zone_counts(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -143,60 +219,16 @@ def zone_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     return out
 
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery_id", T.LongType(), True),
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("idmes", T.StringType(), True),
-    ]
-)
-
-
-def read_manifest(spark: SparkSession, lake_root: str) -> DataFrame | None:
-    """Deliveries Silver and Gold were last built from, with the months each fed (None before the first build)."""
-    path = zones.zone_path(lake_root, "manifest")
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    except Exception as err:  # no build has completed yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-
-
-def months_to_rebuild(spark: SparkSession, lake_root: str, deliveries: DataFrame, rules: CallRules = DEFAULT_RULES):
-    """Months whose Silver and Gold no longer match Bronze, and the manifest to record once rebuilt.
-
-    A month is touched when a delivery not yet built from has rows in it, or
-    when a delivery it was built from is no longer current (replaced by a
-    redelivery). Returns (months DataFrame or None for "all", new manifest).
-    Only the Bronze rows of pending deliveries are parsed; the manifest has
-    one row per delivery and month.
-    """
-    current = staying_delivery_ids(deliveries)
-    built = read_manifest(spark, lake_root)
-    if built is None:
-        rows = bronze_rows(spark, lake_root, deliveries)
-        return None, enrich_months(rows.select("delivery_id", "file_name", "dia"), rules)
-    built_ids = built.select("delivery_id", "file_name").distinct()
-    pending = current.join(built_ids, ["delivery_id", "file_name"], "left_anti")
-    gone = built.join(current, ["delivery_id", "file_name"], "left_anti")
-    stored = zones.read_bronze(spark, lake_root).join(pending, ["delivery_id", "file_name"], "left_semi")
-    pending_months = enrich_months(stored.select("delivery_id", "file_name", "dia"), rules)
-    touched = pending_months.select("idmes").unionByName(gone.select("idmes")).distinct()
-    kept = built.join(current, ["delivery_id", "file_name"], "left_semi")
-    return touched, kept.unionByName(pending_months)
-
-
-def enrich_months(rows: DataFrame, rules: CallRules = DEFAULT_RULES) -> DataFrame:
-    """(delivery_id, file_name, idmes) for the call months of Bronze rows."""
-    from contactlake.functions.calls import month_key
-    from contactlake.functions.parsing import lenient_date
+def _open_rebuilds(spark: SparkSession, lake_root: str, published: DataFrame) -> list[str]:
+    """Full rewrites announced but not published yet."""
+    announced = _read_log(spark, lake_root, "rebuilds", REBUILDS_SCHEMA)
+    return [r.rebuild for r in announced.join(published, "rebuild", "left_anti").distinct().collect()]
 
-    return rows.select("delivery_id", "file_name", month_key(lenient_date(F.col("dia"))).alias("idmes")).distinct()
 
-
-def _write_manifest(manifest: DataFrame, lake_root: str) -> None:
-    manifest.write.mode("overwrite").parquet(zones.zone_path(lake_root, "manifest"))
+def _announce_rebuild(spark: SparkSession, lake_root: str) -> str:
+    name = uuid.uuid4().hex
+    _append_log(spark.createDataFrame([(name,)], REBUILDS_SCHEMA), lake_root, "rebuilds", REBUILDS_SCHEMA)
+    return name
 
 
 def run_daily_load(
@@ -209,18 +241,17 @@ def run_daily_load(
     stop_after: str | None = None,
     incremental: bool = True,
 ) -> LoadResult:
-    """The whole daily job; safe to rerun after a stop at any step.
+    """The whole daily job; safe to rerun after a stop at any point.
 
     ``deliveries`` and ``call_records`` describe the landing folder, which is
-    only read. ``table`` is the reporting table (:class:`JdbcTable` or
+    only read and may list just the files that are new since the last load.
+    ``table`` is the reporting table (:class:`JdbcTable` or
     :class:`ParquetTable`). With ``incremental`` (the default) only the
-    Silver and Gold months touched by new or replaced deliveries are rebuilt,
-    from all Bronze rows dated in them; the first run, a month left without
-    rows, or ``incremental=False`` rebuild every month. The months built are
-    recorded after Gold, so a run stopped earlier redoes the same months.
-    Returns stored Gold, the per-zone file and row counts, the
-    reporting-table width violations and the dashboard's measures over the
-    table as published (all lazy).
+    months touched by new or replaced deliveries are rebuilt and published;
+    the first run, a month left without rows, or ``incremental=False``
+    rewrite every month. Returns stored Gold, the per-zone file and row
+    counts, the values that do not fit the reporting table (also logged
+    before the table is written) and the dashboard's measures over the table.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
@@ -231,115 +262,73 @@ def run_daily_load(
 
     ingest_bronze(spark, deliveries, call_records, lake_root)
     checkpoint("bronze")
-    touched, manifest = months_to_rebuild(spark, lake_root, deliveries, rules)
-    manifest = cut_lineage(manifest)
-    months: list = []
-    if not incremental:
-        touched = None
-    if touched is not None:
-        touched = cut_lineage(touched)
-        months = [r.idmes for r in touched.collect()]
-        with_rows = {r.idmes for r in manifest.select("idmes").distinct().collect()}
-        if any(m not in with_rows for m in months):
-            touched = None  # a month lost all its rows: only a full rewrite removes it
-    if touched is None:
-        build_silver(spark, lake_root, deliveries, rules, replace_all=True)
-    elif months:
-        month_files = manifest.join(touched, manifest["idmes"].eqNullSafe(touched["idmes"]), "left_semi")
-        build_silver(spark, lake_root, deliveries, rules, months=F.broadcast(touched),
-                     files=month_files.select("file_name").distinct())
+    known = delivered(spark, lake_root)
+    published = _read_log(spark, lake_root, "published", PUBLISHED_SCHEMA)
+    pending = cut_lineage(_not_in(known.select(*_DELIVERY), published).distinct())
+    # Every month that any delivery of a pending file name ever fed: a replaced delivery's months change too.
+    fed = known.where(F.col("rows") > 0).join(pending.select("file_name"), "file_name", "left_semi")
+    touched = [r.idmes for r in fed.select("idmes").distinct().collect()]
+    with_rows = {r.idmes for r in current_feeds(spark, lake_root).select("idmes").distinct().collect()}
+    rebuilds = _open_rebuilds(spark, lake_root, published)
+    # Only a full rewrite removes a month that lost all its rows.
+    full = not incremental or bool(rebuilds) or published.isEmpty() or any(m not in with_rows for m in touched)
+    months = None
+    if full:
+        rebuilds.append(_announce_rebuild(spark, lake_root))
+    else:
+        months = F.broadcast(spark.createDataFrame([(m,) for m in touched], "idmes string"))
+    if full or touched:
+        build_silver(spark, lake_root, rules, replace_all=full, months=months)
     checkpoint("silver")
-    if touched is None:
-        build_gold(spark, lake_root, replace_all=True)
-    elif months:
-        build_gold(spark, lake_root, months=F.broadcast(touched))
-    _record_unpublished(spark, lake_root, None if touched is None else months)
-    _write_manifest(manifest, lake_root)
+    if full or touched:
+        build_gold(spark, lake_root, replace_all=full, months=months)
     checkpoint("gold")
-    violations = _publish_pending(spark, lake_root, table)
-    checkpoint("table")
-    return LoadResult(
-        zones.read_gold(spark, lake_root), zone_counts(spark, lake_root), violations, dashboard_measures(table.read(spark))
-    )
-
-
-_ALL_MONTHS = "*"
-
-
-def _unpublished(spark: SparkSession, lake_root: str) -> list:
-    path = zones.zone_path(lake_root, "unpublished")
-    try:
-        return [r.idmes for r in spark.read.schema("idmes string").parquet(path).collect()]
-    except Exception as err:  # nothing recorded yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return [_ALL_MONTHS]
-
-
-def _record_unpublished(spark: SparkSession, lake_root: str, months: list | None) -> None:
-    """Adds Gold months rebuilt since the last publish (None: all of them) to the pending list.
-
-    The list holds at most one entry per month, so it is read and rewritten
-    through the driver.
-    """
-    pending = set(_unpublished(spark, lake_root)) | ({_ALL_MONTHS} if months is None else set(months))
-    rows = [(m,) for m in sorted(pending, key=lambda m: (m is None, str(m)))]
-    spark.createDataFrame(rows, "idmes string").write.mode("overwrite").parquet(zones.zone_path(lake_root, "unpublished"))
-
-
-def _publish_pending(spark: SparkSession, lake_root: str, table) -> DataFrame:
-    """Publishes the pending Gold months to the table, then clears the list.
-
-    All months (first run, full rebuilds) replace the table's content;
-    otherwise only the pending months are replaced, month by month. A stop
-    before the list is cleared republishes the same months, which replaces
-    them again.
-    """
-    pending = _unpublished(spark, lake_root)
     gold = zones.read_gold(spark, lake_root)
-    if _ALL_MONTHS in pending:
-        violations = publish(gold, table)
-    elif pending:
-        wanted = spark.createDataFrame([(m,) for m in pending], "idmes string")
-        gold = gold.join(F.broadcast(wanted), gold["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
-        upsert_by_month(gold, table)
-        violations = conform_violations(gold)
-    else:
-        violations = conform_violations(gold.limit(0))
-    spark.createDataFrame([], "idmes string").write.mode("overwrite").parquet(zones.zone_path(lake_root, "unpublished"))
-    return violations
+    changed = gold if full else _of_months(gold, months)
+    violations = cut_lineage(conform_violations(changed))
+    for v in violations.collect():  # at most one row per column and check
+        log.warning("%d rows of %s do not fit the reporting table (%s)", v["rows"], v["column_name"], v["violation"])
+    if full:
+        publish(changed, table)
+    elif touched:
+        upsert_by_month(changed, table)
+    done = pending.withColumn("rebuild", F.lit(None).cast("string"))
+    if rebuilds:
+        names = spark.createDataFrame([(None, None, name) for name in rebuilds], PUBLISHED_SCHEMA)
+        done = done.unionByName(names)
+    _append_log(done, lake_root, "published", PUBLISHED_SCHEMA)
+    checkpoint("table")
+    return LoadResult(gold, zone_counts(spark, lake_root), violations, dashboard_measures(table.read(spark)))
 
 
 def full_rebuild(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, lake_root: str,
                  rules: CallRules = DEFAULT_RULES) -> DataFrame:
-    """Bronze-to-Gold over all history; Silver and Gold replaced whole, empty months removed."""
+    """Bronze-to-Gold over all history; Silver and Gold replaced whole, empty months removed.
+
+    The reporting table is left to the next daily load, which then replaces
+    all of it.
+    """
     ingest_bronze(spark, deliveries, call_records, lake_root)
-    build_silver(spark, lake_root, deliveries, rules, replace_all=True)
+    _announce_rebuild(spark, lake_root)
+    build_silver(spark, lake_root, rules, replace_all=True)
     build_gold(spark, lake_root, replace_all=True)
     return zones.read_gold(spark, lake_root)
 
 
-def touched_months(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, since) -> DataFrame:
-    """Call months (``idmes``, NULL included) of the lines of staying deliveries arrived at or after ``since``."""
-    new = staying_deliveries(deliveries).where(F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz"))
-    rows = silver_rows(loaded_rows(new, call_records))
-    return rows.select("idmes").distinct()
-
-
 def rebuild_touched_months(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, lake_root: str,
                            since, rules: CallRules = DEFAULT_RULES) -> DataFrame:
     """Rebuilds only the Silver and Gold months that deliveries since ``since`` touch.
 
     Returns stored Gold of those months, computed from all loaded rows of
-    each month, old files included. The month list is bounded by the
-    calendar and joined as a small semi-join side.
+    each month, old files included. The months come from the ``delivered``
+    log (no line is parsed to find them) and are bounded by the calendar.
     """
     ingest_bronze(spark, deliveries, call_records, lake_root)
-    months = F.broadcast(touched_months(spark, deliveries, call_records, since))
-    build_silver(spark, lake_root, deliveries, rules, months=months)
+    recent = F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")
+    months = F.broadcast(cut_lineage(current_feeds(spark, lake_root).where(recent).select("idmes").distinct()))
+    build_silver(spark, lake_root, rules, months=months)
     build_gold(spark, lake_root, months=months)
-    gold = zones.read_gold(spark, lake_root)
-    return gold.join(months, gold["idmes"].eqNullSafe(months["idmes"]), "left_semi")
+    return _of_months(zones.read_gold(spark, lake_root), months)
 
 
 def _touched_months_rebuild_sql(since: str = "2024-03-01 00:00:00") -> str:

@@ -24,26 +24,26 @@ def _setup(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[CallTabl
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "bronze")
     lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
-    return lake.bronze_rows(spark, root, t.deliveries)
+    return lake.bronze_rows(spark, root)
 
 
 def raw_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "quarantine")
     lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
-    return lake.read_quarantine(spark, root, t.deliveries)
+    return lake.read_quarantine(spark, root)
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "silver")
     lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
-    lake.build_silver(spark, root, t.deliveries, t.rules)
+    lake.build_silver(spark, root, t.rules)
     return zones.read_silver(spark, root)
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "gold")
     lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
-    lake.build_silver(spark, root, t.deliveries, t.rules)
+    lake.build_silver(spark, root, t.rules)
     lake.build_gold(spark, root)
     return zones.read_gold(spark, root)
 

@@ -65,19 +65,15 @@ class StoredLake:
     filter on ``idmes`` prunes partitions) and read column by column.
     """
 
-    def __init__(self, spark: SparkSession, lake_root: str, deliveries: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, lake_root: str):
         self.spark = spark
         self.lake_root = lake_root
-        self.deliveries = deliveries
 
     def bronze(self) -> DataFrame:
-        """Stored Bronze; through the listing's staying deliveries when a listing is given."""
-        from contactlake.plans import zones
+        """Stored Bronze rows of the staying deliveries."""
         from contactlake.plans.lake import bronze_rows
 
-        if self.deliveries is None:
-            return zones.read_bronze(self.spark, self.lake_root)
-        return bronze_rows(self.spark, self.lake_root, self.deliveries)
+        return bronze_rows(self.spark, self.lake_root)
 
     def silver(self) -> DataFrame:
         from contactlake.plans import zones

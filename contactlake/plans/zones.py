@@ -36,10 +36,11 @@ def _stored_schema(schema: T.StructType, partitions: tuple[str, ...]) -> T.Struc
     return T.StructType(data + parts)
 
 
-def _write(df: DataFrame, path: str, partitions: tuple[str, ...], replace_all: bool) -> None:
+def _write(df: DataFrame, path: str, partitions: tuple[str, ...], replace_all: bool, parts: int | None = None) -> None:
     # Rebalance on the partition keys: few files per partition, while adaptive
     # execution still splits a partition that holds a large share of rows.
-    balanced = df.hint("rebalance", *partitions)
+    # A fixed number of parts deals rows out evenly instead.
+    balanced = df.repartition(parts) if parts else df.hint("rebalance", *partitions)
     writer = balanced.write.mode("overwrite").partitionBy(*partitions)
     writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
 
@@ -64,19 +65,20 @@ def read_bronze(spark: SparkSession, lake_root: str) -> DataFrame:
     return read_partitioned(spark, zone_path(lake_root, "bronze"), BRONZE_SCHEMA, BRONZE_PARTITIONS, BRONZE_COLUMNS)
 
 
-def write_silver(silver: DataFrame, lake_root: str, replace_all: bool = False) -> None:
+def write_silver(silver: DataFrame, lake_root: str, replace_all: bool = False, parts: int | None = None) -> None:
     """Stores Silver by call month; months present are replaced, others kept
-    (all months replaced and empty ones removed when ``replace_all``)."""
-    _write(silver.select(*SILVER_COLUMNS), zone_path(lake_root, "silver"), (MONTH_PARTITION,), replace_all)
+    (all months replaced and empty ones removed when ``replace_all``).
+    ``parts`` fixes the number of partitions written."""
+    _write(silver.select(*SILVER_COLUMNS), zone_path(lake_root, "silver"), (MONTH_PARTITION,), replace_all, parts)
 
 
 def read_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     return read_partitioned(spark, zone_path(lake_root, "silver"), SILVER_SCHEMA, (MONTH_PARTITION,), SILVER_COLUMNS)
 
 
-def write_gold(gold: DataFrame, lake_root: str, replace_all: bool = False) -> None:
+def write_gold(gold: DataFrame, lake_root: str, replace_all: bool = False, parts: int | None = None) -> None:
     """Stores Gold by call month, like :func:`write_silver`."""
-    _write(gold.select(*GOLD_COLUMNS), zone_path(lake_root, "gold"), (MONTH_PARTITION,), replace_all)
+    _write(gold.select(*GOLD_COLUMNS), zone_path(lake_root, "gold"), (MONTH_PARTITION,), replace_all, parts)
 
 
 def read_gold(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Zones on storage: redeliveries, reruns, month publishing, rebuilds and restarts."""
 
+import logging
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from builders import call, landing
 from compare import rows_of
 from contactlake.plans import lake, zones
-from contactlake.plans.serving import ParquetTable
+from contactlake.plans.serving import ParquetTable, to_serving_rows
 
 
 def _first_run(spark):
@@ -39,7 +42,7 @@ def _first_run(spark):
 def test_bronze_periods_and_ignored_files(spark, scratch):
     deliveries, lines = _first_run(spark)
     lake.ingest_bronze(spark, deliveries, lines, scratch)
-    got = Counter((r.anio, r.mes, r.id_llamada) for r in lake.bronze_rows(spark, scratch, deliveries).collect())
+    got = Counter((r.anio, r.mes, r.id_llamada) for r in lake.bronze_rows(spark, scratch).collect())
     assert got == Counter({("2023", "12", "a1"): 1, ("2024", "01", "b1"): 1, ("2024", "01", "b2"): 1,
                            ("2024", "02", "c1"): 1, (None, None, "d1"): 1})
 
@@ -60,7 +63,7 @@ def test_redelivery_replaces_only_its_rows_and_rerun_changes_nothing(spark, scra
     )
     deliveries2, lines2 = deliveries.unionByName(later_d), lines.unionByName(later_l)
     result = lake.run_daily_load(spark, deliveries2, lines2, scratch, table)
-    ids = Counter(r.id_llamada for r in lake.bronze_rows(spark, scratch, deliveries2).collect())
+    ids = Counter(r.id_llamada for r in lake.bronze_rows(spark, scratch).collect())
     assert ids == Counter({"a1": 1, "b1": 1, "c1": 1, "d1": 1, "e1": 1})
     gold = result.gold
     assert gold.agg(F.sum("Ent")).first()[0] == 5
@@ -91,11 +94,18 @@ def test_month_publish_keeps_other_months_and_full_rebuild_removes_empty_ones(sp
     lake.full_rebuild(spark, deliveries, lines, scratch)
     months = {r.idmes for r in zones.read_gold(spark, scratch).select("idmes").distinct().collect()}
     assert months == {"202312", "202401", None}
-    only_dec = deliveries.where(F.col("delivery_id") == 1)
-    lake.build_silver(spark, scratch, only_dec)
+    # January's and the undated calls' files are delivered again without lines.
+    empty, _ = landing(
+        spark,
+        [(20 + i, name, "landing", "2024-03-01 08:00") for i, name in enumerate(
+            ["calls_export_20240115.csv", "calls_export_20240201_v2.csv", "calls_export_latest.csv"])],
+        [(20, call("unused"))],
+    )
+    lake.ingest_bronze(spark, empty, lines, scratch)
+    lake.build_silver(spark, scratch)
     lake.build_gold(spark, scratch)
     assert {r.idmes for r in zones.read_gold(spark, scratch).select("idmes").distinct().collect()} == months
-    lake.full_rebuild(spark, only_dec, lines, scratch)
+    lake.full_rebuild(spark, empty, lines, scratch)
     assert {r.idmes for r in zones.read_gold(spark, scratch).select("idmes").distinct().collect()} == {"202312"}
 
 
@@ -153,8 +163,6 @@ def test_incremental_publish_replaces_only_pending_months_and_survives_stops(spa
     after = {r[0] for r in spark.read.parquet(f"{scratch}/t").select(F.input_file_name()).distinct().collect()}
     assert {f for f in before if "_month=202401" not in f} <= after
     full = lake.full_rebuild(spark, d2, l2, f"{scratch}/full")
-    from contactlake.plans.serving import to_serving_rows
-
     assert Counter(rows_of(table.read(spark))) == Counter(rows_of(to_serving_rows(full)))
 
 
@@ -164,7 +172,95 @@ def test_reports_on_stored_zones_match_reports_on_tables(spark, sf_small, scratc
 
     t = CallTables(spark, sf_small)
     lake.run_daily_load(spark, t.deliveries, t.call_records, scratch, ParquetTable(f"{scratch}/t"))
-    stored = StoredLake(spark, scratch, t.deliveries)
+    stored = StoredLake(spark, scratch)
     assert Counter(rows_of(reports.kpi_daily_rates(stored.silver()))) == Counter(rows_of(reports.kpi_daily_rates(t.silver())))
     assert Counter(rows_of(stored.gold())) == Counter(rows_of(t.gold()))
     assert stored.bronze().count() == t.loaded().count()
+
+
+def _next_day(spark):
+    """A landing folder that lists only new files: a redelivery that moves calls to February, and a new day."""
+    return landing(
+        spark,
+        [(30, "calls_export_20240115.csv", "landing", "2024-02-03 08:00"),
+         (31, "calls_export_20240203.csv", "landing", "2024-02-03 23:00")],
+        [(30, call("b1", dia="2024-02-02")), (31, call("n1", dia="2024-02-03")), (31, call("n2", dia="not a date"))],
+    )
+
+
+def test_landing_with_only_new_files_keeps_history(spark, scratch):
+    (d1, l1), (d2, l2) = _first_run(spark), _next_day(spark)
+    table = ParquetTable(f"{scratch}/inc/t")
+    lake.run_daily_load(spark, d1, l1, f"{scratch}/inc", table)
+    gold = lake.run_daily_load(spark, d2, l2, f"{scratch}/inc", table).gold
+    want = Counter(rows_of(lake.full_rebuild(spark, d1.unionByName(d2), l1.unionByName(l2), f"{scratch}/all")))
+    assert Counter(rows_of(gold)) == want
+    ids = Counter(r.id_llamada for r in lake.bronze_rows(spark, f"{scratch}/inc").collect())
+    assert ids == Counter(["a1", "b1", "c1", "d1", "n1", "n2"])
+    assert table.read(spark).count() == sum(want.values())
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+def test_load_stopped_before_each_write_in_turn_ends_as_a_clean_run(spark, scratch, monkeypatch):
+    (d1, l1), (d2, l2) = _first_run(spark), _next_day(spark)
+    root, table = f"{scratch}/lake", ParquetTable(f"{scratch}/table")
+    lake.run_daily_load(spark, d1, l1, root, table)
+    write = DataFrameWriter.parquet
+    for name in ("bronze", "quarantine", "delivered", "silver", "gold", "table", "published"):
+
+        def parquet(self, path, **kwargs):
+            if path.endswith(f"/{name}"):
+                raise _Stop
+            return write(self, path, **kwargs)
+
+        with monkeypatch.context() as m:
+            m.setattr(DataFrameWriter, "parquet", parquet)
+            with pytest.raises(_Stop):
+                lake.run_daily_load(spark, d2, l2, root, table)
+    gold = Counter(rows_of(lake.run_daily_load(spark, d2, l2, root, table).gold))
+    whole = lake.full_rebuild(spark, d1.unionByName(d2), l1.unionByName(l2), f"{scratch}/all")
+    assert gold == Counter(rows_of(whole))
+    assert Counter(rows_of(table.read(spark))) == Counter(rows_of(to_serving_rows(whole)))
+    assert {r.id_llamada for r in lake.read_quarantine(spark, root).where(F.col("value") == "not a date").collect()} == {"n2"}
+
+
+def test_full_rewrite_stopped_while_replacing_silver_is_finished_by_the_next_load(spark, scratch, monkeypatch):
+    deliveries, lines = _first_run(spark)
+    table = ParquetTable(f"{scratch}/t")
+    want = Counter(rows_of(lake.run_daily_load(spark, deliveries, lines, scratch, table).gold))
+
+    def emptied(silver, lake_root, **kwargs):
+        write_silver(silver.limit(0), lake_root, **kwargs)
+        raise _Stop
+
+    write_silver = zones.write_silver
+    with monkeypatch.context() as m:
+        m.setattr(zones, "write_silver", emptied)
+        with pytest.raises(_Stop):
+            lake.run_daily_load(spark, deliveries, lines, scratch, table, incremental=False)
+    assert zones.read_silver(spark, scratch).count() == 0
+    assert Counter(rows_of(lake.run_daily_load(spark, deliveries, lines, scratch, table).gold)) == want
+
+
+def test_values_that_do_not_fit_are_logged_before_the_table_is_written(spark, scratch, caplog):
+    class Refusing(ParquetTable):
+        def overwrite(self, rows):
+            raise _Stop
+
+    # A made-up agent login longer than the table's 50 characters.
+    deliveries, lines = landing(spark, [(1, "calls_export_20240115.csv", "landing", "2024-01-15 23:00")],
+                                [(1, call("w1", agente="x" * 60))])
+    with caplog.at_level(logging.WARNING, logger="contactlake.plans.lake"), pytest.raises(_Stop):
+        lake.run_daily_load(spark, deliveries, lines, scratch, Refusing(f"{scratch}/t"))
+    assert [r.getMessage() for r in caplog.records] == ["1 rows of agente do not fit the reporting table (width)"]
+
+
+def test_fixed_number_of_parts(spark, scratch):
+    deliveries, lines = _first_run(spark)
+    lake.ingest_bronze(spark, deliveries, lines, scratch)
+    lake.build_silver(spark, scratch, parts=1)
+    files = spark.read.parquet(f"{scratch}/silver").select(F.input_file_name().alias("f")).distinct()
+    assert files.select(F.regexp_extract("f", r"part-(\d+)", 1)).distinct().count() == 1
