@@ -21,6 +21,7 @@ from contactlake.llm.tables import map_texts, read_table, stored, texts_of
 TREES, LENGTH = 16, 6  # hashes of a signature: LENGTH for each of TREES
 BLOCK_TEXTS = 2_048  # signatures compared in one task
 BLOCK_GRAMS = 4_000_000  # hashed word runs held by one task
+BLOCK_MEMBERS = 8_192  # texts whose word runs are compared in one task
 
 _DROPPED = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -110,19 +111,24 @@ def _signatures(docs: DataFrame, gram: int) -> DataFrame:
     return map_texts(docs, make, "doc_id long, words binary, grams long, signature binary")
 
 
-def _roots(count: int, links: list[tuple[int, int]]) -> list[int]:
-    """The smallest member of each one's linked set."""
-    root = list(range(count))
+class LinkedSets:
+    """Sets of linked places; ``roots`` has the smallest place of each one's set.
 
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
+    Links are merged as they come up and not kept, as their number grows with
+    the square of a set.
+    """
+
+    def __init__(self, count: int):
+        self.roots = np.arange(count)
 
-    for a, b in links:
-        a, b = top(a), top(b)
-        root[max(a, b)] = min(a, b)
-    return [top(i) for i in range(count)]
+    def link(self, place: int, others: np.ndarray) -> None:
+        """Links ``place`` with all ``others``."""
+        own = self.roots[place]
+        met = self.roots[others]
+        if (met != own).any():
+            leads = np.arange(len(self.roots))
+            leads[met] = leads[own] = min(own, met.min())
+            self.roots = leads[self.roots]
 
 
 def _pairs(sides: np.ndarray):
@@ -142,19 +148,45 @@ def _candidate_links(forest: DataFrame, likely: float) -> DataFrame:
             table = table.sort_by([("side", "ascending"), ("text_id", "ascending")])
             ids, sides = table.column("text_id").to_numpy(), table.column("side").to_numpy()
             rows = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u4").reshape(len(ids), -1)
-            links = [
-                (i, j) for i, start in _pairs(sides)
-                for j in (start + np.flatnonzero((rows[start:] == rows[i]).mean(axis=1) >= likely)).tolist()
-            ]
-            found = [(int(ids[i]), int(ids[r])) for i, r in enumerate(_roots(len(ids), links)) if i != r]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+            sets = LinkedSets(len(ids))
+            for i, start in _pairs(sides):
+                sets.link(i, start + np.flatnonzero((rows[start:] == rows[i]).mean(axis=1) >= likely))
+            linked = np.flatnonzero(sets.roots != np.arange(len(ids)))
+            if len(linked):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[sets.roots[linked]])], ["a", "b"])
 
     return forest.select("group", "side", "text_id", "signature").repartition("group").sortWithinPartitions(
         "group"
     ).mapInArrow(run, "a long, b long")
 
 
+def compare_sets(sets: list[np.ndarray], sides: np.ndarray, copies: np.ndarray, similarity: float):
+    """Links every two sets of word runs that are similar enough, by their ``sides``.
+
+    Returns for each set the smallest place it is linked with, its linked
+    texts, and the documents that hold these.
+    """
+    sizes = np.array([len(s) for s in sets])
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    linked, texts, docs = LinkedSets(len(sets)), np.zeros(len(sets), np.int64), np.zeros(len(sets), np.int64)
+    marked = np.zeros(len(distinct), np.int32)
+    for i, start in _pairs(sides):
+        if start == len(sets):
+            continue
+        own = places[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[places[starts[start] :]], starts[start:] - starts[start])
+        marked[own] = 0
+        near = start + np.flatnonzero(shared >= similarity * (sizes[i] + sizes[start:] - shared) - 1e-9)
+        texts[i] += len(near)
+        docs[i] += copies[near].sum()
+        texts[near] += 1
+        docs[near] += copies[i]
+        linked.link(i, near)
+    return linked.roots, texts, docs
+
+
 def _exact_links(members: DataFrame, similarity: float, gram: int) -> DataFrame:
     """Compares all texts of a group; a row per text with its links and one linked text of smaller place."""
     columns = ("text_id", "side", "copies", "words", "text")
@@ -168,30 +200,11 @@ def _exact_links(members: DataFrame, similarity: float, gram: int) -> DataFrame:
             }
             ids = np.array(sorted(own, key=lambda i: (own[i][0], i)))
             sides, copies = (np.array([own[i][c] for i in ids]) for c in (0, 1))
-            sets = [own[i][2] for i in ids]
-            sizes = np.array([len(s) for s in sets])
-            distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
-            starts = np.cumsum(sizes) - sizes
-            links, texts, docs = [], np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-            marked = np.zeros(len(distinct), np.int32)
-            for i, start in _pairs(sides):
-                if start == len(ids):
-                    continue
-                own = places[starts[i] : starts[i] + sizes[i]]
-                marked[own] = 1
-                shared = np.add.reduceat(marked[places[starts[start] :]], starts[start:] - starts[start])
-                marked[own] = 0
-                near = start + np.flatnonzero(shared >= similarity * (sizes[i] + sizes[start:] - shared) - 1e-9)
-                texts[i] += len(near)
-                docs[i] += copies[near].sum()
-                texts[near] += 1
-                docs[near] += copies[i]
-                links += [(i, j) for j in near.tolist()]
-            roots = _roots(len(ids), links)
+            roots, texts, docs = compare_sets([own[i][2] for i in ids], sides, copies, similarity)
             some = np.flatnonzero(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(ids[np.array(roots)[some]]), pa.array(texts[some]),
-                 pa.array(docs[some])], ["a", "b", "texts", "docs"])
+                [pa.array(ids[some]), pa.array(ids[roots[some]]), pa.array(texts[some]), pa.array(docs[some])],
+                ["a", "b", "texts", "docs"])
 
     return members.select("group", *columns).repartition("group").sortWithinPartitions(
         "group"
@@ -228,9 +241,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, gram: int = 5, rec
     spread = 4 * (similarity * (1 - similarity) / (TREES * LENGTH)) ** 0.5
     candidates = connected(_candidate_links(dealt.join(texts.select("text_id", "signature"), "text_id"),
                                             similarity - spread))
+    share = F.greatest("grams", F.lit(BLOCK_GRAMS // BLOCK_MEMBERS)).alias("share")  # of a block, by runs and by texts
     members = in_blocks(
-        candidates.withColumnRenamed("node", "text_id").join(texts.select("text_id", "words", "copies", "grams"), "text_id"),
-        "root", "text_id", "grams", BLOCK_GRAMS)
+        candidates.withColumnRenamed("node", "text_id").join(texts.select("text_id", "words", "copies", share), "text_id"),
+        "root", "text_id", "share", BLOCK_GRAMS)
     bodies = docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("string").alias("text"))
     links = stored(_exact_links(members.join(bodies, "text_id"), similarity, gram), "links")
     classes = connected(links.select("a", "b"))

@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+import tracemalloc
+
+import numpy as np
 
 from contactlake.llm.fingerprints import fingerprint_edits
-from contactlake.llm.near_duplicates import near_duplicates, plain_words
+from contactlake.llm.near_duplicates import compare_sets, near_duplicates, plain_words
 from contactlake.llm.repeats import remove_repeats
 from rows import PASSAGE, documents, odd_texts
 
@@ -41,6 +44,17 @@ def test_links_equal_all_pairs(spark):
     }
 
 
+def test_memory_of_a_large_group_grows_with_its_texts_not_its_links():
+    count = 1_200
+    sets = [np.append(np.arange(20), 100 + i).astype(np.uint64) for i in range(count)]
+    tracemalloc.start()
+    roots, texts, docs = compare_sets(sets, np.full(count, 2), np.full(count, 3), 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(roots) == {0} and set(texts) == {count - 1} and set(docs) == {3 * (count - 1)}
+    assert peak < 10 * sum(s.nbytes for s in sets)
+
+
 def test_repeated_bytes_equal_all_windows(spark):
     texts = odd_texts()[:5] + edited_texts() + [f"{i} {PASSAGE} {i}" for i in range(5)] + ["ab" * 80, "ba" * 90, "é" * 60]
     seen, want = set(), {}
