@@ -98,8 +98,8 @@ def _unpacked(packed: bytes, sizes: list[int]) -> list[bytes]:
     return [data[end - size : end] for end, size in zip(ends, sizes)]
 
 
-def _slices(docs: DataFrame) -> DataFrame:
-    """Rows of about SLICE_BYTES of text: ids, compressed texts with their sizes, and digests of the texts."""
+def _slices(docs: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """Rows of about SLICE_BYTES of text: ids, compressed texts with their sizes, digests of the texts, carried columns."""
 
     def run(batches):
         number = TaskContext.get().partitionId() << 36
@@ -108,12 +108,14 @@ def _slices(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                  pa.array([_packed(texts)], pa.binary()), pa.array([[*map(len, texts)]], pa.list_(pa.int64())),
-                 pa.array([[xxhash.xxh3_128_digest(t) for t in texts]], pa.list_(pa.binary()))],
-                ["slice", "ids", "texts", "sizes", "digests"])
+                 pa.array([[xxhash.xxh3_128_digest(t) for t in texts]], pa.list_(pa.binary())),
+                 *(pa.ListArray.from_arrays([0, len(texts)], batch.column(c)) for c in carried)],
+                ["slice", "ids", "texts", "sizes", "digests", *carried])
             number += 1
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "slice long, ids array<long>, texts binary, sizes array<long>, digests array<binary>")
+    others = "".join(f", `{c}` array<{docs.schema[c].dataType.simpleString()}>" for c in carried)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"), *carried).mapInArrow(
+        run, "slice long, ids array<long>, texts binary, sizes array<long>, digests array<binary>" + others)
 
 
 def _shared_anchors(slices: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -237,17 +239,17 @@ def _covered(marks: pa.ListScalar, ids: np.ndarray, sizes: np.ndarray, length: i
     return [depth[end - size - 1 : end - 1] for end, size in zip(ends.tolist(), sizes.tolist())]
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] = ()) -> DataFrame:
     """Cuts every byte of a text that lies in ``length`` bytes which a smaller doc_id also holds.
 
-    ``docs`` has ``doc_id`` and ``text``, taken as UTF-8; other columns are
-    ignored. Matches lie within one document, may overlap, and are judged on
+    ``docs`` has ``doc_id`` and ``text``, taken as UTF-8; of the other columns,
+    those in ``carried`` are returned with their row. Matches lie within one document, may overlap, and are judged on
     the texts as given. NULL texts count as empty. Rows with the same id and
     text are cut alike: neither is earlier. ``length`` is more than GRAM. Returns
     doc_id; n_bytes; ``removed``, the cut stretches as (start, end); and
     ``kept``, the remaining bytes, which may end within a character.
     """
-    slices = stored(_slices(docs), "slices")
+    slices = stored(_slices(docs, carried), "slices")
     size = slices.select(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     segments = _segments(slices, _shared_anchors(slices, length, buckets), length, buckets)
@@ -259,7 +261,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            for marks, row in zip(batch.column("marks"), batch.drop_columns(["marks"]).to_pylist()):
+            others = zip(*(batch.column(c) for c in carried)) if carried else [()] * len(batch)
+            rows = batch.drop_columns(["marks", *carried]).to_pylist()
+            for marks, row, other in zip(batch.column("marks"), rows, others):
                 texts = _unpacked(row["texts"], row["sizes"])
                 covered = _covered(marks, np.array(row["ids"], np.int64), np.array(row["sizes"], np.int64), length)
                 copies_here, columns = set(row["copies"] or ()), [[], []]
@@ -273,11 +277,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(row["sizes"], pa.int64()),
-                     pa.array(columns[0], pa.list_(span)), pa.array(columns[1], pa.binary())],
-                    ["doc_id", "n_bytes", "removed", "kept"])
-
-    return slices.select("slice", "ids", "texts", "sizes").join(marks, "slice", "left").join(copies, "slice", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+                     pa.array(columns[0], pa.list_(span)), pa.array(columns[1], pa.binary()),
+                     *(values.values for values in other)],
+                    ["doc_id", "n_bytes", "removed", "kept", *carried])
+
+    others = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
+    whole = slices.select("slice", "ids", "texts", "sizes", *carried)
+    return whole.join(marks, "slice", "left").join(copies, "slice", "left").mapInArrow(
+        cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary" + others)
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,8 +42,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _chosen(docs, near_duplicates(docs).where("doc_id = class_id"))
+    """Keeps the document with the smallest id of each group of near duplicates, once if its row is repeated."""
+    return _chosen(docs, near_duplicates(docs).where("doc_id = class_id")).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -51,11 +51,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
     Characters that a cut divides are dropped.
     """
-    cut = remove_repeats(docs).where("n_bytes = 0 OR length(kept) > 0")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = cut.select("doc_id", F.when(F.size("removed") > 0, text).alias("left"))
-    joined = docs.join(changed, "doc_id").withColumn("text", F.coalesce("left", "text"))
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
+    known = docs.withColumn("known", F.col("text").isNotNull())
+    cut = remove_repeats(known, carried=("lang", "source", "known")).where("n_bytes = 0 OR length(kept) > 0")
+    whole = F.col("kept").cast("string")
+    left = F.when(F.size("removed") > 0, F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))).otherwise(whole)
+    texts = cut.withColumn("text", F.when(F.col("known"), left))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
