@@ -1,8 +1,10 @@
 """Finds the licence of every file, in DataFrame operations only.
 
-Each line of a file, and the whole text of a licence file, is compared with
-short licence notices by the cosine of their TF-IDF vectors. A file that names
-no licence inherits that of the nearest directory above it with a licence file.
+Texts are compared by the cosine of their TF-IDF vectors: each line of a file
+with short notices, each paragraph with standard headers and licence titles,
+and the opening comment and the whole text of a licence file with the texts of
+licences. A file that names no licence inherits that of the nearest directory
+above it with a licence file.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib.resources import files as packaged
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,35 @@ NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
 )
+_GNU = ("is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+# Paragraphs of standard headers, and the titles of licences whose texts are much like another's.
+HEADERS = (
+    ("AGPL-3.0", "This program " + _GNU.format("Affero General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. "
+                   "See the NOTICE file distributed with this work for additional information regarding copyright "
+                   "ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "
+                   '"License"); you may not use this file except in compliance with the License. You may obtain a '
+                   "copy of the License at"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("GPL-2.0", "This program " + _GNU.format("General Public License", "2")),
+    ("GPL-3.0", "This program " + _GNU.format("General Public License", "3")),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "This library " + _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "This library " + _GNU.format("Lesser General Public License", "3")),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+)
+# The comments that open a file, before its first other line.
+OPENING = (r"\A(?:\s*+(?:(?:#|//|--|;|%|<\?)[^\n]*+|/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\{-(?s:.*?)-\}|\(\*(?s:.*?)\*\)"
+           r"|\"{3}(?s:.*?)\"{3}|'{3}(?s:.*?)'{3}))++")
+MENTION = "licen[cs]e"  # headers have this word
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([-._].*)?$"
 
 
@@ -36,6 +68,12 @@ def _terms(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """The whole texts of licences, by name."""
+    folder = packaged("contactlake.llm") / "licence_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir())
+
+
 def _weights(notices) -> tuple[dict[str, float], float]:
     """The inverse document frequency of each notice term, and of a term that no notice has."""
     seen = Counter(t for _, text in notices for t in set(_terms(text)))
@@ -90,7 +128,8 @@ def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) ->
 
     ``files`` has ``doc_id``, ``path`` and ``text``; other columns are ignored.
     ``origin`` is ``named`` if the file names a licence in a
-    line, or in its whole text if it is a licence file; ``inherited`` if the
+    line, a paragraph or its opening comment, or in its whole text if it is a
+    licence file; ``inherited`` if the
     nearest directory above it with such a licence file decides; else ``none``
     with NULL licence. ``origin_path`` is the file or directory that decided.
     Ties go to the last licence by name. NULL and empty texts name nothing; a
@@ -103,11 +142,23 @@ def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) ->
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     texts = files.where("path IS NOT NULL").select(
         "path", F.lower(F.col("text").cast("string")).alias("text"), name.rlike(LICENCE_FILE).alias("licence_file"))
-    texts = texts.where(F.col("text").rlike(telling))
-    lines = texts.select("path", F.posexplode(F.split("text", r"\n")).alias("unit", "line")).where(
-        F.col("line").rlike(telling)).select("path", "unit", F.split("line", split).alias("words"))
+
+    def pieces(border: str, pattern: str) -> DataFrame:
+        return texts.where(F.col("text").rlike(pattern)).select(
+            "path", F.posexplode(F.split("text", border)).alias("unit", "piece")
+        ).where(F.col("piece").rlike(pattern)).select("path", "unit", F.split("piece", split).alias("words"))
+
+    lines, paragraphs = pieces(r"\n", telling), pieces(r"\n[^\p{L}\p{N}\n]*(?=\n)", MENTION)
     wholes = texts.where("licence_file").select("path", F.lit(-1).alias("unit"), F.split("text", split).alias("words"))
-    named = named_licences(lines.unionByName(wholes), notices, threshold)
+    opening = texts.select("path", F.lit(-2).alias("unit"), F.regexp_extract("text", OPENING, 0).alias("text")).where(
+        "text <> ''").select("path", "unit", F.split("text", split).alias("words"))
+    named = (
+        named_licences(lines.unionByName(wholes), notices, threshold)
+        .unionByName(named_licences(paragraphs, HEADERS, threshold))
+        .unionByName(named_licences(wholes.unionByName(opening), licence_texts(), threshold))
+        .groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("best"))
+        .select("path", "best.licence", "best.similarity")
+    )
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     decided = named.where(name.rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(

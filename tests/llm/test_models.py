@@ -1,8 +1,9 @@
 """Classifiers on held-out rows, exact vector search and licences."""
 
 import random
+from importlib.metadata import files as installed_files
 
-from contactlake.llm.licences import scan_licences
+from contactlake.llm.licences import licence_texts, scan_licences
 from contactlake.llm.quality import score_quality
 from contactlake.llm.top_vectors import nearest_vectors
 from contactlake.llm.toxicity import score_toxicity
@@ -78,3 +79,25 @@ def test_licences_are_named_or_inherited(spark):
         1: ("MIT", "named"), 2: ("MIT", "inherited"), 3: ("Apache-2.0", "named"), 4: (None, "none"),
         5: (None, "none"), 6: ("GPL-3.0", "named"), 7: ("GPL-3.0", "inherited"), 8: (None, "none"),
     }
+
+
+def test_licence_files_and_headers_are_named(spark):
+    def installed(package, name):
+        return next(f for f in installed_files(package) if f.name.startswith(name)).read_text()
+
+    texts = dict(licence_texts())
+    gpl = texts["GPL-2.0"].split("<name of author>\n\n")[1].split("Also add")[0]
+    bsd = "\n".join(f" * {line}" for line in texts["BSD-3-Clause"].splitlines())
+    agpl = texts["GPL-3.0"].replace("29 June", "19 November")  # much like the real text, made up for the test
+    agpl = agpl.replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    files = {
+        "pytest/LICENSE": ("MIT", installed("pytest", "LICENSE")),
+        "py4j/LICENSE.txt": ("BSD-3-Clause", installed("py4j", "LICENSE")),
+        "requests/LICENSE": ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]),
+        "gpl/main.py": ("GPL-2.0", "#!/usr/bin/python\n# Sorts.\n#\n" + "".join(f"# {x}\n" for x in gpl.splitlines()) + "x = 1"),
+        "bsd/main.c": ("BSD-3-Clause", f"/*\n{bsd}\n */\nint main() {{ return 0; }}\n" + "int x;\n" * 500),
+        "agpl/COPYING": ("AGPL-3.0", agpl),
+    } | {f"{name}/COPYING": (name, text) for name, text in texts.items()}
+    rows = [(i, path, text) for i, (path, (_, text)) in enumerate(files.items())]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.path: (r.licence, r.origin) for r in found} == {p: (name, "named") for p, (name, _) in files.items()}
