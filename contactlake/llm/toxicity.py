@@ -51,6 +51,23 @@ class TermHasher:
         return terms
 
 
+@dataclass
+class TermRows:
+    """Sets of terms as the places of all their terms, set by set: ``row`` and ``term`` of each."""
+
+    count: int
+    row: np.ndarray
+    term: np.ndarray
+
+    def per_row(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the terms' values in each row."""
+        return np.bincount(self.row, values[self.term], self.count)
+
+    def per_term(self, values: np.ndarray, terms: int) -> np.ndarray:
+        """The sum of the rows' values for each term."""
+        return np.bincount(self.term, values[self.row], terms)
+
+
 @dataclass
 class FactorizationMachine:
     """Scores sets of terms: a bias, a weight per term and the inner products of the terms' factors."""
@@ -58,59 +75,61 @@ class FactorizationMachine:
     terms: np.ndarray  # sorted bucket numbers with a weight; others have none
     bias: float
     weights: np.ndarray
-    factors: np.ndarray
-
-    def margin(self, rows: np.ndarray) -> np.ndarray:
-        crossed = (rows @ self.factors) ** 2 - rows @ self.factors**2
-        return self.bias + rows @ self.weights + 0.5 * crossed.sum(axis=1)
-
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margin(rows), -500, 500)))
-
-    def rows(self, sets: list[set[int]]) -> np.ndarray:
-        """A 0/1 row per set, with a column for each term of the model."""
-        place = {int(t): i for i, t in enumerate(self.terms)}
-        out = np.zeros((len(sets), len(self.terms)), np.float32)
-        for i, own in enumerate(sets):
-            out[i, [place[t] for t in own & place.keys()]] = 1
-        return out
-
-
-def telling_terms(sets: list[set[int]], labels: np.ndarray, most: int, least_docs: int = 3) -> np.ndarray:
-    """The terms that separate the classes most, by the two-proportion z score of their document shares."""
-    counts = np.zeros((2, BUCKETS), np.float32)
-    for own, label in zip(sets, labels):
-        counts[label, list(own)] += 1
-    n = np.bincount(labels, minlength=2)[:, None]
-    share, both = counts / n, counts.sum(axis=0)
-    overall = both / n.sum()
-    spread = np.sqrt(overall * (1 - overall) * (1 / n).sum()) + 1e-9
-    z = np.where((both >= least_docs) & (both < n.sum()), np.abs(share[1] - share[0]) / spread, 0)
-    best = np.argsort(-z, kind="stable")[:most]
-    return np.sort(best[z[best] > 4])
-
-
-def fit(sets: list[set[int]], labels: np.ndarray, terms: int = 256, rank: int = 4, steps: int = 400,
-        penalty: float = 1e-5, pair_penalty: float = 1e-3, seed: int = 7) -> FactorizationMachine:
-    """Logistic loss with a squared penalty, minimised by Adam over all rows at once.
-
-    The penalty on factors is the larger one: pairs explain only what single terms don't.
+    factors: np.ndarray  # a row for each component
+
+    def sums(self, rows: TermRows) -> np.ndarray:
+        """The summed factors of each row's terms."""
+        return np.array([rows.per_row(f) for f in self.factors])
+
+    def margin(self, rows: TermRows, sums: np.ndarray) -> np.ndarray:
+        own = rows.per_row(self.weights - 0.5 * (self.factors**2).sum(axis=0))
+        return self.bias + own + 0.5 * (sums**2).sum(axis=0)
+
+    def score(self, rows: TermRows, sums: np.ndarray | None = None) -> np.ndarray:
+        margin = self.margin(rows, self.sums(rows) if sums is None else sums)
+        return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+
+    def rows(self, sets: list[set[int]]) -> TermRows:
+        """The sets without terms that the model lacks."""
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        terms = np.fromiter((t for s in sets for t in sorted(s)), np.int64, len(row))
+        place = np.searchsorted(self.terms, terms)
+        known = np.append(self.terms, -1)[place] == terms
+        return TermRows(len(sets), row[known], place[known])
+
+
+def repeated_terms(sets: list[set[int]], least_docs: int) -> np.ndarray:
+    """The terms of at least ``least_docs`` sets."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for own in sets:
+        counts[list(own)] += 1
+    return np.flatnonzero(counts >= least_docs)
+
+
+def fit(sets: list[set[int]], labels: np.ndarray, least_docs: int = 3, rank: int = 4, steps: int = 400,
+        penalty: float = 5e-4, pair_penalty: float = 0.05, seed: int = 7) -> FactorizationMachine:
+    """Logistic loss with penalties on the size of weights and the square of factors, minimised by Adam over all rows.
+
+    All terms of ``least_docs`` texts take part, as a term that tells nothing
+    alone may do so beside another. The penalties keep the many others near
+    zero; that on factors is the larger one: pairs explain only what single
+    terms don't.
     """
-    chosen = telling_terms(sets, labels, terms)
+    chosen = repeated_terms(sets, least_docs)
     rng = np.random.default_rng(seed)
-    model = FactorizationMachine(chosen, 0.0, np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), rank)))
-    x = model.rows(sets).astype(np.float64)
-    x = np.concatenate([x, np.zeros((1, x.shape[1]))])  # a text without known terms is not toxic
+    model = FactorizationMachine(chosen, 0.0, np.zeros(len(chosen)), rng.normal(0, 0.05, (rank, len(chosen))))
+    x = model.rows([*sets, set()])  # a text without known terms is not toxic
     y = np.append(labels, 0).astype(np.float64)
     share = y.mean()
     weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) / len(y)
     first = [np.zeros(1), np.zeros_like(model.weights), np.zeros_like(model.factors)]
     second = [m.copy() for m in first]
     for step in range(1, steps + 1):
-        error = (model.score(x) - y) * weight
-        pulled = x.T @ error
-        crossed = x.T @ (error[:, None] * (x @ model.factors)) - pulled[:, None] * model.factors
-        gradients = [np.array([error.sum()]), pulled + penalty * model.weights, crossed + pair_penalty * model.factors]
+        sums = model.sums(x)
+        error = (model.score(x, sums) - y) * weight
+        pulled = x.per_term(error, len(chosen))
+        crossed = np.array([x.per_term(error * s, len(chosen)) for s in sums]) - pulled * model.factors
+        gradients = [np.array([error.sum()]), pulled + penalty * model.weights / np.sqrt(model.weights**2 + 1e-4), crossed + pair_penalty * model.factors]
         moves = []
         for i, g in enumerate(gradients):
             first[i] = 0.9 * first[i] + 0.1 * g
@@ -143,7 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, s
 
     At most ``sample`` labelled documents train the model. ``docs`` has
     ``doc_id`` and ``text``; other columns are ignored. NULL texts count as
-    empty; texts without any telling term get the same low score. Repeated
+    empty; texts without any term of the model get the same low score. Repeated
     rows each get a row. Labels that are NULL or neither 0 nor 1 are ignored.
     Unless both classes are labelled, scores are 0 (only 0 seen, or none) or 1.
     ``predicted`` is 1 from ``threshold`` on.

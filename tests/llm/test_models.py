@@ -41,6 +41,16 @@ def test_toxicity_of_held_out_texts(spark):
     check_held_out(rows, labels)
 
 
+def test_toxicity_that_only_a_pair_of_terms_tells(spark):
+    """Groups and names are made up; each is as common in toxic texts as in others."""
+    rng = random.Random(8)
+    chosen = [(rng.randrange(2), rng.randrange(2)) for _ in range(400)]
+    texts = [" ".join([*rng.choices(["river", "stone", "walks", "late"], k=8), ["hillfolk", "shorefolk"][a], ["grumble", "sparkle"][b]])
+             for a, b in chosen]
+    labels = [int(a == b) for a, b in chosen]
+    check_held_out(score_toxicity(*labelled(spark, texts, labels)).collect(), labels)
+
+
 def test_scores_without_labels(spark):
     docs, none = documents(spark, ["a", None]), spark.createDataFrame([], "doc_id long, label int")
     assert {r.score for r in score_quality(docs, none).collect()} == {0.5}
