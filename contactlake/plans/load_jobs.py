@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactlake.plans import lake, serving, zones
+from contactlake.plans import lake, repair, serving, zones
 from contactlake.plans.tables import CallTables
 from contactlake.plans.workspace import run_folder
 
@@ -58,6 +58,13 @@ def touched_months_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.rebuild_touched_months(spark, t.deliveries, t.call_records, root, DEFAULT_NEW_SINCE, t.rules)
 
 
+def gold_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold from repaired calls; the lake also keeps the log of repairs."""
+    t, root = _setup(spark, tables_dir, "repaired")
+    lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
+    return repair.repair_lake(spark, root, t.rules)
+
+
 def daily_load_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "daily")
     table = serving.ParquetTable(f"{root}/reporting_table")
