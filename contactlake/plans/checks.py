@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contactlake.operators import activity as A
 from contactlake.operators import enrich as E
 from contactlake.operators import quality as Q
+from contactlake.operators import staffing as S
 from contactlake.operators.summarize import gold_summary
 from contactlake.plans.tables import CallTables
 from contactlake.sources import exports
@@ -173,6 +174,21 @@ def staffing_erlang_c(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staffing(half_hour_traffic_profile(CallTables(spark, tables_dir).silver()))
 
 
+def agent_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CallTables(spark, tables_dir)
+    return S.agent_occupancy(t.agent_sessions, t.loaded())
+
+
+def staffing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CallTables(spark, tables_dir)
+    return S.staffing_coverage(t.agent_sessions, t.silver(), staffing_erlang_c(spark, tables_dir), t.rules)
+
+
+def caller_patience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CallTables(spark, tables_dir)
+    return S.caller_patience(t.enriched(keep=("tiempo_cola",)), t.rules)
+
+
 def first_contact_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contactlake.operators.contacts import first_contact_resolution as fcr
 

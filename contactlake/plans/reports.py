@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contactlake.operators import enrich as E
 from contactlake.operators import reports as R
 from contactlake.operators import summarize as S
+from contactlake.operators import versions as V
 from contactlake.plans.tables import CallTables
 
 
@@ -123,3 +124,13 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.preview(CallTables(spark, tables_dir).served_calls, 100)
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CallTables(spark, tables_dir)
+    return V.month_close_restatement(t.deliveries, t.call_records, t.rules)
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CallTables(spark, tables_dir)
+    return V.redelivery_changes(t.deliveries, t.call_records)

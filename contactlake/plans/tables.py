@@ -38,6 +38,10 @@ class CallTables:
     def served_calls(self) -> DataFrame:
         return self.table("served_calls")
 
+    @property
+    def agent_sessions(self) -> DataFrame:
+        return self.table("agent_sessions")
+
     @property
     def db_settings(self) -> DataFrame:
         return self.table("db_settings")

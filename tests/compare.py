@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("deliveries", "call_records", "served_calls", "db_settings")
+TABLES = ("deliveries", "call_records", "served_calls", "agent_sessions", "db_settings")
 
 
 def duck(tables_dir: str, sql: str):
