@@ -148,7 +148,7 @@ def _coverage_sql() -> str:
     slots AS (SELECT DISTINCT s.fecha, n.rango_hora, n.agents, s.fecha + CAST(n.rango_hora || ':00' AS TIME) AS a
               FROM silver s JOIN needs n ON n.weekday = isodow(s.fecha)),
     logins AS (SELECT DISTINCT agente, login, logout FROM agent_sessions WHERE agente <> ''),
-    spans AS (SELECT date_trunc('second', login) AS x, date_trunc('second', logout) AS y FROM logins WHERE logout > login)
+    spans AS (SELECT date_trunc('second', login) AS x, date_trunc('second', logout) AS y FROM logins WHERE logout > login),
     cover AS (SELECT fecha, rango_hora, agents, coalesce(sum(epoch(least(y, a + INTERVAL 30 MINUTE) - greatest(x, a)))
                      FILTER (WHERE x IS NOT NULL), 0) / 1800 AS staffed
               FROM slots LEFT JOIN spans ON x < a + INTERVAL 30 MINUTE AND y > a GROUP BY fecha, rango_hora, agents)

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from contactlake.functions.calls import month_key
 from contactlake.functions.parsing import lenient_date
 from contactlake.operators.enrich import silver as silver_rows
+from contactlake.operators.privacy import without_personal_values
 from contactlake.operators.quality import quarantine
 from contactlake.operators.reports import dashboard_measures
 from contactlake.operators.summarize import gold_summary
@@ -72,6 +73,11 @@ PUBLISHED_SCHEMA = T.StructType(
         T.StructField("rebuild", T.StringType(), True),
     ]
 )
+# Retention dates set so far, and the deliveries whose callers' personal values are removed.
+RETENTION_SCHEMA = T.StructType([T.StructField("before", T.TimestampNTZType(), True)])
+CLEARED_SCHEMA = T.StructType(
+    [T.StructField("delivery_id", T.LongType(), True), T.StructField("file_name", T.StringType(), True)]
+)
 REBUILDS_SCHEMA = T.StructType([T.StructField("rebuild", T.StringType(), True)])
 
 _DELIVERY = ["delivery_id", "file_name"]
@@ -112,6 +118,24 @@ def bronze_rows(spark: SparkSession, lake_root: str, deliveries: DataFrame | Non
     return stored.join(current, _DELIVERY, "left_semi").select(*BRONZE_COLUMNS)
 
 
+def _kept_private(spark: SparkSession, lake_root: str, staying: DataFrame, rows: DataFrame) -> DataFrame:
+    """Removes personal values from ``rows`` of deliveries that retention covers already.
+
+    These arrived before the retention date, or deliver a file again whose
+    values were removed: what is gone does not come back.
+    """
+    before = _read_log(spark, lake_root, "retention", RETENTION_SCHEMA).agg(F.max("before")).first()[0]
+    if before is None:
+        return rows
+    cleared = _read_log(spark, lake_root, "cleared", CLEARED_SCHEMA)
+    again = staying.join(cleared.select("file_name").distinct(), "file_name", "left_semi").select(*_DELIVERY)
+    late = staying.where(F.col("arrived_at") < F.lit(before)).select(*_DELIVERY)
+    covered = cut_lineage(again.union(late).distinct())
+    _append_log(covered, lake_root, "cleared", CLEARED_SCHEMA)
+    marked = rows.join(covered.withColumn("_covered", F.lit(True)), _DELIVERY, "left")
+    return without_personal_values(marked, F.col("_covered").isNotNull()).select(*BRONZE_COLUMNS)
+
+
 def ingest_bronze(spark: SparkSession, deliveries: DataFrame, call_records: DataFrame, lake_root: str) -> None:
     """Files the lines of deliveries not taken in yet, writes their quarantine beside them, then records them.
 
@@ -126,7 +150,7 @@ def ingest_bronze(spark: SparkSession, deliveries: DataFrame, call_records: Data
     if new.isEmpty():
         return
     staying = new.join(staying_delivery_ids(known.unionByName(new)), _DELIVERY, "left_semi")
-    zones.write_bronze(loaded_rows(staying, call_records), lake_root)
+    zones.write_bronze(_kept_private(spark, lake_root, staying, loaded_rows(staying, call_records)), lake_root)
     stored = zones.read_bronze(spark, lake_root).join(staying, _DELIVERY, "left_semi")
     write_quarantine(quarantine(stored, keep=zones.BRONZE_PARTITIONS), lake_root)
     months = stored.groupBy(*_DELIVERY, month_key(lenient_date(F.col("dia"))).alias("idmes")).agg(
@@ -176,7 +200,7 @@ def build_silver(spark: SparkSession, lake_root: str, rules: CallRules = DEFAULT
     rebuild to those months; other months are not rewritten. Bronze is
     partitioned by file, so the semi join with the files that feed the months
     lets dynamic partition pruning read only those. ``parts`` fixes the
-    number of partitions written.
+    number of files written for each month.
     """
     bronze = bronze_rows(spark, lake_root)
     if months is None:

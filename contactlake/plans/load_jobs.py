@@ -8,13 +8,16 @@ stored, read back. The landing tables are only read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contactlake.plans import lake, repair, serving, zones
+from contactlake.plans import lake, repair, retention, serving, zones
 from contactlake.plans.tables import CallTables
 from contactlake.plans.workspace import run_folder
 
 # Arrival time from which deliveries count as new for the touched-months rebuild.
 DEFAULT_NEW_SINCE = "2024-03-01 00:00:00"
+# Arrival time before which deliveries lose their callers' personal values.
+DEFAULT_RETENTION = "2024-01-01 00:00:00"
 
 
 def _setup(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[CallTables, str]:
@@ -65,6 +68,25 @@ def gold_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.repair_lake(spark, root, t.rules)
 
 
+def personal_data_retention(spark: SparkSession, tables_dir: str, before: str = DEFAULT_RETENTION) -> DataFrame:
+    """Bronze after removing the personal values of calls delivered before ``before``."""
+    t, root = _setup(spark, tables_dir, "retention")
+    table = serving.ParquetTable(f"{root}/reporting_table")
+    lake.run_daily_load(spark, t.deliveries, t.call_records, root, table, t.rules)
+    retention.clear_personal_data(spark, root, table, before, t.rules)
+    return lake.bronze_rows(spark, root)
+
+
+def repartition_output(spark: SparkSession, tables_dir: str, silver_parts: int = 3, gold_parts: int = 2) -> DataFrame:
+    """Files and rows per month of Silver and Gold, each month stored in a fixed number of files."""
+    t, root = _setup(spark, tables_dir, "parts")
+    lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
+    lake.build_silver(spark, root, t.rules, replace_all=True, parts=silver_parts)
+    lake.build_gold(spark, root, replace_all=True, parts=gold_parts)
+    stored = lake.zone_counts(spark, root).where("zone <> 'bronze'")
+    return stored.select("zone", F.col("period").alias("idmes"), "files", "rows")
+
+
 def daily_load_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "daily")
     table = serving.ParquetTable(f"{root}/reporting_table")

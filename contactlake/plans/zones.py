@@ -36,11 +36,22 @@ def _stored_schema(schema: T.StructType, partitions: tuple[str, ...]) -> T.Struc
     return T.StructType(data + parts)
 
 
+def _dealt(df: DataFrame, month: str, parts: int) -> DataFrame:
+    """Each month's rows dealt to ``parts`` tasks of its own, so every month gets at most as many files.
+
+    Rows are dealt by a hash of their values, which a repeated task deals the
+    same way. The months, bounded by the calendar, are the only data collected.
+    """
+    months = [r[0] for r in df.select(month).distinct().collect()]
+    place = F.array_position(F.array(*[F.lit(m or "") for m in months]), F.coalesce(month, F.lit(""))) - 1
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    return df.repartitionById(max(1, len(months) * parts), (place * parts + part).cast("int"))
+
+
 def _write(df: DataFrame, path: str, partitions: tuple[str, ...], replace_all: bool, parts: int | None = None) -> None:
     # Rebalance on the partition keys: few files per partition, while adaptive
     # execution still splits a partition that holds a large share of rows.
-    # A fixed number of parts deals rows out evenly instead.
-    balanced = df.repartition(parts) if parts else df.hint("rebalance", *partitions)
+    balanced = _dealt(df, *partitions, parts) if parts else df.hint("rebalance", *partitions)
     writer = balanced.write.mode("overwrite").partitionBy(*partitions)
     writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
 
@@ -68,7 +79,7 @@ def read_bronze(spark: SparkSession, lake_root: str) -> DataFrame:
 def write_silver(silver: DataFrame, lake_root: str, replace_all: bool = False, parts: int | None = None) -> None:
     """Stores Silver by call month; months present are replaced, others kept
     (all months replaced and empty ones removed when ``replace_all``).
-    ``parts`` fixes the number of partitions written."""
+    ``parts`` fixes the number of files written for each month."""
     _write(silver.select(*SILVER_COLUMNS), zone_path(lake_root, "silver"), (MONTH_PARTITION,), replace_all, parts)
 
 

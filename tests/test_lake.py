@@ -258,9 +258,26 @@ def test_values_that_do_not_fit_are_logged_before_the_table_is_written(spark, sc
     assert [r.getMessage() for r in caplog.records] == ["1 rows of agente do not fit the reporting table (width)"]
 
 
-def test_fixed_number_of_parts(spark, scratch):
-    deliveries, lines = _first_run(spark)
+@pytest.mark.parametrize("parts", [1, 4])
+def test_fixed_number_of_files_for_each_month(spark, scratch, parts):
+    calls = [(1, call(f"c{i}", dia=day, tiempo_total=f"00:{i % 60:02}:{i % 59:02}"))
+             for i in range(1200) for day in ("2024-01-15", "2023-12-31", None)]
+    deliveries, lines = landing(spark, [(1, "calls_export_20240115.csv", "landing", "2024-01-15 23:00")],
+                                calls + [(1, call("only", dia="2024-02-01"))])
     lake.ingest_bronze(spark, deliveries, lines, scratch)
-    lake.build_silver(spark, scratch, parts=1)
-    files = spark.read.parquet(f"{scratch}/silver").select(F.input_file_name().alias("f")).distinct()
-    assert files.select(F.regexp_extract("f", r"part-(\d+)", 1)).distinct().count() == 1
+    lake.build_silver(spark, scratch, replace_all=True, parts=parts)
+    counts = {r.period: (r.files, r.rows) for r in lake.zone_counts(spark, scratch).where("zone = 'silver'").collect()}
+    assert counts == {"202401": (parts, 1200), "202312": (parts, 1200), None: (parts, 1200), "202402": (1, 1)}
+    sizes = zones.read_silver(spark, scratch).groupBy(F.input_file_name()).count().where("count > 1").collect()
+    assert all(r["count"] > 1200 / parts * 0.7 for r in sizes)
+
+
+def test_stored_files_of_the_tables(spark, data_root):
+    from contactlake.plans import load_jobs
+
+    folder = f"{data_root}/sf0.01"
+    rows = load_jobs.repartition_output(spark, folder).collect()
+    want = load_jobs.silver_build(spark, folder).groupBy("idmes").count().collect()
+    assert {r.idmes: r.rows for r in rows if r.zone == "silver"} == {r.idmes: r["count"] for r in want}
+    most = {"silver": 3, "gold": 2}
+    assert all(r.files == most[r.zone] if r.rows >= 1000 else 1 <= r.files <= most[r.zone] for r in rows)
