@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactlake.operators import reports
 from contactlake.plans import lake, repair, retention, serving, zones
 from contactlake.plans.tables import CallTables
 from contactlake.plans.workspace import run_folder
@@ -51,6 +52,15 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.read_gold(spark, root)
 
 
+def silver_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of each measure and month in stored Silver and in stored Gold."""
+    t, root = _setup(spark, tables_dir, "reconcile")
+    lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
+    lake.build_silver(spark, root, t.rules)
+    lake.build_gold(spark, root)
+    return reports.silver_gold_reconcile(zones.read_silver(spark, root), zones.read_gold(spark, root))
+
+
 def gold_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, root = _setup(spark, tables_dir, "rebuild")
     return lake.full_rebuild(spark, t.deliveries, t.call_records, root, t.rules)

@@ -108,12 +108,6 @@ def measure_invariants_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.measure_invariants_check(CallTables(spark, tables_dir).silver())
 
 
-def silver_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = CallTables(spark, tables_dir)
-    silver = tables.silver()
-    return R.silver_gold_reconcile(silver, S.gold_summary(silver))
-
-
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dashboard_measures(CallTables(spark, tables_dir).served_calls)
 

@@ -13,8 +13,8 @@ per file name, in a table partitioned by ``file_name``; a batch overwrites
 the partitions of the file names it brings (with an empty marker row when
 the new delivery has no lines), and the final results aggregate over files.
 The source offsets live in the stream's checkpoint folder, and every write
-of a batch is an overwrite of the partitions that batch owns, so a restart
-that replays a batch gives the same tables.
+of a batch is an overwrite of the partitions that batch owns or is kept from
+before it changes anything, so a restart that replays a batch gives the same tables.
 """
 
 from __future__ import annotations
@@ -55,6 +55,9 @@ MONTHS_BY_FILE = T.StructType(
     [T.StructField("idmes", T.StringType(), True), T.StructField("file_name", T.StringType(), True)]
 )
 
+# Call months each batch touches.
+TOUCHED = T.StructType([T.StructField("idmes", T.StringType(), True), T.StructField("batch", T.LongType(), True)])
+
 
 def arrivals_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int = 50) -> DataFrame:
     """The landing listing as a stream, oldest arrival first."""
@@ -91,10 +94,11 @@ class LandingStream:
 
     # -- state ---------------------------------------------------------------
 
-    def arrivals(self) -> DataFrame:
-        """Every counted arrival processed so far."""
+    def arrivals(self, batch: int | None = None) -> DataFrame:
+        """Every counted arrival processed so far, or those of one batch."""
         schema = T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("batch", T.LongType(), True)])
-        return zones.read_partitioned(self.spark, self.path("arrivals"), schema, ("batch",), ARRIVAL_SCHEMA.fieldNames())
+        stored = zones.read_partitioned(self.spark, self.path("arrivals"), schema, ("batch",), schema.names)
+        return (stored if batch is None else stored.where(F.col("batch") == batch)).select(*ARRIVAL_SCHEMA.names)
 
     def bronze(self) -> DataFrame:
         """Bronze as of the arrivals processed so far (replaced deliveries excluded)."""
@@ -123,22 +127,18 @@ class LandingStream:
     # -- one micro-batch -----------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = counted_deliveries(batch)
-        ids = [r.delivery_id for r in arrivals.select("delivery_id").collect()]
-        arrivals.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        counted_deliveries(batch).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(self.path("arrivals"))
-        if not ids:
+        # Of a file's versions the latest arrival counts, whichever batch brings it.
+        newest = staying_delivery_ids(self.arrivals())
+        arrivals = self.arrivals(batch_id).join(newest, ["file_name", "delivery_id"], "left_semi")
+        if arrivals.isEmpty():
             return
-        file_names = staying_delivery_ids(arrivals).select("file_name")
-        lines = self.spark.read.schema(LINES_SCHEMA).parquet(self.lines_dir).where(F.col("delivery_id").isin(ids))
-        fresh = loaded_rows(arrivals, lines)
-        touched = None
-        if "gold" in self.outputs:
-            before = zones.read_bronze(self.spark, self.lake_root).join(file_names, "file_name", "left_semi")
-            touched = (
-                enrich(before.unionByName(fresh), rules=self.rules).select("idmes").distinct().collect()
-            )
+        file_names = arrivals.select("file_name")
+        # The lines are partitioned by delivery, so this join reads only the folders of the batch's arrivals.
+        fresh = loaded_rows(arrivals, self.spark.read.schema(LINES_SCHEMA).parquet(self.lines_dir))
+        touched = self._touched_months(batch_id, file_names, fresh) if "gold" in self.outputs else None
         zones.write_bronze(fresh, self.lake_root)
         if "gold" in self.outputs:
             fed = enrich(fresh, keep=("file_name",), rules=self.rules).select("idmes", "file_name").distinct()
@@ -153,7 +153,19 @@ class LandingStream:
         if "first_seen" in self.outputs:
             self._write_by_file("first_seen", first_seen_candidates(enriched, arrivals), file_names)
         if touched is not None:
-            self.refresh_months([r.idmes for r in touched])
+            self.refresh_months(touched)
+
+    def _touched_months(self, batch_id: int, file_names: DataFrame, fresh: DataFrame) -> list:
+        """Months that the batch's files feed now or fed before, kept from before Bronze first changes.
+
+        A batch that is run again no longer finds the lines it replaced, but
+        reads here which months they were in.
+        """
+        before = zones.read_bronze(self.spark, self.lake_root).join(file_names, "file_name", "left_semi")
+        months = enrich(before.unionByName(fresh), rules=self.rules).select("idmes").distinct()
+        months.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path("touched"))
+        kept = zones.read_partitioned(self.spark, self.path("touched"), TOUCHED, (), TOUCHED.names)
+        return [r.idmes for r in kept.where(F.col("batch") == batch_id).select("idmes").distinct().collect()]
 
     def refresh_months(self, months: list) -> None:
         """Recomputes Silver and Gold of ``months`` from all Bronze rows so far.

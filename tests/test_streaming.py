@@ -4,7 +4,9 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from builders import call, landing
 from compare import rows_of
@@ -64,3 +66,42 @@ def test_stream_handles_redeliveries_and_restarts(spark, scratch):
     assert totals == {"10:00": (2, 1), "09:00": (1, 0)}
     first = {r.id_llamada: r.delivery_id for r in stream.first_seen().collect()}
     assert first == {"a1": 2, "b1": 2, "c1": 3}
+
+
+def test_batch_run_again_after_a_stop_forgets_no_month(spark, scratch, monkeypatch):
+    deliveries, lines = landing(
+        spark,
+        [(1, "s01_calls_20231231.csv", "landing", "2023-12-31 23:00"), (2, "s01_calls_20231231.csv", "landing", "2024-01-17 08:00"),
+         (3, "s01_calls_20240116.csv", "landing", "2024-01-16 23:00"), (4, "s01_calls_20231230.csv", "landing", "2023-12-30 23:00")],
+        [(1, call("a1", dia="2023-12-31")), (2, call("a1", dia="2024-01-02")), (3, call("c1")), (4, call("d1", dia="2023-12-30"))],
+    )
+    lines.select(*EXPORT_COLUMNS, "delivery_id").write.partitionBy("delivery_id").parquet(f"{scratch}/lines")
+    stream = LandingStream(spark, f"{scratch}/lake", f"{scratch}/lines", outputs=("gold",))
+    stream.process(deliveries.where("delivery_id in (1, 4)"), 0)
+    write = DataFrameWriter.parquet
+    for name in ("arrivals", "touched", "bronze", "months", "silver", "gold"):
+
+        def parquet(self, path, **kwargs):
+            if path.endswith(f"/{name}"):
+                raise InterruptedError
+            return write(self, path, **kwargs)
+
+        with monkeypatch.context() as m:
+            m.setattr(DataFrameWriter, "parquet", parquet)
+            with pytest.raises(InterruptedError):
+                stream.process(deliveries.where("delivery_id in (2, 3)"), 1)
+    stream.process(deliveries.where("delivery_id in (2, 3)"), 1)
+    want = Counter(rows_of(gold_summary(silver(loaded_rows(deliveries, lines)))))
+    assert Counter(rows_of(stream.gold())) == want
+
+
+def test_older_version_in_a_later_batch_changes_nothing(spark, scratch):
+    deliveries, lines = landing(
+        spark, [(1, "s01_calls_20240115.csv", "landing", "2024-01-15 23:00"), (2, "s01_calls_20240115.csv", "landing", "2024-01-16 08:00")],
+        [(1, call("old")), (2, call("new"))])
+    lines.select(*EXPORT_COLUMNS, "delivery_id").write.partitionBy("delivery_id").parquet(f"{scratch}/lines")
+    stream = LandingStream(spark, f"{scratch}/lake", f"{scratch}/lines")
+    stream.process(deliveries.where("delivery_id = 2"), 0)
+    stream.process(deliveries.where("delivery_id = 1"), 1)
+    assert [r.id_llamada for r in stream.bronze().collect()] == ["new"]
+    assert [r.id_llamada for r in stream.first_seen().collect()] == ["new"]
