@@ -9,13 +9,17 @@ still open at the end of a partition are merged in a second, much smaller pass.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactlake.llm.byte_pairs import BytePairCodec
 from contactlake.llm.tables import read_table, slices_by_bytes, stored, texts_of
 from contactlake.llm.vocabulary import SPLIT_PATTERN, read_byte_level_json
 from contactlake.llm.wordcache import WordCache
@@ -76,21 +80,61 @@ def _rows(windows: list[tuple[int, list]], keep_ids: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, COLUMNS)], [n for n, _ in COLUMNS])
 
 
-def _token_bytes(path: str):
-    """A function from word parts to their ids as bytes; special strings count as their own token."""
-    import numpy as np
-    import tiktoken
+class PartEncoder:
+    """Encodes word parts to their ids as bytes; special strings count as their own token.
 
-    ranks, special = read_byte_level_json(path)
-    model = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    if not special:
-        return lambda parts: [np.array(model.encode_ordinary(p), "<u4").tobytes() for p in parts]
-    return lambda parts: [np.array(model.encode(p, allowed_special="all"), "<u4").tobytes() for p in parts]
+    Parts that begin with one blank or line break and go on with a word are
+    joined and encoded together, as no token spans two of them. Very long
+    parts overflow the encoder's split pattern and go to the heap encoder.
+    """
+
+    JOINED, LONG = 1 << 16, 10_000
+
+    def __init__(self, path: str):
+        ranks, special = read_byte_level_json(path)
+        self._model = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._ranks, self._special, self._codec = ranks, special, None
+        self._has_special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+        self._sizes = np.zeros(self._model.max_token_value + 1, np.int64)
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def _one(self, part: str) -> bytes:
+        if len(part) <= self.LONG:
+            return self._model.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes()
+        self._codec = self._codec or BytePairCodec(self._ranks)
+        ids, start = [], 0
+        while found := self._has_special(part, start):
+            ids += [*self._codec.encode(part[start : found.start()]), self._special[found.group()]]
+            start = found.end()
+        return np.array(ids + self._codec.encode(part[start:]), "<u4").tobytes()
+
+    def _joined(self, parts: list[str]) -> list[bytes]:
+        ids = self._model.encode_to_numpy("".join(parts), disallowed_special=())
+        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(p.encode()) for p in parts])) + 1
+        ends, ids = (ends * ID_BYTES).tolist(), ids.astype("<u4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def __call__(self, parts: list[str]) -> list[bytes]:
+        out, batch, held = [b""] * len(parts), [], 0
+        for i, part in enumerate(parts):
+            plain = 1 < len(part) <= self.LONG and part[0].isspace() and not part[1].isspace()
+            if not plain or self._has_special(part):
+                out[i] = self._one(part)
+                continue
+            batch.append(i)
+            held += len(part)
+            if held > self.JOINED:
+                for j, ids in zip(batch, self._joined([parts[j] for j in batch])):
+                    out[j] = ids
+                batch, held = [], 0
+        for j, ids in zip(batch, self._joined([parts[j] for j in batch]) if batch else ()):
+            out[j] = ids
+        return out
 
 
 def _first_pass(tokenizer: str, end_id: int, size: int, count: int):
     def run(batches):
-        cache = WordCache(_token_bytes(tokenizer))
+        cache = WordCache(PartEncoder(tokenizer))
         end = end_id.to_bytes(ID_BYTES, "little")
         windows, number = OpenWindows(size, count), TaskContext.get().partitionId() << 36
         for batch in slices_by_bytes(batches):

@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 from contactlake.llm.byte_pairs import PerfectHash, encode_and_decode
-from contactlake.llm.packing import pack_documents
+from contactlake.llm.packing import PartEncoder, pack_documents
 from contactlake.llm.token_counts import count_tokens
 from contactlake.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from rows import documents, odd_texts
@@ -81,3 +81,9 @@ def test_empty_tables(spark, tokenizers_dir):
     empty = documents(spark, [])
     assert count_tokens(empty, f"{tokenizers_dir}/byte_bpe_50k.json").count() == 0
     assert pack_documents(empty, f"{tokenizers_dir}/byte_bpe_50k.json").count() == 0
+
+
+def test_very_long_runs_are_encoded_as_the_library_does(tokenizers_dir, library):
+    encode = PartEncoder(f"{tokenizers_dir}/byte_bpe_50k.json")
+    parts = ["a" + " " * 200_000 + "b", "\n" * 100_000, " word", "\nword", " <|endoftext|>", "é" * 20_000 + "<|endoftext|>é", " ", "\n"]
+    assert [list(struct.unpack(f"<{len(v) // 4}I", v)) for v in encode(parts)] == [library(p) for p in parts]
