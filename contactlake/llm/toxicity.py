@@ -38,7 +38,7 @@ class TermHasher:
         self._known: dict[str, int] = {}
         self._remembered = remembered
 
-    def __call__(self, text: str) -> set[int]:
+    def __call__(self, text: str) -> np.ndarray:
         words = set(_WORDS(text.lower()))
         if len(self._known) > self._remembered:
             self._known.clear()
@@ -48,17 +48,22 @@ class TermHasher:
         for length in self.STEMS:
             shared = Counter([w[:length] for w in words if len(w) > length])
             terms.update(zlib.crc32(f"{stem}*{min(n, 3)}".encode()) % BUCKETS for stem, n in shared.items() if n > 1)
-        return terms
+        return np.sort(np.fromiter(terms, np.int32, len(terms)))
 
 
 @dataclass
 class TermRows:
-    """Sets of terms as the places of all their terms, set by set: ``row`` and ``term`` of each."""
+    """Sets of terms in two arrays, which take a few bytes a term: the ``row`` and the ``term`` of each."""
 
     count: int
     row: np.ndarray
     term: np.ndarray
 
+    @classmethod
+    def of(cls, sets: list[np.ndarray]) -> TermRows:
+        row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+        return cls(len(sets), row, np.concatenate([np.zeros(0, np.int32), *sets]))
+
     def per_row(self, values: np.ndarray) -> np.ndarray:
         """The sum of the terms' values in each row."""
         return np.bincount(self.row, values[self.term], self.count)
@@ -89,24 +94,14 @@ class FactorizationMachine:
         margin = self.margin(rows, self.sums(rows) if sums is None else sums)
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
-    def rows(self, sets: list[set[int]]) -> TermRows:
-        """The sets without terms that the model lacks."""
-        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        terms = np.fromiter((t for s in sets for t in sorted(s)), np.int64, len(row))
-        place = np.searchsorted(self.terms, terms)
-        known = np.append(self.terms, -1)[place] == terms
-        return TermRows(len(sets), row[known], place[known])
-
-
-def repeated_terms(sets: list[set[int]], least_docs: int) -> np.ndarray:
-    """The terms of at least ``least_docs`` sets."""
-    counts = np.zeros(BUCKETS, np.int64)
-    for own in sets:
-        counts[list(own)] += 1
-    return np.flatnonzero(counts >= least_docs)
+    def rows(self, texts: TermRows) -> TermRows:
+        """The terms of ``texts`` as places in the model, without those that it lacks."""
+        place = np.searchsorted(self.terms, texts.term).astype(np.int32)
+        known = np.append(self.terms, -1)[place] == texts.term
+        return TermRows(texts.count, texts.row[known], place[known])
 
 
-def fit(sets: list[set[int]], labels: np.ndarray, least_docs: int = 3, rank: int = 4, steps: int = 400,
+def fit(texts: TermRows, labels: np.ndarray, least_docs: int = 3, rank: int = 4, steps: int = 400,
         penalty: float = 5e-4, pair_penalty: float = 0.05, seed: int = 7) -> FactorizationMachine:
     """Logistic loss with penalties on the size of weights and the square of factors, minimised by Adam over all rows.
 
@@ -115,10 +110,10 @@ def fit(sets: list[set[int]], labels: np.ndarray, least_docs: int = 3, rank: int
     zero; that on factors is the larger one: pairs explain only what single
     terms don't.
     """
-    chosen = repeated_terms(sets, least_docs)
+    chosen = np.flatnonzero(np.bincount(texts.term, minlength=1) >= least_docs).astype(np.int32)
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(chosen, 0.0, np.zeros(len(chosen)), rng.normal(0, 0.05, (rank, len(chosen))))
-    x = model.rows([*sets, set()])  # a text without known terms is not toxic
+    x = model.rows(TermRows(texts.count + 1, texts.row, texts.term))  # a text without known terms is not toxic
     y = np.append(labels, 0).astype(np.float64)
     share = y.mean()
     weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)) / len(y)
@@ -140,21 +135,21 @@ def fit(sets: list[set[int]], labels: np.ndarray, least_docs: int = 3, rank: int
     return model
 
 
-def _labelled_terms(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[set[int]], np.ndarray]:
-    """Term sets and labels of at most ``most`` labelled documents, chosen by a hash of their ids."""
+def _labelled_terms(docs: DataFrame, labels: DataFrame, most: int) -> tuple[TermRows, np.ndarray]:
+    """Terms and labels of at most ``most`` labelled documents, chosen by a hash of their ids."""
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def run(batches):
         hasher = TermHasher()
         for batch in batches:
-            terms = [np.array(sorted(hasher(t)), "<u4").tobytes() for t in texts_of(batch)]
+            terms = [hasher(t).tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(terms, pa.binary())], ["label", "terms"])
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     rows = texts.join(F.broadcast(sample), "doc_id").select("label", "text")
     found = rows.mapInArrow(run, "label int, terms binary").collect()
-    return [set(np.frombuffer(r["terms"], "<u4").tolist()) for r in found], np.array([r["label"] for r in found], int)
+    return TermRows.of([np.frombuffer(r["terms"], np.int32) for r in found]), np.array([r["label"] for r in found], int)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample: int = 10_000) -> DataFrame:
@@ -167,16 +162,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, s
     Unless both classes are labelled, scores are 0 (only 0 seen, or none) or 1.
     ``predicted`` is 1 from ``threshold`` on.
     """
-    sets, seen = _labelled_terms(docs, labels, sample)
+    texts, seen = _labelled_terms(docs, labels, sample)
     fixed = float(len(seen) > 0 and seen.min() == 1)
-    model = fit(sets, seen) if len(set(seen.tolist())) == 2 else None
+    model = fit(texts, seen) if len(set(seen.tolist())) == 2 else None
 
     def make():
         hasher = TermHasher()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = texts_of(batch)
-            scores = model.score(model.rows([hasher(t) for t in texts])) if model else np.full(len(texts), fixed)
+            if model:
+                scores = model.score(model.rows(TermRows.of([hasher(t) for t in texts_of(batch)])))
+            else:
+                scores = np.full(batch.num_rows, fixed)
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()),
                  pa.array((scores >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
