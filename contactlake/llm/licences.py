@@ -98,29 +98,38 @@ def _telling_terms(notices, weights: dict[str, float], threshold: float) -> list
 
 
 def named_licences(units: DataFrame, notices=NOTICES, threshold: float = 0.75) -> DataFrame:
-    """The best notice of each file among its ``units`` (path, unit, words): path, licence and similarity."""
+    """The best notice of each file among its ``units`` (path, piece of text): path, licence and similarity.
+
+    Equal pieces are compared once. Each is sent whole to the task that counts
+    and weighs its words, so the many rows of single words are not shuffled.
+    """
     weights, other = _weights(notices)
-    spark = units.sparkSession
-    rows = []
-    for n, (licence, text) in enumerate(notices):
+    pulls: dict[str, list] = {t: [] for t in weights}
+    for n, (_, text) in enumerate(notices):
         values = {t: weights[t] * c for t, c in Counter(_terms(text)).items()}
         norm = math.sqrt(sum(v * v for v in values.values()))
-        rows += [(n, licence, t, v / norm * weights[t]) for t, v in values.items()]
-    notice_terms = F.broadcast(spark.createDataFrame(rows, "notice int, licence string, term string, pull double"))
-    idf = F.broadcast(spark.createDataFrame(list(weights.items()), "term string, idf double"))
-
-    counts = units.select("path", "unit", F.explode("words").alias("term")).where("term <> ''").groupBy(
-        "path", "unit", "term").agg(F.count("*").alias("n")).join(idf, "term", "left")
-    norms = counts.groupBy("path", "unit").agg(
-        F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(other)), 2))).alias("norm"))
-    pulls = counts.join(notice_terms, "term").groupBy("path", "unit", "notice", "licence").agg(
-        F.sum(F.col("n") * F.col("pull")).alias("pull"))
-    return (
-        pulls.join(norms, ["path", "unit"]).withColumn("similarity", F.round(F.col("pull") / F.col("norm"), 9))
-        .where(F.col("similarity") >= threshold)
-        .groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("best"))
-        .select("path", "best.licence", "best.similarity")
-    )
+        for t, v in values.items():
+            pulls[t].append((n, v / norm * weights[t]))
+    vocabulary = F.broadcast(units.sparkSession.createDataFrame(
+        [(t, weights[t], p) for t, p in pulls.items()], "term string, idf double, pulls array<struct<notice: int, value: double>>"))
+
+    units = units.select("path", "piece", F.sha2("piece", 256).alias("unit"))
+    words = units.groupBy("unit").agg(F.any_value("piece").alias("piece")).select(
+        "unit", F.explode(F.split("piece", r"[^\p{L}\p{N}]+")).alias("term")).where("term <> ''")
+    counts = words.groupBy("unit", "term").agg(F.count("*").alias("n")).join(vocabulary, "term", "left")
+    # The squared length of the piece is summed beside its products with the notices.
+    length = F.struct(F.lit(-1).alias("notice"), F.pow(F.col("n") * F.coalesce("idf", F.lit(other)), 2).alias("value"))
+    products = F.transform("pulls", lambda p: F.struct(p.notice, (p.value * F.col("n")).alias("value")))
+    parts = F.when(F.col("pulls").isNull(), F.array(length)).otherwise(F.concat(F.array(length), products))
+    sums = counts.select("unit", F.inline(parts)).groupBy("unit", "notice").agg(F.sum("value").alias("value")).groupBy("unit").agg(
+        F.sqrt(F.max(F.when(F.col("notice") < 0, F.col("value")))).alias("norm"),
+        F.collect_list(F.when(F.col("notice") >= 0, F.struct("notice", "value"))).alias("products"))
+    names = F.array(*[F.lit(licence) for licence, _ in notices])
+    best = F.array_max(F.transform("products", lambda p: F.struct(
+        F.round(p.value / F.col("norm"), 9).alias("similarity"), F.get(names, p.notice).alias("licence"))))
+    named = sums.select("unit", best.alias("best")).where(F.col("best.similarity") >= threshold)
+    return units.select("path", "unit").join(named, "unit").groupBy("path").agg(F.max("best").alias("best")).select(
+        "path", "best.licence", "best.similarity")
 
 
 def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) -> DataFrame:
@@ -138,20 +147,17 @@ def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) ->
     """
     weights, _ = _weights(notices)
     telling = r"(?<![\p{L}\p{N}])(" + "|".join(_telling_terms(notices, weights, threshold)) + r")(?![\p{L}\p{N}])"
-    split = r"[^\p{L}\p{N}]+"
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     texts = files.where("path IS NOT NULL").select(
         "path", F.lower(F.col("text").cast("string")).alias("text"), name.rlike(LICENCE_FILE).alias("licence_file"))
 
     def pieces(border: str, pattern: str) -> DataFrame:
         return texts.where(F.col("text").rlike(pattern)).select(
-            "path", F.posexplode(F.split("text", border)).alias("unit", "piece")
-        ).where(F.col("piece").rlike(pattern)).select("path", "unit", F.split("piece", split).alias("words"))
+            "path", F.explode(F.split("text", border)).alias("piece")).where(F.col("piece").rlike(pattern))
 
     lines, paragraphs = pieces(r"\n", telling), pieces(r"\n[^\p{L}\p{N}\n]*(?=\n)", MENTION)
-    wholes = texts.where("licence_file").select("path", F.lit(-1).alias("unit"), F.split("text", split).alias("words"))
-    opening = texts.select("path", F.lit(-2).alias("unit"), F.regexp_extract("text", OPENING, 0).alias("text")).where(
-        "text <> ''").select("path", "unit", F.split("text", split).alias("words"))
+    wholes = texts.where("licence_file").select("path", F.col("text").alias("piece"))
+    opening = texts.select("path", F.regexp_extract("text", OPENING, 0).alias("piece")).where("piece <> ''")
     named = (
         named_licences(lines.unionByName(wholes), notices, threshold)
         .unionByName(named_licences(paragraphs, HEADERS, threshold))
