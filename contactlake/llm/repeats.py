@@ -2,8 +2,9 @@
 
 A passage is repeated if ``length`` bytes of it also start in a document with
 a smaller id. Every such window holds an anchor chosen by its content alone,
-so equal windows share one. Anchors of a single text are dropped; around the
-others, short segments go to the task of their anchor. There a run-length
+so equal windows share one. Copies of an earlier text go whole and are left
+out of the search. Anchors of a single text are dropped; around the others,
+short segments go to the task of their anchor. There a run-length
 Burrows-Wheeler index over the distinct segments tells, for each window, the
 first document that holds it. Texts travel in slices of about a megabyte.
 """
@@ -25,7 +26,6 @@ GRAM = 16  # bytes of an anchor, a power of two
 SLICE_BYTES = 1 << 20  # text that travels in one row
 BUCKET_BYTES = 64 << 20  # text whose anchors meet in one task
 INDEX_ROWS = 4_000  # segments of one index
-_SEVERAL = 0  # stands for the text of an anchor that several texts of a slice hold
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -118,44 +118,55 @@ def _slices(docs: DataFrame, carried: tuple[str, ...]) -> DataFrame:
         run, "slice long, ids array<long>, texts binary, sizes array<long>, digests array<binary>" + others)
 
 
+def _copies(slices: DataFrame) -> DataFrame:
+    """Per slice the places of texts that equal a text with a smaller id."""
+    held = slices.select("slice", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "t")).select("slice", "place", "t.*")
+    firsts = held.groupBy("digests").agg(F.min("ids").alias("first"), F.max("ids").alias("last")).where("first < last")
+    return held.join(firsts, "digests").where("ids > first").groupBy("slice").agg(F.collect_list("place").alias("copies"))
+
+
+def _originals(packed: pa.Scalar, sizes: pa.Scalar, copies: pa.Scalar) -> list[bytes]:
+    """The texts of a slice, with nothing in the place of copies: what they hold, an earlier text holds too."""
+    texts = _unpacked(packed.as_py(), sizes.as_py())
+    for place in copies.as_py() or ():
+        texts[place] = b""
+    return texts
+
+
 def _shared_anchors(slices: DataFrame, length: int, buckets: int) -> DataFrame:
     """Per slice the codes of anchors that another text holds, too."""
 
     def entries(batches):
         for batch in batches:
-            for number, texts, sizes, digests in zip(*(batch.column(c) for c in ("slice", "texts", "sizes", "digests"))):
-                found = Anchors(_unpacked(texts.as_py(), sizes.as_py()), length, buckets)
-                content = np.array([int.from_bytes(d[:4], "little") | 1 for d in digests.as_py()], np.uint32)[found.text]
-                order = np.lexsort((content, found.code))
-                codes, content = found.code[order], content[order]
+            for number, *texts in zip(*(batch.column(c) for c in ("slice", "texts", "sizes", "copies"))):
+                found = Anchors(_originals(*texts), length, buckets)
+                order = np.lexsort((found.text, found.code))
+                codes, text = found.code[order], found.text[order]
+                # A code stays twice if two texts of the slice hold it, else once.
                 starts, ends = _stretches(codes)
-                content = np.where(content[starts] == content[ends - 1], content[starts], np.uint32(_SEVERAL))
-                order = np.argsort(codes[starts] & ~_HIGH, kind="stable")
-                codes, content = codes[starts][order], content[order]
+                several = text[starts] != text[ends - 1]
+                codes = np.repeat(codes[starts], 1 + several)
+                codes = codes[np.argsort(codes & ~_HIGH, kind="stable")]
                 starts, ends = _stretches(codes & ~_HIGH)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((codes[starts] & ~_HIGH).astype(np.int64)),
                      pa.array(np.full(len(starts), number.as_py(), np.int64)),
-                     _blobs((codes >> np.uint64(32)).astype(np.uint32), starts, ends), _blobs(content, starts, ends)],
-                    ["bucket", "slice", "codes", "contents"])
+                     _blobs((codes >> np.uint64(32)).astype(np.uint32), starts, ends)], ["bucket", "slice", "codes"])
 
     def shared(table: pa.Table) -> pa.Table:
-        codes, contents = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32)
-                           for c in ("codes", "contents"))
+        codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint32)
         sizes = pa.compute.binary_length(table.column("codes")).to_numpy() // 4
         holder = np.repeat(np.arange(len(sizes)), sizes)
         order = np.argsort(codes)
         starts, ends = _stretches(codes[order])
-        least, most = (f.reduceat(contents[order], starts) for f in (np.minimum, np.maximum))
-        kept = np.sort(order[np.repeat((least != most) | (least == _SEVERAL), ends - starts)])
+        kept = np.sort(order[np.repeat(ends - starts > 1, ends - starts)])
         bucket = np.uint64(table.column("bucket")[0].as_py())
         starts, ends = _stretches(holder[kept])
         full = (codes[kept].astype(np.uint64) << np.uint64(32)) | bucket
         return pa.table({"slice": table.column("slice").to_numpy()[holder[kept][starts]],
                          "codes": _blobs(full, starts, ends)})
 
-    rows = slices.select("slice", "texts", "sizes", "digests").mapInArrow(
-        entries, "bucket long, slice long, codes binary, contents binary")
+    rows = slices.select("slice", "texts", "sizes", "copies").mapInArrow(entries, "bucket long, slice long, codes binary")
     return rows.groupBy("bucket").applyInArrow(shared, "slice long, codes binary").groupBy("slice").agg(
         F.collect_list("codes").alias("codes"))
 
@@ -169,11 +180,11 @@ def _segments(slices: DataFrame, shared: DataFrame, length: int, buckets: int) -
 
     def run(batches):
         for batch in batches:
-            columns = (batch.column(c) for c in ("slice", "ids", "texts", "sizes", "codes"))
-            for number, ids, texts, sizes, codes in zip(*columns):
+            columns = (batch.column(c) for c in ("slice", "ids", "codes", "texts", "sizes", "copies"))
+            for number, ids, codes, *texts in zip(*columns):
                 if not codes.is_valid:
                     continue
-                found = Anchors(_unpacked(texts.as_py(), sizes.as_py()), length, buckets)
+                found = Anchors(_originals(*texts), length, buckets)
                 wanted = np.isin(found.code, np.frombuffer(b"".join(codes.as_py()), np.uint64))
                 text, first = found.text[wanted], found.first[wanted]
                 parts = _blobs(found.data, first, found.last[wanted] + length)
@@ -187,7 +198,7 @@ def _segments(slices: DataFrame, shared: DataFrame, length: int, buckets: int) -
                      pa.array(docs[order][starts]), pa.array(np.full(len(starts), number.as_py())),
                      _blobs(spots[order], starts, ends)], ["code", "segment", "doc_id", "slice", "spots"])
 
-    return slices.select("slice", "ids", "texts", "sizes").join(shared, "slice", "left").mapInArrow(
+    return slices.select("slice", "ids", "texts", "sizes", "copies").join(shared, "slice", "left").mapInArrow(
         run, "code long, segment binary, doc_id long, slice long, spots binary")
 
 
@@ -252,12 +263,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
     slices = stored(_slices(docs, carried), "slices")
     size = slices.select(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    segments = _segments(slices, _shared_anchors(slices, length, buckets), length, buckets)
+    copies = stored(_copies(slices), "copies")
+    originals = slices.join(copies, "slice", "left")
+    segments = _segments(originals, _shared_anchors(originals, length, buckets), length, buckets)
     marks = _first_holders(segments, length).groupBy("slice").agg(
         F.collect_list(F.struct("spots", "holders")).alias("marks"))
-    held = slices.select("slice", F.explode(F.arrays_zip("ids", "digests")).alias("t")).select("slice", "t.*")
-    firsts = held.groupBy("digests").agg(F.min("ids").alias("first"), F.max("ids").alias("last")).where("first < last")
-    copies = held.join(firsts, "digests").where("ids > first").groupBy("slice").agg(F.collect_set("ids").alias("copies"))
 
     def cut(batches):
         for batch in batches:
@@ -267,9 +277,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
                 texts = _unpacked(row["texts"], row["sizes"])
                 covered = _covered(marks, np.array(row["ids"], np.int64), np.array(row["sizes"], np.int64), length)
                 copies_here, columns = set(row["copies"] or ()), [[], []]
-                for doc, text, steps in zip(row["ids"], texts, covered):
+                for place, (text, steps) in enumerate(zip(texts, covered)):
                     gone = steps > 0
-                    if doc in copies_here and len(text) >= length:
+                    if place in copies_here and len(text) >= length:
                         gone[:] = True
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
                     columns[0].append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])

@@ -70,6 +70,13 @@ def test_repeated_bytes_equal_all_windows(spark):
     } == want
 
 
+def test_text_under_the_id_of_a_copy_stays(spark):
+    own = " ".join(f"own{i}" for i in range(40))
+    rows = [(1, PASSAGE), (2, PASSAGE), (2, own), (3, f"{own} {PASSAGE}"), (2, own)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [(1, PASSAGE), (2, ""), (2, own), (2, own), (3, " ")]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     texts = [t for i, t in enumerate(edited_texts()[:48]) if i % 8 == 0] + odd_texts()
     rows = sorted(fingerprint_edits(documents(spark, texts)).collect(), key=lambda r: -r.doc_id)
