@@ -17,6 +17,8 @@ from importlib.resources import files as packaged
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactlake.llm.tables import stored
+
 # Notices by which files name their licence.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -113,7 +115,7 @@ def named_licences(units: DataFrame, notices=NOTICES, threshold: float = 0.75) -
     vocabulary = F.broadcast(units.sparkSession.createDataFrame(
         [(t, weights[t], p) for t, p in pulls.items()], "term string, idf double, pulls array<struct<notice: int, value: double>>"))
 
-    units = units.select("path", "piece", F.sha2("piece", 256).alias("unit"))
+    units = stored(units.select("path", "piece", F.sha2("piece", 256).alias("unit")), "pieces")
     words = units.groupBy("unit").agg(F.any_value("piece").alias("piece")).select(
         "unit", F.explode(F.split("piece", r"[^\p{L}\p{N}]+")).alias("term")).where("term <> ''")
     counts = words.groupBy("unit", "term").agg(F.count("*").alias("n")).join(vocabulary, "term", "left")
