@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, from sorted lists without random access.
 
-Each component is a list of all vectors, sorted by what it can add to a score.
-The lists are read from the top, all to the same depth. What has been read
-gives every vector a lower and an upper bound; once few vectors can still
-reach a query's best, their scores are resolved. For a block of queries the
-bounds at one depth are matrix products: unread components are replaced by the
-list's end (lower bound) or by the last value read (upper bound).
+Each component is a list with an entry for every vector. The entries are sorted
+by the length of their vectors, so that reading ends once no later vector is
+long enough to qualify. A query reads its lists in order of what they can add
+to a score. What it has read, and the length of what it has not, give every
+vector a lower and an upper bound; vectors that cannot qualify are not read
+further, and the others end up with their exact scores.
 """
 
 from __future__ import annotations
@@ -19,51 +19,59 @@ from contactlake.llm.tables import read_table
 
 SHARD = 16_384  # vectors that one task holds
 QUERY_BLOCK = 8_192  # queries that one task answers
-STEP = 256  # queries whose bounds are held at once
-DEPTHS = (0.25, 0.5, 0.75)
-RESOLVE = 32  # bounds have done their work when so few vectors per wanted row are left
+STRETCH = 4_096  # entries read of a list before the next list
+ROUNDS = 4  # times that a query's bounds are compared while it reads its lists
 
 
 class SortedLists:
-    """The components of a set of vectors, readable from either end."""
+    """The components of a set of vectors of whole numbers, longest vectors first."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
-        exact = np.abs(vectors).max(initial=0) ** 2 * vectors.shape[1] < 2**24
-        self.vectors, self.ids = vectors.astype(np.float32 if exact else np.float64), ids
-        self.sorted = np.sort(self.vectors, axis=0)
-
-    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of all scores after reading ``depth`` entries of each list."""
-        x, gain, loss = self.vectors, np.maximum(queries, 0), np.minimum(queries, 0)
-        high, low = self.sorted[-depth], self.sorted[depth - 1]
-        lower = gain @ np.where(x >= high, x, self.sorted[0]).T + loss @ np.where(x <= low, x, self.sorted[-1]).T
-        upper = gain @ np.maximum(x, high).T + loss @ np.minimum(x, low).T
-        return lower, upper
-
-    def best(self, queries: np.ndarray, query_ids: np.ndarray, k: int):
-        """Yields (query id, ids, scores) with the ``k`` best of each query, ties to smaller ids."""
-        n = len(self.ids)
-        queries = queries.astype(self.vectors.dtype)
-        open_rows = np.arange(len(queries))
-        able = [np.arange(n)] * len(queries)
-        for depth in (max(1, int(n * d)) for d in DEPTHS if n > RESOLVE * k):
-            lower, upper = self.bounds(queries[open_rows], depth)
-            lower[self.ids[None, :] == query_ids[open_rows, None]] = -np.inf
-            least = np.partition(lower, n - k, axis=1)[:, n - k]
-            reach = upper >= least[:, None]
-            for row, can in zip(open_rows, reach):
-                able[row] = np.flatnonzero(can)
-            open_rows = open_rows[reach.sum(axis=1) > RESOLVE * k]
-            if not len(open_rows):
+        lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        order = np.argsort(-lengths, kind="stable")
+        self.ids, self.lengths = ids[order], lengths[order]
+        self.lists = np.ascontiguousarray(vectors[order].T)
+        self.reach = np.abs(self.lists).max(axis=1, initial=0)
+        self.entries_read = 0
+
+    def _scores(self, query: np.ndarray, own: int, start: int, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of one stretch of vectors, without those that cannot be among the ``k`` best."""
+        held = self.lists[:, start : start + STRETCH]
+        places = np.arange(start, start + held.shape[1])
+        seen, unread = np.where(self.ids[places] == own, -np.inf, 0), self.lengths[places] ** 2
+        order = np.argsort(-np.abs(query) * self.reach, kind="stable")
+        for lists in np.array_split(order, min(ROUNDS, len(order))):
+            order = order[len(lists) :]
+            part = held[lists] if len(places) == held.shape[1] else held[lists[:, None], places - start]
+            self.entries_read += part.size
+            seen += query[lists] @ part
+            if len(order):
+                unread -= np.einsum("ij,ij->j", part, part)
+                # Rounding of large numbers may not turn a vector away.
+                slack = np.sqrt(np.maximum(unread, 0) * (query[order] @ query[order])) * (1 + 1e-9)
+                slack += 1e-9 * self.lengths[places] * np.sqrt(query @ query)
+                bar = least
+                if len(places) > k:
+                    bar = max(bar, np.partition(seen - slack, len(places) - k)[len(places) - k])
+                can = seen + slack >= bar
+                places, seen, unread = places[can], seen[can], unread[can]
+        places, seen = places[seen > -np.inf], seen[seen > -np.inf]
+        return places, seen
+
+    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors but those with the query's ``own`` id, ties to smaller ids."""
+        places, scores, least = np.zeros(0, np.int64), np.zeros(0), -np.inf
+        length = np.sqrt(query @ query) * (1 + 1e-9)
+        for start in range(0, len(self.ids), STRETCH):
+            if length * self.lengths[start] < least:
                 break
-        for query, own, rows in zip(queries, query_ids, able):
-            rows = rows[self.ids[rows] != own]
-            scores = self.vectors[rows] @ query
-            if len(rows) > k:
-                near = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
-                rows, scores = rows[near], scores[near]
-            order = np.lexsort((self.ids[rows], -scores))[:k]
-            yield own, self.ids[rows[order]], scores[order]
+            more = self._scores(query, own, start, k, least)
+            places, scores = np.append(places, more[0]), np.append(scores, more[1])
+            first = np.lexsort((self.ids[places], -scores))[:k]
+            places, scores = places[first], scores[first]
+            if len(scores) == k:
+                least = scores[-1]
+        return self.ids[places], scores
 
 
 def _matrix(table: pa.Table, scale: float) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +87,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale:
     component x counts as floor(scale * x). Vectors that are NULL, empty or
     hold NULL or non-finite components take no part. Only vectors as long as
     the query are compared, and never those with its own id. Ties go to the
-    smaller id; a repeated row is a candidate twice. Scores are exact up to
-    2**53. Returns query_id, rank (from 1), vec_id and score; queries without
+    smaller id; a repeated row is a candidate twice, and of queries with the same
+    id the smallest vector counts. Scores are exact up to 2**53. Returns query_id, rank (from 1), vec_id and score; queries without
     candidates have no rows.
     """
     whole = F.expr("size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))")
     rows = vectors.select("vec_id", "embedding").where(whole)
-    asked = queries.select("vec_id", "embedding").where(whole).dropDuplicates(["vec_id"])
+    asked = queries.where(whole).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards = max(1, -(-rows.count() // SHARD))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
 
@@ -100,10 +108,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale:
         found: list[list] = [[], [], []]
         if len(held) and len(wanted):
             lists, (points, ids) = SortedLists(*_matrix(held, scale)), _matrix(wanted, scale)
-            for i in range(0, len(ids), STEP):
-                for own, near, scores in lists.best(points[i : i + STEP], ids[i : i + STEP], k):
-                    for column, values in zip(found, (np.full(len(near), own), near, scores)):
-                        column.append(values.astype(np.int64))
+            for own, point in zip(ids, points):
+                near, scores = lists.best(point, own, k)
+                for column, values in zip(found, (np.full(len(near), own), near, scores)):
+                    column.append(values.astype(np.int64))
         return pa.table({n: np.concatenate([*c, np.zeros(0, np.int64)]) for n, c in
                          zip(("query_id", "vec_id", "score"), found)})
 
