@@ -160,12 +160,12 @@ def scan_licences(files: DataFrame, notices=NOTICES, threshold: float = 0.75) ->
     lines, paragraphs = pieces(r"\n", telling), pieces(r"\n[^\p{L}\p{N}\n]*(?=\n)", MENTION)
     wholes = texts.where("licence_file").select("path", F.col("text").alias("piece"))
     opening = texts.select("path", F.regexp_extract("text", OPENING, 0).alias("piece")).where("piece <> ''")
-    named = (
+    named = stored(
         named_licences(lines.unionByName(wholes), notices, threshold)
         .unionByName(named_licences(paragraphs, HEADERS, threshold))
         .unionByName(named_licences(wholes.unionByName(opening), licence_texts(), threshold))
         .groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("best"))
-        .select("path", "best.licence", "best.similarity")
+        .select("path", "best.licence", "best.similarity"), "named"
     )
 
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
