@@ -22,6 +22,7 @@ from contactlake.llm.tables import map_texts, read_table, texts_of
 
 BUCKETS = 1 << 20
 _WORDS = re.compile(r"\w+").findall
+STRETCH = 1 << 18  # terms summed at once
 
 
 class TermHasher:
@@ -51,6 +52,14 @@ class TermHasher:
         return np.sort(np.fromiter(terms, np.int32, len(terms)))
 
 
+def _sums(keys: np.ndarray, values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """The sum of ``values[places]`` for each key, a stretch at a time to keep temporary arrays small."""
+    total = np.zeros(count)
+    for i in range(0, len(keys), STRETCH):
+        total += np.bincount(keys[i : i + STRETCH], values[places[i : i + STRETCH]], count)
+    return total
+
+
 @dataclass
 class TermRows:
     """Sets of terms in two arrays, which take a few bytes a term: the ``row`` and the ``term`` of each."""
@@ -66,11 +75,11 @@ class TermRows:
 
     def per_row(self, values: np.ndarray) -> np.ndarray:
         """The sum of the terms' values in each row."""
-        return np.bincount(self.row, values[self.term], self.count)
+        return _sums(self.row, values, self.term, self.count)
 
     def per_term(self, values: np.ndarray, terms: int) -> np.ndarray:
         """The sum of the rows' values for each term."""
-        return np.bincount(self.term, values[self.row], terms)
+        return _sums(self.term, values, self.row, terms)
 
 
 @dataclass
