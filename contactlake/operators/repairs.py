@@ -94,21 +94,28 @@ def changes(repaired: DataFrame) -> DataFrame:
     return repaired.select("delivery_id", "id_llamada", changed.alias("cell")).select("delivery_id", "id_llamada", "cell.*")
 
 
+def moved_back_sql(source: str) -> str:
+    """Reference SQL (DuckDB) of :func:`move_slid_lines_back` over the relation ``source``."""
+    from contactlake.functions.reference_sql import lenient_date_sql
+
+    slid = f"{lenient_date_sql('hora_cola')} IS NOT NULL"
+    moved = ", ".join(f"CASE WHEN {slid} THEN {after} ELSE {c} END AS {c}"
+                      for c, after in zip(SLIDING_COLUMNS, SLIDING_COLUMNS[1:] + ("NULL",)))
+    return f"SELECT * REPLACE ({moved}) FROM {source}"
+
+
 def _repaired_gold_sql() -> str:
     from contactlake.functions.reference_sql import clock_seconds_sql, export_timestamp_sql, lenient_date_sql
     from contactlake.operators.summarize import GOLD_SQL_CTE
     from contactlake.sources.landing import LOADED_ROWS_SQL_CTE
 
-    slid = f"{lenient_date_sql('hora_cola')} IS NOT NULL"
-    moved = ", ".join(f"CASE WHEN {slid} THEN {after} ELSE {c} END AS {c}"
-                      for c, after in zip(SLIDING_COLUMNS, SLIDING_COLUMNS[1:] + ("NULL",)))
     start = export_timestamp_sql("ts_llamada")
     labels = ", ".join(UNIFIED_LABELS)
     voted = ", ".join(f"coalesce((SELECT w.value FROM votes w WHERE w.column_name = '{c}' AND w.place = 1 AND w.normal = "
                       f"(SELECT v.normal FROM votes v WHERE v.column_name = '{c}' AND v.value = t.{c})), {c}) AS {c}"
                       for c in UNIFIED_LABELS)
     repaired = LOADED_ROWS_SQL_CTE.replace("loaded AS (", "arrived AS (") + rf""",
-moved AS (SELECT * REPLACE ({moved}) FROM arrived),
+moved AS ({moved_back_sql('arrived')}),
 timed AS (SELECT * REPLACE (
     CASE WHEN {lenient_date_sql('dia')} IS NOT NULL THEN dia ELSE coalesce(
       CASE WHEN regexp_full_match(dia, '\d{{2}}/\d{{2}}/\d{{4}}') THEN strftime(try_strptime(dia, '%d/%m/%Y'), '%Y-%m-%d') END,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contactlake.operators import activity as A
 from contactlake.operators import enrich as E
+from contactlake.operators import followup
 from contactlake.operators import quality as Q
 from contactlake.operators import staffing as S
 from contactlake.operators.summarize import gold_summary
@@ -193,3 +194,11 @@ def first_contact_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contactlake.operators.contacts import first_contact_resolution as fcr
 
     return fcr(CallTables(spark, tables_dir).enriched(keep=("id_contacto", "ts_llamada", "resultado")))
+
+
+def open_callbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.open_callbacks(CallTables(spark, tables_dir).enriched(keep=("id_contacto", "ts_llamada", "callerid2")))
+
+
+def notes_word_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.notes_word_trends(CallTables(spark, tables_dir).enriched(keep=("observaciones", "hora_cola")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.operators import reports
-from contactlake.plans import lake, repair, retention, serving, zones
+from contactlake.plans import history, lake, repair, retention, serving, star, zones
 from contactlake.plans.tables import CallTables
 from contactlake.plans.workspace import run_folder
 
@@ -154,3 +154,15 @@ def serving_readback_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CallTables(spark, tables_dir)
     return serving.reconcile(t.served_calls, t.gold())
+
+
+def contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, root = _setup(spark, tables_dir, "contacts")
+    lake.ingest_bronze(spark, t.deliveries, t.call_records, root)
+    return history.store_contact_history(spark, root)
+
+
+def reporting_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, root = _setup(spark, tables_dir, "star")
+    star.store_star(gold_build(spark, tables_dir), root)
+    return star.dimension_calls(spark, root)
