@@ -3,10 +3,13 @@
 Each step reads what the previous one stored, so a run can stop during any
 write and the next run produces the same zones and table as one clean run:
 
-* Bronze gets the lines of deliveries it does not hold yet, partitioned by
-  delivery period and file; a redelivery overwrites its file's partition.
+* Bronze gets the lines of deliveries it does not hold yet, in folders by
+  delivery period and load, sorted by file. A redelivery removes its file's
+  earlier lines; other files of the same folders keep theirs.
 * The ``delivered`` log records each delivery once its lines and their
-  quarantine are stored, with the call months it feeds. The landing folder
+  quarantine are stored, with the load that holds them and the call months it
+  feeds. What a stopped load left is not in the log, so it is never read, and
+  the next load takes the same number and replaces it. The landing folder
   may be emptied after a load: which delivery of a file name counts is
   decided by this log, never by what landing lists today.
 * Silver months fed by deliveries the reporting table does not show yet (or
@@ -44,7 +47,7 @@ from contactlake.plans.serving import conform_violations, publish, upsert_by_mon
 from contactlake.plans.workspace import cut_lineage
 from contactlake.rules import DEFAULT_RULES, CallRules
 from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from contactlake.sources.landing import counted_deliveries, loaded_rows, staying_delivery_ids
+from contactlake.sources.landing import counted_deliveries, loaded_rows, staying_delivery_ids, with_file_period
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +56,11 @@ STEPS = ("bronze", "silver", "gold", "table")
 QUARANTINE_SCHEMA = T.StructType(
     [T.StructField("delivery_id", T.LongType(), True)]
     + [T.StructField(c, T.StringType(), True) for c in ("id_llamada", "check_name", "value", "anio", "mes", "file_name")]
+    + [zones.LOAD]
 )
 
 # One row per delivery and call month it feeds; a delivery without rows has one row with rows = 0.
+# Deliveries whose lines moved have their rows again, with the later load.
 DELIVERED_SCHEMA = T.StructType(
     [
         T.StructField("delivery_id", T.LongType(), True),
@@ -64,6 +69,7 @@ DELIVERED_SCHEMA = T.StructType(
         T.StructField("arrived_at", T.TimestampNTZType(), True),
         T.StructField("idmes", T.StringType(), True),
         T.StructField("rows", T.LongType(), True),
+        zones.LOAD,
     ]
 )
 PUBLISHED_SCHEMA = T.StructType(
@@ -81,6 +87,7 @@ CLEARED_SCHEMA = T.StructType(
 REBUILDS_SCHEMA = T.StructType([T.StructField("rebuild", T.StringType(), True)])
 
 _DELIVERY = ["delivery_id", "file_name"]
+_STORED = [*_DELIVERY, "load"]
 
 
 class LoadStopped(RuntimeError):
@@ -107,15 +114,26 @@ def _not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(k, same, "left_anti")
 
 
-def bronze_rows(spark: SparkSession, lake_root: str, deliveries: DataFrame | None = None) -> DataFrame:
+def _stored_places(known: DataFrame) -> DataFrame:
+    """The load that holds each delivery's lines now."""
+    return known.groupBy(*_DELIVERY).agg(F.max("load").alias("load"))
+
+
+def bronze_rows(spark: SparkSession, lake_root: str, deliveries: DataFrame | None = None,
+                files: DataFrame | None = None) -> DataFrame:
     """Stored Bronze rows of the staying deliveries (of ``deliveries``, or of all delivered so far).
 
     A semi join with the staying deliveries (one row per file name) drops
     rows of any delivery a later one replaced, even by a file without lines.
+    ``files`` limits the rows to those file names; the join then prunes the
+    loads that hold none of them.
     """
-    stored = zones.read_bronze(spark, lake_root)
-    current = staying_delivery_ids(delivered(spark, lake_root) if deliveries is None else deliveries)
-    return stored.join(current, _DELIVERY, "left_semi").select(*BRONZE_COLUMNS)
+    known = delivered(spark, lake_root)
+    current = staying_delivery_ids(known if deliveries is None else deliveries)
+    if files is not None:
+        current = current.join(files, "file_name", "left_semi")
+    places = _stored_places(known).join(current, _DELIVERY, "left_semi")
+    return zones.read_bronze(spark, lake_root).join(places, _STORED, "left_semi").select(*BRONZE_COLUMNS)
 
 
 def _kept_private(spark: SparkSession, lake_root: str, staying: DataFrame, rows: DataFrame) -> DataFrame:
@@ -142,30 +160,64 @@ def ingest_bronze(spark: SparkSession, deliveries: DataFrame, call_records: Data
     The landing lines are read once; the quarantine and the months each
     delivery feeds come from the Bronze files just written.
     """
-    known = delivered(spark, lake_root).select(*DELIVERED_SCHEMA.fieldNames()[:4])
+    entered = delivered(spark, lake_root)
+    known = entered.select(*DELIVERED_SCHEMA.fieldNames()[:4])
     listed = counted_deliveries(deliveries).select(
         *_DELIVERY, "folder", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")
     )
     new = cut_lineage(_not_in(listed, known).distinct())
     if new.isEmpty():
         return
+    load = (entered.agg(F.max("load")).first()[0] or 0) + 1
     staying = new.join(staying_delivery_ids(known.unionByName(new)), _DELIVERY, "left_semi")
-    zones.write_bronze(_kept_private(spark, lake_root, staying, loaded_rows(staying, call_records)), lake_root)
-    stored = zones.read_bronze(spark, lake_root).join(staying, _DELIVERY, "left_semi")
-    write_quarantine(quarantine(stored, keep=zones.BRONZE_PARTITIONS), lake_root)
+    rows = _kept_private(spark, lake_root, staying, loaded_rows(staying, call_records))
+    zones.write_bronze(rows.withColumn("load", F.lit(load).cast("long")), lake_root)
+    stored = zones.read_bronze(spark, lake_root).where(F.col("load") == load)
     months = stored.groupBy(*_DELIVERY, month_key(lenient_date(F.col("dia"))).alias("idmes")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    entries = new.join(months, _DELIVERY, "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+    entries = cut_lineage(new.join(months, _DELIVERY, "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+                          .withColumn("load", F.lit(load).cast("long")))
+    names = entries.where(F.col("rows") > 0).select("file_name").distinct()
+    replaced = cut_lineage(_stored_places(entered.where(F.col("rows") > 0)).join(names, "file_name", "left_semi"))
+    emptied = None
+    if not replaced.isEmpty():
+        emptied, moved = _move_beside_replaced(spark, lake_root, entered, replaced, load + 1)
+        entries = entries.unionByName(moved)
+    stored = zones.read_bronze(spark, lake_root).where(F.col("load").between(load, load + 1))
+    write_quarantine(quarantine(stored, keep=("file_name", *zones.BRONZE_PARTITIONS)), lake_root)
     # All months of a delivery go into one file, so a stopped append never records half of them.
     _append_log(entries.repartition("delivery_id"), lake_root, "delivered", DELIVERED_SCHEMA)
+    if emptied is not None:
+        # A folder cannot be overwritten with nothing, so one row without values takes the old lines' place.
+        gone = [F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA.fields if f.name not in ("anio", "mes")]
+        zones.write_bronze(emptied.select("anio", "mes", "load", *gone), lake_root)
+
+
+def _folder():
+    """Names a Bronze folder in one value, so that missing periods equal each other."""
+    return F.concat_ws("/", F.coalesce("anio", F.lit("-")), F.coalesce("mes", F.lit("-")), F.col("load"))
+
+
+def _move_beside_replaced(spark: SparkSession, lake_root: str, known: DataFrame, replaced: DataFrame,
+                          load: int) -> tuple[DataFrame, DataFrame]:
+    """Copies the files that share Bronze folders with ``replaced`` deliveries to ``load``.
+
+    Returns the folders left behind (``anio, mes, load``), to be emptied once
+    the copies are in the log, and the copies' entries for it.
+    """
+    left = cut_lineage(with_file_period(replaced).select("anio", "mes", "load").distinct())
+    folders = left.select(_folder().alias("_folder"), "load")
+    beside = with_file_period(_stored_places(known)).withColumn("_folder", _folder()).join(folders, ["_folder", "load"], "left_semi")
+    moved = cut_lineage(beside.join(replaced, _STORED, "left_anti").select(*_STORED))
+    rows = zones.read_bronze(spark, lake_root).join(moved, _STORED, "left_semi")
+    number = F.lit(load).cast("long")
+    zones.write_bronze(rows.withColumn("load", number), lake_root)
+    return left, known.drop("load").distinct().join(moved, _DELIVERY, "left_semi").withColumn("load", number)
 
 
 def write_quarantine(bad: DataFrame, lake_root: str) -> None:
-    cols = ("delivery_id", "id_llamada", "check_name", "value", "anio", "mes", "file_name")
-    bad.select(*cols).hint("rebalance", *zones.BRONZE_PARTITIONS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*zones.BRONZE_PARTITIONS).parquet(zones.zone_path(lake_root, "quarantine"))
+    zones.write_by_period(bad.select(*QUARANTINE_SCHEMA.names), zones.zone_path(lake_root, "quarantine"))
 
 
 def read_quarantine(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -175,10 +227,11 @@ def read_quarantine(spark: SparkSession, lake_root: str) -> DataFrame:
         zones.zone_path(lake_root, "quarantine"),
         QUARANTINE_SCHEMA,
         zones.BRONZE_PARTITIONS,
-        ("delivery_id", "id_llamada", "check_name", "value", "file_name"),
+        QUARANTINE_SCHEMA.names,
     )
-    current = staying_delivery_ids(delivered(spark, lake_root))
-    return stored.join(current, _DELIVERY, "left_semi").select("delivery_id", "id_llamada", "check_name", "value")
+    known = delivered(spark, lake_root)
+    current = _stored_places(known).join(staying_delivery_ids(known), _DELIVERY, "left_semi")
+    return stored.join(current, _STORED, "left_semi").select("delivery_id", "id_llamada", "check_name", "value")
 
 
 def _of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
@@ -197,17 +250,15 @@ def build_silver(spark: SparkSession, lake_root: str, rules: CallRules = DEFAULT
     """Rebuilds Silver months from all Bronze rows dated in them.
 
     ``months`` (one column ``idmes``, bounded by the calendar) limits the
-    rebuild to those months; other months are not rewritten. Bronze is
-    partitioned by file, so the semi join with the files that feed the months
-    lets dynamic partition pruning read only those. ``parts`` fixes the
-    number of files written for each month.
+    rebuild to those months; other months are not rewritten, and only the
+    loads whose files feed the months are read. ``parts`` fixes the number of
+    files written for each month.
     """
-    bronze = bronze_rows(spark, lake_root)
     if months is None:
-        rows = silver_rows(bronze, rules)
+        rows = silver_rows(bronze_rows(spark, lake_root), rules)
     else:
         files = _of_months(current_feeds(spark, lake_root), months).select("file_name").distinct()
-        rows = _of_months(silver_rows(bronze.join(files, "file_name", "left_semi"), rules), months)
+        rows = _of_months(silver_rows(bronze_rows(spark, lake_root, files=files), rules), months)
     zones.write_silver(rows, lake_root, replace_all=replace_all, parts=parts)
 
 
@@ -231,13 +282,14 @@ class LoadResult:
 def zone_counts(spark: SparkSession, lake_root: str) -> DataFrame:
     """Files and rows per stored partition of each zone: (zone, period, files, rows)."""
     specs = (
-        ("bronze", BRONZE_SCHEMA, zones.BRONZE_PARTITIONS, F.concat_ws("", "anio", "mes")),
-        ("silver", SILVER_SCHEMA, ("idmes",), F.col("idmes")),
-        ("gold", GOLD_SCHEMA, ("idmes",), F.col("idmes")),
+        ("bronze", T.StructType(BRONZE_SCHEMA.fields + [zones.LOAD]), zones.BRONZE_PARTITIONS, F.concat_ws("", "anio", "mes"),
+         F.col("file_name").isNotNull()),  # leaves out the rows that stand for emptied folders
+        ("silver", SILVER_SCHEMA, ("idmes",), F.col("idmes"), F.lit(True)),
+        ("gold", GOLD_SCHEMA, ("idmes",), F.col("idmes"), F.lit(True)),
     )
     out = None
-    for zone, schema, partitions, period in specs:
-        per = zones.stored_file_counts(spark, zones.zone_path(lake_root, zone), schema, partitions, period)
+    for zone, schema, partitions, period, counted in specs:
+        per = zones.stored_file_counts(spark, zones.zone_path(lake_root, zone), schema, partitions, period, counted)
         per = per.select(F.lit(zone).alias("zone"), "period", "files", "rows")
         out = per if out is None else out.unionByName(per)
     return out

@@ -1,9 +1,10 @@
 """Removes callers' personal values from a lake once they are older than a retention date.
 
-The rewritten Bronze files are stored beside Bronze first and then replace it,
-so a run that stops while replacing them loses no call: the next one finishes
-it from that copy. Silver, Gold and the reporting table follow, because a line
-that slid by one column can carry a phone number into them.
+The folders of Bronze that hold such values are rewritten beside it first and
+then replaced, so a run that stops while replacing them loses no call: the next
+one finishes it from that copy, which is emptied at the end. Silver, Gold and
+the reporting table follow, because a line that slid by one column can carry a
+phone number into them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from contactlake.plans.repair import read_changes, repair_lake
 from contactlake.plans.serving import upsert_by_month
 from contactlake.plans.workspace import cut_lineage
 from contactlake.rules import DEFAULT_RULES, CallRules
-from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 _DELIVERY = ["delivery_id", "file_name"]
 
@@ -31,9 +31,8 @@ def _replace_prepared(spark: SparkSession, lake_root: str, table, rules: CallRul
     open_ = cut_lineage(lake._not_in(_log(spark, lake_root, "prepared"), _log(spark, lake_root, "cleared")).distinct())
     if open_.isEmpty():
         return
-    path = zones.zone_path(lake_root, "clearing")
-    prepared = zones.read_partitioned(spark, path, BRONZE_SCHEMA, zones.BRONZE_PARTITIONS, BRONZE_COLUMNS)
-    zones.write_bronze(prepared.join(open_, _DELIVERY, "left_semi"), lake_root)
+    prepared = zones.read_bronze(spark, lake_root, "clearing")
+    zones.write_bronze(prepared, lake_root)
     fed = lake.current_feeds(spark, lake_root).join(open_, _DELIVERY, "left_semi")
     months = F.broadcast(cut_lineage(fed.select("idmes").distinct()))  # bounded by the calendar
     if not months.isEmpty():
@@ -43,6 +42,8 @@ def _replace_prepared(spark: SparkSession, lake_root: str, table, rules: CallRul
     if not read_changes(spark, lake_root).isEmpty():
         repair_lake(spark, lake_root, rules)  # its log holds old values
     lake._append_log(open_, lake_root, "cleared", lake.CLEARED_SCHEMA)
+    nothing = spark.createDataFrame([], prepared.schema)
+    zones.write_by_period(nothing, zones.zone_path(lake_root, "clearing"), replace_all=True)
 
 
 def clear_personal_data(spark: SparkSession, lake_root: str, table, before, rules: CallRules = DEFAULT_RULES) -> None:
@@ -58,12 +59,15 @@ def clear_personal_data(spark: SparkSession, lake_root: str, table, before, rule
     _replace_prepared(spark, lake_root, table, rules)
     old = lake.delivered(spark, lake_root).where(F.col("arrived_at") < F.lit(before).cast("timestamp_ntz"))
     stored = zones.read_bronze(spark, lake_root)
-    due = stored.select(*_DELIVERY).distinct().join(old.select(*_DELIVERY).distinct(), _DELIVERY, "left_semi")
-    due = cut_lineage(lake._not_in(due, _log(spark, lake_root, "cleared")))
-    if due.isEmpty():
+    held = stored.select(*_DELIVERY, lake._folder().alias("_folder")).distinct()
+    held = held.join(old.select(*_DELIVERY).distinct(), _DELIVERY, "left_semi")
+    held = cut_lineage(lake._not_in(held, _log(spark, lake_root, "cleared")))
+    if held.isEmpty():
         return
-    rows = without_personal_values(stored.join(due, _DELIVERY, "left_semi"), F.lit(True))
-    rows.select(*BRONZE_COLUMNS).hint("rebalance", *zones.BRONZE_PARTITIONS).write.mode("overwrite").partitionBy(
-        *zones.BRONZE_PARTITIONS).parquet(zones.zone_path(lake_root, "clearing"))
+    due = held.select(*_DELIVERY).distinct()
+    beside = stored.withColumn("_folder", lake._folder()).join(held.select("_folder").distinct(), "_folder", "left_semi")
+    marked = beside.join(due.withColumn("_due", F.lit(True)), _DELIVERY, "left")
+    rows = without_personal_values(marked, F.col("_due").isNotNull())
+    zones.write_by_period(rows.select(*stored.columns), zones.zone_path(lake_root, "clearing"), replace_all=True)
     lake._append_log(due, lake_root, "prepared", lake.CLEARED_SCHEMA)
     _replace_prepared(spark, lake_root, table, rules)

@@ -1,8 +1,9 @@
 """The lake's zones on storage: Bronze, Silver and Gold as partitioned Parquet.
 
-* Bronze is partitioned by the delivery's period and file
-  (``anio``/``mes``/``file_name``): a redelivered file replaces only its own
-  partition, earlier deliveries stay.
+* Bronze is partitioned by the delivery's period (``anio``/``mes``) and the
+  number of the load that stored it, and sorted by file within. Files of one
+  load share Parquet files, so a zone of many small exports stays quick to
+  write, list and read.
 * Silver and Gold are partitioned by the call month ``idmes``; a NULL month
   is its own partition, so no call disappears from the totals.
 
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 
 from contactlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
-BRONZE_PARTITIONS = ("anio", "mes", "file_name")
+BRONZE_PARTITIONS = ("anio", "mes", "load")
+LOAD = T.StructField("load", T.LongType(), True)
 MONTH_PARTITION = "idmes"
 
 
@@ -68,12 +70,21 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
 
 
 def write_bronze(loaded: DataFrame, lake_root: str) -> None:
-    """Files loaded rows under their delivery's period and file name."""
-    _write(loaded.select(*BRONZE_COLUMNS), zone_path(lake_root, "bronze"), BRONZE_PARTITIONS, replace_all=False)
+    """Files loaded rows under their delivery's period and their ``load``, replacing what that load stored there."""
+    write_by_period(loaded.select(*BRONZE_COLUMNS, "load"), zone_path(lake_root, "bronze"))
 
 
-def read_bronze(spark: SparkSession, lake_root: str) -> DataFrame:
-    return read_partitioned(spark, zone_path(lake_root, "bronze"), BRONZE_SCHEMA, BRONZE_PARTITIONS, BRONZE_COLUMNS)
+def write_by_period(rows: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Stores rows of delivered files under period and load, sorted by file."""
+    by_file = rows.hint("rebalance", "anio", "mes").sortWithinPartitions(*BRONZE_PARTITIONS, "file_name")
+    by_file.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy(
+        *BRONZE_PARTITIONS).parquet(path)
+
+
+def read_bronze(spark: SparkSession, lake_root: str, zone: str = "bronze") -> DataFrame:
+    """Everything stored in Bronze, with the ``load`` that stored it."""
+    schema = T.StructType(BRONZE_SCHEMA.fields + [LOAD])
+    return read_partitioned(spark, zone_path(lake_root, zone), schema, BRONZE_PARTITIONS, schema.names)
 
 
 def write_silver(silver: DataFrame, lake_root: str, replace_all: bool = False, parts: int | None = None) -> None:
@@ -110,9 +121,9 @@ def zone_inventory(bronze: DataFrame) -> DataFrame:
 
 
 def stored_file_counts(
-    spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], period
+    spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], period, counted
 ) -> DataFrame:
-    """Files and rows per period of a stored zone, from the files' metadata column."""
+    """Files and rows (those that ``counted`` picks) per period of a stored zone, from the files' metadata column."""
     stored_schema = _stored_schema(schema, partitions)
     try:
         stored = spark.read.schema(stored_schema).parquet(path)
@@ -120,7 +131,7 @@ def stored_file_counts(
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], "period string, files bigint, rows bigint")
-    per = stored.select(period.alias("period"), F.col("_metadata.file_path").alias("_f"))
+    per = stored.where(counted).select(period.alias("period"), F.col("_metadata.file_path").alias("_f"))
     return per.groupBy("period").agg(
         F.count_distinct("_f").cast("long").alias("files"), F.count(F.lit(1)).cast("long").alias("rows")
     )

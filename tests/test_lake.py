@@ -281,3 +281,13 @@ def test_stored_files_of_the_tables(spark, data_root):
     assert {r.idmes: r.rows for r in rows if r.zone == "silver"} == {r.idmes: r["count"] for r in want}
     most = {"silver": 3, "gold": 2}
     assert all(r.files == most[r.zone] if r.rows >= 1000 else 1 <= r.files <= most[r.zone] for r in rows)
+
+
+def test_many_small_files_share_stored_files(spark, scratch):
+    deliveries, lines = landing(
+        spark, [(i, f"s{i:03}_calls_20240115.csv", "landing", "2024-01-15 23:00") for i in range(40)],
+        [(i, call(f"c{i}", hora="no time")) for i in range(40)])
+    lake.ingest_bronze(spark, deliveries, lines, scratch)
+    assert lake.bronze_rows(spark, scratch).count() == lake.read_quarantine(spark, scratch).count() == 40
+    for zone in ("bronze", "quarantine"):
+        assert spark.read.parquet(f"{scratch}/{zone}").select(F.input_file_name()).distinct().count() < 10

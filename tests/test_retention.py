@@ -99,7 +99,7 @@ def test_stopped_run_is_finished_by_the_next(spark, scratch, monkeypatch):
             if path.endswith(f"/{name}"):
                 if name == "bronze":  # stopped after old files went and before new ones came
                     write(self, f"{scratch}/discarded", **kwargs)
-                    for file in glob.glob(f"{scratch}/bronze/**/*20240115*/*.parquet", recursive=True):
+                    for file in glob.glob(f"{scratch}/bronze/anio=2024/mes=01/*/*.parquet"):
                         os.remove(file)
                 raise InterruptedError
             return write(self, path, **kwargs)
