@@ -2,19 +2,19 @@
 
 The stream is the landing folder's listing: one small file per arrival
 (the ``deliveries`` row), read in arrival order by Spark's file source. The
-lines of each delivered file sit in a lines folder partitioned by
-``delivery_id`` (one folder per delivered file); each micro-batch reads only
-the folders of its own arrivals.
+lines of the delivered files sit in a lines folder with their
+``delivery_id``. If it is partitioned by day of arrival (``arrived_on``) or by
+``delivery_id``, a micro-batch reads only the folders of its own arrivals; days
+suit many small files better.
 
 A later delivery of a file name replaces the earlier one's lines. Spark's
 built-in streaming aggregates only add, and cannot take back what an
 earlier delivery contributed. So every output keeps its partial results
-per file name, in a table partitioned by ``file_name``; a batch overwrites
-the partitions of the file names it brings (with an empty marker row when
-the new delivery has no lines), and the final results aggregate over files.
-The source offsets live in the stream's checkpoint folder, and every write
-of a batch is an overwrite of the partitions that batch owns or is kept from
-before it changes anything, so a restart that replays a batch gives the same tables.
+per delivery, in a table partitioned by micro-batch, and the final results
+aggregate over the deliveries that no later one replaced.
+The source offsets live in the stream's checkpoint folder, and a batch only
+overwrites what it stored itself (or rewrites whole months from that), so a
+restart that replays a batch gives the same tables.
 """
 
 from __future__ import annotations
@@ -29,9 +29,8 @@ from contactlake.functions.parsing import clock_seconds
 from contactlake.operators.enrich import enrich
 from contactlake.operators.summarize import gold_summary
 from contactlake.plans import zones
-from contactlake.plans.lake import bronze_rows
 from contactlake.rules import DEFAULT_RULES, CallRules
-from contactlake.schema import RAW_TEXT_SCHEMA
+from contactlake.schema import BRONZE_COLUMNS, RAW_TEXT_SCHEMA
 from contactlake.sources.landing import counted_deliveries, loaded_rows, staying_delivery_ids
 
 ARRIVAL_SCHEMA = T.StructType(
@@ -45,15 +44,15 @@ ARRIVAL_SCHEMA = T.StructType(
     ]
 )
 
-# Lines of the delivered files: the 44 texts, stored under delivery_id=<id>.
+# Lines of the delivered files: the 44 texts and their delivery.
 LINES_SCHEMA = T.StructType(list(RAW_TEXT_SCHEMA.fields) + [T.StructField("delivery_id", T.LongType(), True)])
 
 OUTPUTS = ("gold", "half_hour", "sliding", "first_seen")
 
-# Call months each landed file feeds, so a month refresh reads only those files.
-MONTHS_BY_FILE = T.StructType(
-    [T.StructField("idmes", T.StringType(), True), T.StructField("file_name", T.StringType(), True)]
-)
+DELIVERY = [T.StructField("file_name", T.StringType(), True), T.StructField("delivery_id", T.LongType(), True)]
+
+# Call months each delivery feeds, so a month refresh reads only those deliveries.
+MONTHS = T.StructType([T.StructField("idmes", T.StringType(), True)] + DELIVERY)
 
 # Call months each batch touches.
 TOUCHED = T.StructType([T.StructField("idmes", T.StringType(), True), T.StructField("batch", T.LongType(), True)])
@@ -79,8 +78,8 @@ def event_time(day_col: str = "fecha", seconds_col: str = "_h_s"):
 class LandingStream:
     """Ingests landed files into Bronze and keeps the chosen outputs current.
 
-    ``lake_root`` holds Bronze, Silver, Gold and the per-file tables;
-    ``lines_dir`` the lines of delivered files by ``delivery_id``.
+    ``lake_root`` holds Bronze, Silver, Gold and the partial results;
+    ``lines_dir`` the lines of delivered files with their ``delivery_id``.
     """
 
     spark: SparkSession
@@ -94,75 +93,77 @@ class LandingStream:
 
     # -- state ---------------------------------------------------------------
 
+    def _batches(self) -> DataFrame:
+        schema = T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("batch", T.LongType(), True)])
+        return zones.read_partitioned(self.spark, self.path("arrivals"), schema, ("batch",), schema.names)
+
     def arrivals(self, batch: int | None = None) -> DataFrame:
         """Every counted arrival processed so far, or those of one batch."""
-        schema = T.StructType(list(ARRIVAL_SCHEMA.fields) + [T.StructField("batch", T.LongType(), True)])
-        stored = zones.read_partitioned(self.spark, self.path("arrivals"), schema, ("batch",), schema.names)
+        stored = self._batches()
         return (stored if batch is None else stored.where(F.col("batch") == batch)).select(*ARRIVAL_SCHEMA.names)
 
-    def bronze(self) -> DataFrame:
-        """Bronze as of the arrivals processed so far (replaced deliveries excluded)."""
-        return bronze_rows(self.spark, self.lake_root, self.arrivals())
-
-    def _write_by_file(self, name: str, rows: DataFrame, file_names: DataFrame) -> None:
-        """Replaces the ``name`` table's partitions of ``file_names`` with ``rows``.
-
-        File names in the batch without rows get one marker row (all other
-        columns NULL), so their earlier partial results are replaced too.
-        """
-        present = rows.select("file_name").distinct()
-        empty = file_names.join(present, "file_name", "left_anti")
-        markers = empty.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "file_name"],
-            "file_name",
-        )
-        out = rows.select(*[c for c in rows.columns if c != "file_name"], "file_name").unionByName(markers)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
-            self.path(name)
-        )
-
-    def read_by_file(self, name: str, schema: T.StructType) -> DataFrame:
-        return zones.read_partitioned(self.spark, self.path(name), schema, ("file_name",), schema.fieldNames())
+    def _current(self) -> DataFrame:
+        """The deliveries that no later one replaced, with the batch that stored them last."""
+        seen = self._batches()
+        stored = seen.groupBy("file_name", "delivery_id").agg(F.max("batch").alias("batch"))
+        return stored.join(staying_delivery_ids(seen), ["file_name", "delivery_id"], "left_semi")
+
+    def bronze(self, files: DataFrame | None = None) -> DataFrame:
+        """Bronze as of the arrivals processed so far, replaced deliveries excluded (only of ``files`` when given)."""
+        current = self._current().withColumnRenamed("batch", "load")
+        if files is not None:
+            current = current.join(files, "file_name", "left_semi")
+        stored = zones.read_bronze(self.spark, self.lake_root)
+        return stored.join(current, ["file_name", "delivery_id", "load"], "left_semi").select(*BRONZE_COLUMNS)
+
+    def _write_partial(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Stores a batch's partial results; a batch that runs again replaces its own."""
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path(name))
+
+    def _read_partial(self, name: str, schema: T.StructType) -> DataFrame:
+        stored = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
+        return zones.read_partitioned(self.spark, self.path(name), stored, ("batch",), stored.names)
+
+    def partial_results(self, name: str, schema: T.StructType) -> DataFrame:
+        """What the deliveries that count now contributed to the output ``name``."""
+        return self._read_partial(name, schema).join(
+            self._current(), ["file_name", "delivery_id", "batch"], "left_semi").select(*schema.names)
 
     # -- one micro-batch -----------------------------------------------------
 
+    def _lines(self, arrivals: DataFrame) -> DataFrame:
+        """The landed lines, only of the days on which ``arrivals`` came if they are stored by day."""
+        lines = self.spark.read.schema(LINES_SCHEMA).parquet(self.lines_dir)
+        if "arrived_on" not in lines.columns:
+            return lines
+        days = [r[0] for r in arrivals.select(F.to_date("arrived_at")).distinct().collect()]  # bounded by the calendar
+        return lines.where(F.col("arrived_on").isin(days))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted_deliveries(batch).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(self.path("arrivals"))
+        self._write_partial("arrivals", counted_deliveries(batch), batch_id)
         # Of a file's versions the latest arrival counts, whichever batch brings it.
         newest = staying_delivery_ids(self.arrivals())
         arrivals = self.arrivals(batch_id).join(newest, ["file_name", "delivery_id"], "left_semi")
         if arrivals.isEmpty():
             return
-        file_names = arrivals.select("file_name")
-        # The lines are partitioned by delivery, so this join reads only the folders of the batch's arrivals.
-        fresh = loaded_rows(arrivals, self.spark.read.schema(LINES_SCHEMA).parquet(self.lines_dir))
-        touched = self._touched_months(batch_id, file_names, fresh) if "gold" in self.outputs else None
-        zones.write_bronze(fresh, self.lake_root)
-        if "gold" in self.outputs:
-            fed = enrich(fresh, keep=("file_name",), rules=self.rules).select("idmes", "file_name").distinct()
-            self._write_by_file("months", fed, file_names)
-        enriched = None
-        if {"half_hour", "sliding", "first_seen"} & set(self.outputs):
-            enriched = enrich(fresh, keep=("file_name", "delivery_id", "id_llamada", "dia", "hora"), rules=self.rules)
+        landed = loaded_rows(arrivals, self._lines(arrivals))
+        zones.write_bronze(landed.withColumn("load", F.lit(batch_id).cast("long")), self.lake_root)
+        fresh = zones.read_bronze(self.spark, self.lake_root).where(F.col("load") == batch_id)
+        enriched = enrich(fresh, keep=("file_name", "delivery_id", "id_llamada", "dia", "hora"), rules=self.rules)
         if "half_hour" in self.outputs:
-            self._write_by_file("half_hour", window_counts(enriched, "30 minutes"), file_names)
+            self._write_partial("half_hour", window_counts(enriched, "30 minutes"), batch_id)
         if "sliding" in self.outputs:
-            self._write_by_file("sliding", window_counts(enriched, "60 minutes", "15 minutes"), file_names)
+            self._write_partial("sliding", window_counts(enriched, "60 minutes", "15 minutes"), batch_id)
         if "first_seen" in self.outputs:
-            self._write_by_file("first_seen", first_seen_candidates(enriched, arrivals), file_names)
-        if touched is not None:
-            self.refresh_months(touched)
-
-    def _touched_months(self, batch_id: int, file_names: DataFrame, fresh: DataFrame) -> list:
-        """Months that the batch's files feed now or fed before, kept from before Bronze first changes.
+            self._write_partial("first_seen", first_seen_candidates(enriched, arrivals), batch_id)
+        if "gold" in self.outputs:
+            self._write_partial("months", enriched.select(*MONTHS.names).distinct(), batch_id)
+            self.refresh_months(self._touched_months(batch_id, arrivals.select("file_name")))
 
-        A batch that is run again no longer finds the lines it replaced, but
-        reads here which months they were in.
-        """
-        before = zones.read_bronze(self.spark, self.lake_root).join(file_names, "file_name", "left_semi")
-        months = enrich(before.unionByName(fresh), rules=self.rules).select("idmes").distinct()
+    def _touched_months(self, batch_id: int, file_names: DataFrame) -> list:
+        """Months that any version of the batch's files ever fed, noted in the ``touched`` table."""
+        months = self._read_partial("months", MONTHS).join(file_names, "file_name", "left_semi").select("idmes").distinct()
         months.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path("touched"))
         kept = zones.read_partitioned(self.spark, self.path("touched"), TOUCHED, (), TOUCHED.names)
         return [r.idmes for r in kept.where(F.col("batch") == batch_id).select("idmes").distinct().collect()]
@@ -170,27 +171,27 @@ class LandingStream:
     def refresh_months(self, months: list) -> None:
         """Recomputes Silver and Gold of ``months`` from all Bronze rows so far.
 
-        Only the Bronze files that feed those months are read (partition
-        pruning on the file). A month left without rows cannot be replaced
-        partition by partition, so then Silver and Gold are rewritten whole.
+        Only the files that feed those months are taken from Bronze. A month
+        left without rows cannot be replaced partition by partition, so then
+        Silver and Gold are rewritten whole.
         """
         if not months:
             return
-        wanted = self.spark.createDataFrame([(m,) for m in months], "idmes string")
-        fed = self.read_by_file("months", MONTHS_BY_FILE)
-        files = fed.join(F.broadcast(wanted), fed["idmes"].eqNullSafe(wanted["idmes"]), "left_semi").select("file_name")
-        silver = enrich(self.bronze().join(files.distinct(), "file_name", "left_semi"), rules=self.rules)
-        touched = silver.join(F.broadcast(wanted), silver["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
-        present = {r.idmes for r in touched.select("idmes").distinct().collect()}
-        if all(m in present for m in months):
-            zones.write_silver(touched, self.lake_root)
-            stored = zones.read_silver(self.spark, self.lake_root)
-            stored = stored.join(F.broadcast(wanted), stored["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
-            zones.write_gold(gold_summary(stored), self.lake_root)
-        else:
+        wanted = F.broadcast(self.spark.createDataFrame([(m,) for m in months], "idmes string"))
+
+        def of_months(rows: DataFrame) -> DataFrame:
+            return rows.join(wanted, rows["idmes"].eqNullSafe(wanted["idmes"]), "left_semi")
+
+        fed = of_months(self.partial_results("months", MONTHS))
+        present = {r.idmes for r in fed.select("idmes").distinct().collect()}
+        whole = any(m not in present for m in months)
+        if whole:
             silver = enrich(self.bronze(), rules=self.rules)
-            zones.write_silver(silver, self.lake_root, replace_all=True)
-            zones.write_gold(gold_summary(zones.read_silver(self.spark, self.lake_root)), self.lake_root, replace_all=True)
+        else:
+            silver = of_months(enrich(self.bronze(fed.select("file_name").distinct()), rules=self.rules))
+        zones.write_silver(silver, self.lake_root, replace_all=whole)
+        stored = zones.read_silver(self.spark, self.lake_root)
+        zones.write_gold(gold_summary(stored if whole else of_months(stored)), self.lake_root, replace_all=whole)
 
     # -- running ---------------------------------------------------------------
 
@@ -229,11 +230,10 @@ class LandingStream:
                 T.StructField("offered", T.LongType(), True),
                 T.StructField("answered", T.LongType(), True),
                 T.StructField("abandoned", T.LongType(), True),
-                T.StructField("file_name", T.StringType(), True),
             ]
+            + DELIVERY
         )
-        parts = self.read_by_file(name, schema).where(F.col("window_start").isNotNull())
-        return parts.groupBy("window_start", "window_end").agg(
+        return self.partial_results(name, schema).groupBy("window_start", "window_end").agg(
             F.sum("offered").cast("long").alias("offered"),
             F.sum("answered").cast("long").alias("answered"),
             F.sum("abandoned").cast("long").alias("abandoned"),
@@ -244,21 +244,20 @@ class LandingStream:
             [
                 T.StructField("id_llamada", T.StringType(), True),
                 T.StructField("arrived_at", T.TimestampNTZType(), True),
-                T.StructField("delivery_id", T.LongType(), True),
                 T.StructField("estado_llamada", T.StringType(), True),
                 T.StructField("dia", T.StringType(), True),
                 T.StructField("hora", T.StringType(), True),
-                T.StructField("file_name", T.StringType(), True),
             ]
+            + DELIVERY
         )
-        cands = self.read_by_file("first_seen", schema).where(F.col("id_llamada").isNotNull())
+        cands = self.partial_results("first_seen", schema)
         row = F.struct("delivery_id", "id_llamada", "estado_llamada", "dia", "hora")
         first = cands.groupBy("id_llamada").agg(F.min_by(row, F.struct("arrived_at", "delivery_id")).alias("r"))
         return first.select("r.*")
 
 
 def window_counts(enriched: DataFrame, length: str, slide: str | None = None) -> DataFrame:
-    """Per file and event-time window: offered, answered and abandoned calls.
+    """Per delivery and event-time window: offered, answered and abandoned calls.
 
     Event time is the call date plus its start time; rows lacking either
     are left out.
@@ -267,7 +266,7 @@ def window_counts(enriched: DataFrame, length: str, slide: str | None = None) ->
         F.col("fecha").isNotNull() & F.col("_h_s").isNotNull()
     )
     w = F.window(event_time(), length, slide) if slide else F.window(event_time(), length)
-    per = rows.groupBy("file_name", w.alias("w")).agg(
+    per = rows.groupBy("file_name", "delivery_id", w.alias("w")).agg(
         F.sum("Ent").cast("long").alias("offered"),
         F.sum("Aten").cast("long").alias("answered"),
         F.sum("Aban").cast("long").alias("abandoned"),
@@ -279,6 +278,7 @@ def window_counts(enriched: DataFrame, length: str, slide: str | None = None) ->
         "answered",
         "abandoned",
         "file_name",
+        "delivery_id",
     )
 
 

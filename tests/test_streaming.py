@@ -105,3 +105,16 @@ def test_older_version_in_a_later_batch_changes_nothing(spark, scratch):
     stream.process(deliveries.where("delivery_id = 1"), 1)
     assert [r.id_llamada for r in stream.bronze().collect()] == ["new"]
     assert [r.id_llamada for r in stream.first_seen().collect()] == ["new"]
+
+
+def test_many_small_files_share_stored_files(spark, scratch):
+    deliveries, lines = landing(
+        spark, [(i, f"s{i:03}_calls_20240115.csv", "landing", "2024-01-15 23:00") for i in range(40)],
+        [(i, call(f"c{i}")) for i in range(40)])
+    by_day = lines.withColumn("arrived_on", F.lit("2024-01-15").cast("date"))
+    by_day.write.partitionBy("arrived_on").parquet(f"{scratch}/lines")
+    stream = LandingStream(spark, f"{scratch}/lake", f"{scratch}/lines", outputs=("half_hour", "first_seen"))
+    stream.process(deliveries, 0)
+    assert stream.window_totals("half_hour").first().offered == stream.first_seen().count() == 40
+    for table in ("bronze", "half_hour", "first_seen"):
+        assert spark.read.parquet(f"{scratch}/lake/{table}").select(F.input_file_name()).distinct().count() < 10
