@@ -198,7 +198,7 @@ def _segments(slices: DataFrame, shared: DataFrame, length: int, buckets: int) -
                      pa.array(docs[order][starts]), pa.array(np.full(len(starts), number.as_py())),
                      _blobs(spots[order], starts, ends)], ["code", "segment", "doc_id", "slice", "spots"])
 
-    return slices.select("slice", "ids", "texts", "sizes", "copies").join(shared, "slice", "left").mapInArrow(
+    return slices.join(shared, "slice", "left").mapInArrow(
         run, "code long, segment binary, doc_id long, slice long, spots binary")
 
 
@@ -264,7 +264,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
     size = slices.select(F.sum(F.expr("aggregate(sizes, 0L, (n, size) -> n + size)"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     copies = stored(_copies(slices), "copies")
-    originals = slices.join(copies, "slice", "left")
+    # Both joins by slice take these same columns, so Spark shuffles the texts once for both.
+    originals = slices.join(copies, "slice", "left").select("slice", "ids", "texts", "sizes", "copies", *carried)
     segments = _segments(originals, _shared_anchors(originals, length, buckets), length, buckets)
     marks = _first_holders(segments, length).groupBy("slice").agg(
         F.collect_list(F.struct("spots", "holders")).alias("marks"))
@@ -292,8 +293,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
                     ["doc_id", "n_bytes", "removed", "kept", *carried])
 
     others = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
-    whole = slices.select("slice", "ids", "texts", "sizes", *carried)
-    return whole.join(marks, "slice", "left").join(copies, "slice", "left").mapInArrow(
+    return originals.join(marks, "slice", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary" + others)
 
 

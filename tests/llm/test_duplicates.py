@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -96,3 +97,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert [f(empty).count() for f in (near_duplicates, remove_repeats, fingerprint_edits)] == [0, 0, 0]
+
+
+def test_removing_repeats_shuffles_the_texts_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # texts count as too many to broadcast
+    try:
+        rows = remove_repeats(documents(spark, [PASSAGE, f"x {PASSAGE}"]))
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"ReusedExchange \[slice#\w+, ids#\w+, texts#", plan)) == 1
