@@ -100,12 +100,14 @@ def test_empty_tables(spark):
 
 
 def test_removing_repeats_shuffles_the_texts_once(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # texts count as too many to broadcast
+    planning = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in planning}
     try:
-        rows = remove_repeats(documents(spark, [PASSAGE, f"x {PASSAGE}"]))
-        rows.collect()
-        plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        for name, value in planning.items():
+            spark.conf.set(name, value)
+        rows = remove_repeats(documents(spark, [PASSAGE, PASSAGE, f"x {PASSAGE}"]))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert len(re.findall(r"ReusedExchange \[slice#\w+, ids#\w+, texts#", plan)) == 1
