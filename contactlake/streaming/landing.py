@@ -20,6 +20,7 @@ restart that replays a batch gives the same tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ ARRIVAL_SCHEMA = T.StructType(
 # Lines of the delivered files: the 44 texts and their delivery.
 LINES_SCHEMA = T.StructType(list(RAW_TEXT_SCHEMA.fields) + [T.StructField("delivery_id", T.LongType(), True)])
 
+DAY_MINUTES = 24 * 60
+
 OUTPUTS = ("gold", "half_hour", "sliding", "first_seen")
 
 DELIVERY = [T.StructField("file_name", T.StringType(), True), T.StructField("delivery_id", T.LongType(), True)]
@@ -152,9 +155,9 @@ class LandingStream:
         fresh = zones.read_bronze(self.spark, self.lake_root).where(F.col("load") == batch_id)
         enriched = enrich(fresh, keep=("file_name", "delivery_id", "id_llamada", "dia", "hora"), rules=self.rules)
         if "half_hour" in self.outputs:
-            self._write_partial("half_hour", window_counts(enriched, "30 minutes"), batch_id)
+            self._write_partial("half_hour", window_counts(enriched, 30), batch_id)
         if "sliding" in self.outputs:
-            self._write_partial("sliding", window_counts(enriched, "60 minutes", "15 minutes"), batch_id)
+            self._write_partial("sliding", window_counts(enriched, 60, 15), batch_id)
         if "first_seen" in self.outputs:
             self._write_partial("first_seen", first_seen_candidates(enriched, arrivals), batch_id)
         if "gold" in self.outputs:
@@ -256,20 +259,23 @@ class LandingStream:
         return first.select("r.*")
 
 
-def window_counts(enriched: DataFrame, length: str, slide: str | None = None) -> DataFrame:
-    """Per delivery and event-time window: offered, answered and abandoned calls.
+def window_counts(enriched: DataFrame, minutes: int, slide: int | None = None) -> DataFrame:
+    """Per delivery and event-time window of ``minutes``: offered, answered and abandoned calls.
 
-    Event time is the call date plus its start time; rows lacking either
-    are left out.
+    Windows start every ``slide`` minutes (by default where the last one
+    ends). Event time is the call date plus its start time; rows lacking
+    either are left out. Calls are summed over the steps that all windows
+    consist of before these are put into windows, so an overlap repeats sums
+    instead of calls.
     """
-    rows = enriched.withColumn("_h_s", clock_seconds("hora")).where(
-        F.col("fecha").isNotNull() & F.col("_h_s").isNotNull()
-    )
-    w = F.window(event_time(), length, slide) if slide else F.window(event_time(), length)
-    per = rows.groupBy("file_name", "delivery_id", w.alias("w")).agg(
-        F.sum("Ent").cast("long").alias("offered"),
-        F.sum("Aten").cast("long").alias("answered"),
-        F.sum("Aban").cast("long").alias("abandoned"),
+    step = gcd(minutes, slide or minutes, DAY_MINUTES)
+    measures = {"offered": "Ent", "answered": "Aten", "abandoned": "Aban"}
+    steps = enriched.withColumn("_h_s", clock_seconds("hora")).groupBy(
+        "file_name", "delivery_id", "fecha", F.floor(F.col("_h_s") / (step * 60)).alias("_step")
+    ).agg(F.min(event_time()).alias("_at"), *[F.sum(m).alias(n) for n, m in measures.items()])
+    window = F.window("_at", f"{minutes} minutes", f"{slide or minutes} minutes")
+    per = steps.groupBy("file_name", "delivery_id", window.alias("w")).agg(
+        *[F.sum(n).cast("long").alias(n) for n in measures]
     )
     return per.select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),

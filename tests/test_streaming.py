@@ -1,6 +1,7 @@
 """The landing stream on a small made-up landing folder, redeliveries and a restart included."""
 
 import os
+import re
 import time
 from collections import Counter
 
@@ -10,11 +11,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from builders import call, landing
 from compare import rows_of
-from contactlake.operators.enrich import silver
+from contactlake.operators.enrich import enrich, silver
 from contactlake.operators.summarize import gold_summary
 from contactlake.schema import EXPORT_COLUMNS
 from contactlake.sources.landing import loaded_rows
-from contactlake.streaming.landing import LandingStream
+from contactlake.streaming.landing import LandingStream, window_counts
 
 
 def _stage(spark, deliveries, lines, root, order):
@@ -118,3 +119,25 @@ def test_many_small_files_share_stored_files(spark, scratch):
     assert stream.window_totals("half_hour").first().offered == stream.first_seen().count() == 40
     for table in ("bronze", "half_hour", "first_seen"):
         assert spark.read.parquet(f"{scratch}/lake/{table}").select(F.input_file_name()).distinct().count() < 10
+
+
+def test_window_counts_run_as_compiled_code(spark, scratch):
+    """Java leaves methods of 8,000 bytes or more uncompiled, which makes them many times slower."""
+    deliveries, lines = landing(
+        spark, [(1, "s01_calls_20240115.csv", "landing", "2024-01-15 23:00")],
+        [(1, call("a", hora="10:10:00")), (1, call("b", hora="10:20:00")), (1, call("c", hora="23:50:00")), (1, call("d", hora="-"))])
+    loaded_rows(deliveries, lines).write.parquet(f"{scratch}/loaded")
+    rows = enrich(spark.read.parquet(f"{scratch}/loaded"), keep=("file_name", "delivery_id", "id_llamada", "dia", "hora"))
+    sliding = window_counts(rows, 60, 15)
+    assert {r.window_start.strftime("%d %H:%M"): r.offered for r in sliding.collect()} == {
+        "15 09:15": 1, "15 09:30": 2, "15 09:45": 2, "15 10:00": 2, "15 10:15": 1,
+        "15 23:00": 1, "15 23:15": 1, "15 23:30": 1, "15 23:45": 1}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = window_counts(rows, 60, 15)._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
