@@ -246,8 +246,8 @@ def quarantine(loaded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         bad = F.col(column).isNotNull() & value.isNull()
         return F.when(bad, F.struct(F.lit(check).alias("check_name"), F.col(column).alias("value")))
 
-    failures = F.filter(F.array(*[failure(k, c) for k, c in QUARANTINE_CHECKS]), lambda x: x.isNotNull())
-    return parsed.select("delivery_id", "id_llamada", *keep, F.explode(failures).alias("f")).select(
+    failures = F.explode(F.array(*[failure(k, c) for k, c in QUARANTINE_CHECKS]))
+    return parsed.select("delivery_id", "id_llamada", *keep, failures.alias("f")).where("f is not null").select(
         "delivery_id", "id_llamada", "f.check_name", "f.value", *keep
     )
 

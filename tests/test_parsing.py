@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from contactlake.functions.parsing import clock_seconds, export_timestamp, int32, lenient_date
+from contactlake.functions.parsing import clock_seconds, export_timestamp, int32, lenient_date, with_clock_seconds
 
 CLOCKS = [
     ("00:00:44", 44), ("0:01:05", 65), ("1:2:3", 3723), ("04:11", 15060), ("00:00:44.9", 44),
@@ -47,3 +47,11 @@ def test_export_timestamp_and_int32(spark):
 def test_clock_seconds_stays_in_codegen(spark, text):
     plan = spark.createDataFrame([(text,)], "t string").select(clock_seconds(F.col("t")))._jdf.queryExecution()
     assert "PythonUDF" not in plan.toString()
+
+
+def test_each_clock_text_is_matched_once(spark, scratch):
+    spark.createDataFrame([(t, t) for t, _ in CLOCKS], "a string, b string").write.parquet(f"{scratch}/clocks")
+    read = with_clock_seconds(spark.read.parquet(f"{scratch}/clocks"), {"a_s": "a", "b_s": "b"})
+    assert {(r.a, r.a_s) for r in read.collect()} == {(r.b, r.b_s) for r in read.collect()} == set(CLOCKS)
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2 and "regexp_replace" not in plan and "split(" not in plan
