@@ -16,7 +16,7 @@ from contactlake.operators.privacy import without_personal_values
 from contactlake.plans import lake, zones
 from contactlake.plans.repair import read_changes, repair_lake
 from contactlake.plans.serving import upsert_by_month
-from contactlake.plans.workspace import cut_lineage
+from contactlake.plans.workspace import cut_lineage, stored_table
 from contactlake.rules import DEFAULT_RULES, CallRules
 
 _DELIVERY = ["delivery_id", "file_name"]
@@ -64,8 +64,10 @@ def clear_personal_data(spark: SparkSession, lake_root: str, table, before, rule
     held = cut_lineage(lake._not_in(held, _log(spark, lake_root, "cleared")))
     if held.isEmpty():
         return
-    due = held.select(*_DELIVERY).distinct()
-    beside = stored.withColumn("_folder", lake._folder()).join(held.select("_folder").distinct(), "_folder", "left_semi")
+    folders = [r[0] for r in held.select("_folder").distinct().collect()]  # bounded by the calendar and the loads
+    # Once stored, its size is known, and Spark sends it to the lines instead of shuffling these.
+    due = stored_table(held.select(*_DELIVERY).distinct(), "due")
+    beside = stored.where(lake._folder().isin(folders))
     marked = beside.join(due.withColumn("_due", F.lit(True)), _DELIVERY, "left")
     rows = without_personal_values(marked, F.col("_due").isNotNull())
     zones.write_by_period(rows.select(*stored.columns), zones.zone_path(lake_root, "clearing"), replace_all=True)

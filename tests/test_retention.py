@@ -113,6 +113,20 @@ def test_stopped_run_is_finished_by_the_next(spark, scratch, monkeypatch):
     assert stored_persons(scratch) == {"new", "later"}
 
 
+def test_only_folders_with_due_calls_are_read(spark, scratch, monkeypatch):
+    _, _, table = first_load(spark, scratch)
+    write, plans = DataFrameWriter.parquet, []
+
+    def parquet(self, path, **kwargs):
+        if path.endswith("/clearing"):
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    retention.clear_personal_data(spark, scratch, table, T)
+    assert "PartitionFilters: [concat_ws" in plans[0].replace("[(", "[") and "hashpartitioning" not in plans[0]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
