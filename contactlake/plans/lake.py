@@ -217,7 +217,8 @@ def _move_beside_replaced(spark: SparkSession, lake_root: str, known: DataFrame,
 
 
 def write_quarantine(bad: DataFrame, lake_root: str) -> None:
-    zones.write_by_period(bad.select(*QUARANTINE_SCHEMA.names), zones.zone_path(lake_root, "quarantine"))
+    few = bad.select(*QUARANTINE_SCHEMA.names).hint("rebalance", "anio", "mes")
+    zones.write_by_period(few, zones.zone_path(lake_root, "quarantine"))
 
 
 def read_quarantine(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -75,8 +75,12 @@ def write_bronze(loaded: DataFrame, lake_root: str) -> None:
 
 
 def write_by_period(rows: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Stores rows of delivered files under period and load, sorted by file."""
-    by_file = rows.hint("rebalance", "anio", "mes").sortWithinPartitions(*BRONZE_PARTITIONS, "file_name")
+    """Stores rows of delivered files under period and load, sorted by file.
+
+    Each task stores the rows it reads: moving whole lines between tasks first
+    would cost more than the few files it saves, one per task and period at most.
+    """
+    by_file = rows.sortWithinPartitions(*BRONZE_PARTITIONS, "file_name")
     by_file.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy(
         *BRONZE_PARTITIONS).parquet(path)
 

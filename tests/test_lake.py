@@ -291,3 +291,13 @@ def test_many_small_files_share_stored_files(spark, scratch):
     assert lake.bronze_rows(spark, scratch).count() == lake.read_quarantine(spark, scratch).count() == 40
     for zone in ("bronze", "quarantine"):
         assert spark.read.parquet(f"{scratch}/{zone}").select(F.input_file_name()).distinct().count() < 10
+
+
+def test_lines_are_stored_by_the_tasks_that_read_them(spark, scratch):
+    _, lines = landing(spark, [], [(1, call("c"))])
+    rows = lines.crossJoin(spark.range(0, 4, 1, 4)).select(
+        "*", F.lit("2024").alias("anio"), F.lit("01").alias("mes"), F.lit("s_calls_20240115.csv").alias("file_name"),
+        F.lit(1).cast("long").alias("load"))
+    zones.write_bronze(rows.repartition(4, "id"), scratch)
+    tasks = rows.repartition(4, "id").select(F.spark_partition_id()).distinct().count()
+    assert zones.read_bronze(spark, scratch).select(F.input_file_name()).distinct().count() == tasks > 1
